@@ -131,12 +131,9 @@ class ModelScorer:
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             predict = load()
             for texts in batches:
-                out = pd.Series([None] * len(texts), dtype=object)
-                mask = texts.notna().to_numpy()
-                if mask.any():
-                    probs = np.asarray(predict(texts[mask].tolist()), dtype=float)
-                    out[mask] = [list(row) for row in probs]
-                yield out
+                present = [t for t in texts if t is not None]
+                probs = iter(np.asarray(predict(present), dtype=float).tolist() if present else [])
+                yield pd.Series([next(probs) if t is not None else None for t in texts], dtype=object)
 
         return score
 

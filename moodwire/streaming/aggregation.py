@@ -18,6 +18,7 @@ so are records arriving later than it.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +66,48 @@ def minute_aggregate_stream(log: DataFrame, topic: str = DEFAULT_TOPIC, watermar
                       "count")
 
 
+def _unknown(offset) -> bool:
+    return offset is None or offset == "None"
+
+
+def caught_up(query: StreamingQuery) -> bool:
+    """True when a batch has completed, no trigger is running, and each source
+    reached its latest offset. File sources report no latest offset; a batch
+    of theirs (without ``maxFilesPerTrigger``) takes every file present at its
+    trigger, so their end offset counts as caught up."""
+    progress = query.lastProgress
+    if not progress or query.status.get("isTriggerActive"):
+        return False
+    sources = progress.get("sources") or []
+    return bool(sources) and all(
+        not _unknown(s.get("endOffset")) and (_unknown(s.get("latestOffset")) or s["endOffset"] == s["latestOffset"])
+        for s in sources)
+
+
+def wait_until_caught_up(query: StreamingQuery, timeout: float = 3600.0, poll: float = 0.2) -> None:
+    """Block until ``query`` has processed what its sources held when last polled.
+
+    Unlike ``processAllAvailable`` this does not wait for an idle trigger,
+    so a long trigger interval does not delay it.
+    """
+    deadline = time.monotonic() + timeout
+    while not caught_up(query):
+        if query.exception() is not None:
+            raise query.exception()
+        if not query.isActive or time.monotonic() > deadline:
+            query.processAllAvailable()
+            return
+        time.sleep(poll)
+
+
 @dataclass
 class AggregationJob:
     series: StreamingQuery
     archive: StreamingQuery
 
     def process_all_available(self) -> None:
-        self.series.processAllAvailable()
-        self.archive.processAllAvailable()
+        wait_until_caught_up(self.series)
+        wait_until_caught_up(self.archive)
 
     def await_termination(self) -> None:
         self.series.awaitTermination()
