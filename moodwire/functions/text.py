@@ -70,3 +70,50 @@ def tracking_tokens(text: Column) -> Column:
 def term_words(term: Column) -> Column:
     """The words of a tracker term, split on white space."""
     return F.filter(F.split(term, r"(?U)\s+"), lambda w: w != "")
+
+
+def is_word(s: str, underscore: bool = True) -> bool:
+    """True when ``s`` is one token: letters or digits (and underscore if allowed)."""
+    return bool(s) and all(ch.isalnum() or (underscore and ch == "_") for ch in s)
+
+
+def word_alternation(words) -> str:
+    """A regular expression matching exactly the given words, shaped as a trie
+    so a match attempt compares few characters at each position."""
+    tree: dict = {}
+    for word in sorted(set(words)):
+        node = tree
+        for ch in word:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def build(node: dict) -> str:
+        ends = "" in node
+        alts = [ch + build(child) for ch, child in sorted(node.items()) if ch]
+        if not alts:
+            return ""
+        body = alts[0] if len(alts) == 1 else "(?:" + "|".join(alts) + ")"
+        if ends:
+            return body + "?" if len(alts) == 1 and len(alts[0]) == 1 else "(?:" + body + ")?"
+        return body
+
+    return build(tree)
+
+
+def find_words(lowered: Column, words, word_chars: str = r"\p{L}\p{N}_") -> Column:
+    """Occurrences of the given whole tokens in lower-cased text, in order."""
+    if not words:
+        return F.array().cast("array<string>")
+    pattern = rf"(?<![{word_chars}])(?:{word_alternation(words)})(?![{word_chars}])"
+    return F.regexp_extract_all(lowered, F.lit(pattern), F.lit(0))
+
+
+def find_scored_words(lowered: Column, words, negations=NEGATIONS) -> Column:
+    """Occurrences of the given whole letter-or-digit tokens in lower-cased text,
+    each with the negation token right before it when there is one ('not bad')."""
+    if not words:
+        return F.array().cast("array<string>")
+    wc = r"\p{L}\p{N}"
+    neg = "|".join(sorted(negations))
+    pattern = rf"(?<![{wc}])(?:(?:{neg})[^{wc}]+)?(?:{word_alternation(words)})(?![{wc}])"
+    return F.regexp_extract_all(lowered, F.lit(pattern), F.lit(0))

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodwire.functions.scores import (clamp, lexicon_matrix, lexicon_weights, post_sentiment,
+from moodwire.functions.scores import (N_CLASSES, clamp, lexicon_matrix, lexicon_weights, post_sentiment,
                                        post_weighted, predicted_class)
-from moodwire.functions.text import NEGATIONS, clean_text, hashtags, split_sentences, tokenize
+from moodwire.functions.text import (NEGATIONS, WORD_PATTERN, clean_text, find_scored_words, hashtags, is_word,
+                                     split_sentences, tokenize)
 from moodwire.operators.tracking import filter_originals, track_keywords
 
 # Lexicons up to this size become a literal map inside the expression; larger
@@ -39,21 +40,40 @@ class LexiconScorer:
         self.table = valid
         self.entries = {r["token"]: int(r["polarity"]) for r in rows} if len(rows) <= inline_limit else None
 
-    def _polarity_sum(self, sentence: Column) -> Column:
+    def _lexicon_map(self) -> Column:
         keys = sorted(self.entries)
-        lex = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>"),
-                                F.array(*[F.lit(self.entries[k]) for k in keys]) if keys
-                                else F.array().cast("array<int>"))
-        toks = tokenize(sentence)
-        signed = F.transform(toks, lambda t, i: F.coalesce(F.element_at(lex, t), F.lit(0)) * F.when(
-            F.get(toks, i - 1).isin(*NEGATIONS), F.lit(-1)).otherwise(F.lit(1)))
-        return F.aggregate(signed, F.lit(0), lambda acc, v: acc + v)
+        if not keys:
+            return F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<int>"))
+        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(self.entries[k]) for k in keys]))
+
+    def _polarity_sum(self, sentence: Column) -> Column:
+        lex = self._lexicon_map()
+        lowered = F.lower(sentence)
+        if any(n in self.entries for n in NEGATIONS):
+            # A negation word with its own polarity: walk every token.
+            toks = tokenize(sentence)
+            signed = F.transform(toks, lambda t, i: F.coalesce(F.element_at(lex, t), F.lit(0)) * F.when(
+                F.get(toks, i - 1).isin(*NEGATIONS), F.lit(-1)).otherwise(F.lit(1)))
+            return F.aggregate(signed, F.lit(0), lambda acc, v: acc + v)
+        # Only lexicon words are pulled out, each with the negation before it.
+        words = [w for w in self.entries if is_word(w, underscore=False)]
+        hits = find_scored_words(lowered, words)
+        negated = r"^(?:" + "|".join(sorted(NEGATIONS)) + r")[^\p{L}\p{N}]"
+        return F.aggregate(hits, F.lit(0), lambda acc, h: acc + F.coalesce(
+            F.element_at(lex, F.regexp_extract(h, WORD_PATTERN + "$", 0)), F.lit(0)) * F.when(
+                h.rlike(negated), F.lit(-1)).otherwise(F.lit(1)))
+
+    def sentence_sum(self, sentence: Column) -> Column | None:
+        """The sentence's polarity sum clamped to [-2, 2], or None if a join is needed."""
+        if self.entries is None:
+            return None
+        return clamp(self._polarity_sum(sentence))
 
     def matrix(self, sentence: Column) -> Column | None:
         """Probabilities of one sentence as an expression, or None if a join is needed."""
         if self.entries is None:
             return None
-        return lexicon_matrix(clamp(self._polarity_sum(sentence)))
+        return lexicon_matrix(self.sentence_sum(sentence))
 
     def matrices(self, sentences: Column) -> Column | None:
         """Probabilities of each sentence of an array, or None if a join is needed."""
@@ -189,6 +209,31 @@ def _record(df: DataFrame, sentences: Column) -> DataFrame:
         sentences.alias("sentences"), *[c for c in ("arrival", "topic") if c in df.columns])
 
 
+def _lexicon_record(df: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    # With the lexicon scorer a sentence's vector, class and both scores depend
+    # only on its clamped sum x in -2..2, so they are looked up from five
+    # precomputed values; the post means add them in sentence order.
+    vectors = [lexicon_weights(x) for x in range(-2, 3)]
+    classes = [v.index(max(v)) for v in vectors]
+    sent = [vectors[j][classes[j]] * (classes[j] - 2) for j in range(5)]
+    weighted = []
+    for v in vectors:
+        total = 0.0
+        for i in range(N_CLASSES):
+            total += v[i] * (i - 2)
+        weighted.append(total)
+    pick = lambda values, x: F.element_at(F.array(*[F.lit(v) for v in values]), (x + 3).cast("int"))
+    xs = df.withColumn("_xs", F.transform("_sents", scorer.sentence_sum))
+    sentences = F.zip_with("_sents", "_xs", lambda s, x: F.struct(
+        s.alias("text"), pick(classes, x).cast("int").alias("index"), lexicon_matrix(x).alias("matrix")))
+    n = F.size("_xs")
+    mean = lambda values: F.when(n > 0, F.aggregate("_xs", F.lit(0.0), lambda acc, x: acc + pick(values, x)) / n)
+    return xs.select(
+        "id", "keyword", "text", hashtags(F.col("hashtags"), F.col("text")).alias("tags"),
+        mean(sent).alias("sentiment"), mean(weighted).alias("weighted"), sentences.alias("sentences"),
+        *[c for c in ("arrival", "topic") if c in df.columns])
+
+
 def score_posts(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "en",
                 keep_arrival: bool = False, with_topic: bool = False) -> DataFrame:
     """The scored record per kept post row and matching tracker.
@@ -202,6 +247,8 @@ def score_posts(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "en",
             + (["topic"] if with_topic else []))
     tracked = track_keywords(filter_originals(posts, lang), trackers, with_topic=with_topic).select(*cols)
     tracked = tracked.withColumn("_sents", split_sentences(clean_text(F.col("text"))))
+    if isinstance(scorer, LexiconScorer) and scorer.entries is not None:
+        return _lexicon_record(tracked, scorer)
     matrices = scorer.matrices(F.col("_sents"))
     if matrices is not None:
         sentences = F.zip_with("_sents", matrices, lambda s, m: F.struct(

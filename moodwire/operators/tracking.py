@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from moodwire.functions.text import strip_ws, term_words, tracking_tokens
+from moodwire.functions.text import find_words, is_word, strip_ws, term_words, tracking_tokens
 
 # Tracker terms up to this count are matched with an inline expression; more
 # terms are matched with an equi-join on each term's first word.
@@ -14,12 +15,19 @@ INLINE_TERMS_LIMIT = 2048
 _KEYS = ["topic", "partition", "offset"]
 
 
+def term_list(tracker: Column) -> Column:
+    """A tracker string's distinct terms: comma-separated parts, trimmed,
+    lower-cased, empty parts dropped, in first-seen order."""
+    parts = F.transform(F.split(tracker, ","), lambda p: F.lower(strip_ws(p)))
+    return F.array_distinct(F.filter(parts, lambda t: t != ""))
+
+
 def tracker_terms(trackers: DataFrame) -> DataFrame:
-    """One row per tracker and distinct term: comma-separated parts, trimmed,
-    lower-cased, empty parts dropped. Columns: tracker, term."""
-    parts = trackers.select("tracker", F.explode(F.split("tracker", ",")).alias("part"))
-    terms = parts.select("tracker", F.lower(strip_ws(F.col("part"))).alias("term"))
-    return terms.filter(F.col("term") != "").dropDuplicates(["tracker", "term"])
+    """One row per tracker and distinct term. Columns: tracker, term.
+
+    Terms are computed per row, so repeated terms within a tracker collapse
+    without a shuffle."""
+    return trackers.select("tracker", F.explode(term_list(F.col("tracker"))).alias("term"))
 
 
 def _term_catalog(trackers: DataFrame) -> DataFrame:
@@ -50,33 +58,50 @@ def track_keywords(posts: DataFrame, trackers: DataFrame, text: str = "text",
     no shuffle, streams); beyond that the terms join on their first word.
     With ``with_topic`` the tracker's ``topic`` is added too.
     """
-    catalog = _term_catalog(trackers)
-    rows = catalog.limit(inline_limit + 1).collect()
+    topic = F.col("topic") if "topic" in trackers.columns else F.lit(None).cast("string")
+    config = trackers.select("tracker", topic.alias("topic"),
+                             F.transform(term_list(F.col("tracker")), term_words).alias("terms"))
+    rows = config.filter(F.col("tracker").isNotNull()).limit(inline_limit + 1).collect()
     tokens = tracking_tokens(F.col(text))
-    if len(rows) <= inline_limit:
+    if len(rows) <= inline_limit and sum(len(r["terms"]) for r in rows) <= inline_limit:
         by_tracker: dict[str, list[list[str]]] = {}
         topic_of: dict[str, str] = {}
         for r in rows:
-            by_tracker.setdefault(r["tracker"], []).append(list(r["words"]))
-            topic_of[r["tracker"]] = r["topic"]
+            terms = by_tracker.setdefault(r["tracker"], [])
+            terms.extend(list(words) for words in r["terms"] if list(words) not in terms)
+            topic_of.setdefault(r["tracker"], r["topic"])
         extra = ["topic"] if with_topic else []
         if not by_tracker:
             empty = posts.withColumn("keyword", F.lit(None).cast("string"))
             if with_topic:
                 empty = empty.withColumn("topic", F.lit(None).cast("string"))
             return empty.filter(F.lit(False))
-        table = F.array(*[
-            F.struct(F.lit(t).alias("keyword"), F.lit(topic_of[t]).cast("string").alias("topic"),
-                     F.array(*[F.array(*[F.lit(w) for w in words]) for words in terms]).alias("terms"))
-            for t, terms in sorted(by_tracker.items())])
-        with_tokens = posts.withColumn("_tokens", tokens)
-        matched = F.filter(table, lambda t: F.exists(t["terms"], lambda term: _matches(term, F.col("_tokens"))))
-        labelled = with_tokens.withColumn("_tracker", F.explode(matched))
+        # Only tracker words are pulled out of the text (one regex pass), and each
+        # tracker's test is a plain boolean over them, so the plan stays in
+        # generated code.
+        words = sorted({w for terms in by_tracker.values() for term in terms for w in term if is_word(w)})
+        hits = F.col("_hits")
+        label = T.StructType([T.StructField("keyword", T.StringType()), T.StructField("topic", T.StringType())])
+        labels = []
+        for tracker, terms in sorted(by_tracker.items()):
+            cond = F.lit(False)
+            for term in terms:
+                if all(is_word(w) for w in term):
+                    term_cond = F.lit(True)
+                    for w in term:
+                        term_cond = term_cond & F.array_contains(hits, w)
+                    cond = cond | term_cond
+            labels.append(F.when(cond, F.struct(F.lit(tracker).alias("keyword"),
+                                                F.lit(topic_of[tracker]).cast("string").alias("topic"))))
+        matched = F.array_except(F.array(*labels), F.array(F.lit(None).cast(label)))
+        labelled = (posts.withColumn("_hits", find_words(F.lower(F.col(text)), words))
+                    .withColumn("_tracker", F.explode(matched)))
         return labelled.select(*posts.columns, F.col("_tracker.keyword").alias("keyword"),
                                *[F.col("_tracker.topic").alias("topic") for _ in extra])
     # Large configurations: equi-join each distinct post token with the terms whose
     # first word it is, keep full matches, and keep only the first matching term
     # of each tracker so a tracker labels a post once.
+    catalog = _term_catalog(trackers)
     terms = catalog.select("tracker", "topic", "all_terms", "pos", "words", F.col("words")[0].alias("_anchor"))
     exploded = posts.withColumn("_tokens", tokens).withColumn("_token", F.explode("_tokens"))
     joined = exploded.join(terms, exploded["_token"] == terms["_anchor"])
