@@ -16,8 +16,12 @@ _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def parse_fields(value: Column, fields: list[str]) -> Column:
-    """Parse a JSON object into a struct of the named top-level fields, each a variant."""
-    return F.from_json(value, ", ".join(f"`{f}` variant" for f in fields))
+    """Parse a JSON object into a struct of the named top-level fields, each a variant.
+
+    The parser mode is passed explicitly: the optimizer then keeps one parse
+    per value for all fields instead of one parse per field read.
+    """
+    return F.from_json(value, ", ".join(f"`{f}` variant" for f in fields), {"mode": "PERMISSIVE"})
 
 
 def as_string(v: Column) -> Column:

@@ -19,22 +19,34 @@ _DAY = 86400
 
 
 def decoded_log(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """One pass over the log for the aggregation job: each record once with its
-    batch time, decoded fields, numeric id, and its raw value only if rejected."""
+    """One pass over the log for the aggregation job: records of ``topic`` with
+    their batch time, decoded fields, and their raw value only if rejected.
+
+    Repeated deliveries are still present; each consumer drops them in its
+    own aggregation, so no separate shuffle is spent on it."""
     j = J.parse_fields(F.col("value"), ["keyword", "sentiment", "weighted", "text"])
     keyword = J.as_string(j["keyword"])
     narrow = of_topic(messages, topic).select(
         *KEYS, "key", "arrival", batch_time(F.col("arrival")).alias("timestamp"), keyword.alias("keyword"),
         J.as_double(j["sentiment"]).alias("sentiment"), J.as_double(j["weighted"]).alias("weighted"),
         J.as_string(j["text"]).alias("text"), F.when(keyword.isNull(), F.col("value")).alias("rejected_value"))
-    return narrow.dropDuplicates(KEYS).withColumn("day", day_key(F.col("timestamp")))
+    return narrow.withColumn("day", day_key(F.col("timestamp")))
 
 
 def minute_series(decoded: DataFrame) -> DataFrame:
-    """Minute aggregates of decoded records."""
-    accepted = decoded.filter(F.col("keyword").isNotNull()).select(
-        "keyword", "day", "timestamp", F.col("key").alias("id"), "sentiment", "weighted")
-    return keyword_sentiment(accepted)
+    """Minute aggregates of decoded records, each record counted once.
+
+    Copies of a record are identical, so they share their minute: grouping by
+    minute and record identity drops them with fixed-width aggregates (a hash
+    aggregate, partially applied before the shuffle). The shuffle is keyed by
+    record identity too, so one hot minute is spread over many tasks; the
+    second aggregation moves only per-minute partial sums.
+    """
+    accepted = decoded.filter(F.col("keyword").isNotNull())
+    records = accepted.groupBy("keyword", "day", "timestamp", *KEYS).agg(
+        F.max("sentiment").alias("sentiment"), F.max("weighted").alias("weighted"),
+        F.max(F.col("key").isNotNull().cast("int")).alias("_keyed"))
+    return keyword_sentiment(records.withColumn("id", F.when(F.col("_keyed") == 1, F.lit(1))))
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:
@@ -46,8 +58,9 @@ def archive_rows(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """Rejected records, each once."""
     return decoded.filter(F.col("keyword").isNull()).select(
-        "key", F.col("rejected_value").alias("value"), *KEYS, "arrival")
+        "key", F.col("rejected_value").alias("value"), *KEYS, "arrival").dropDuplicates(KEYS)
 
 
 def aggregate_log(spark: SparkSession, messages: DataFrame, root: str, topic: str = DEFAULT_TOPIC,
