@@ -31,14 +31,18 @@ def keyword_sentiment(scores: DataFrame) -> DataFrame:
         F.count("id").cast("int").alias("count"))
 
 
-def resolve_series(series: DataFrame) -> DataFrame:
+def resolve_series(series: DataFrame, keep_batch: bool = False) -> DataFrame:
     """The stored series at its latest state: per (keyword, day, timestamp) the
     row of the largest batch_id. Columns: keyword, day, timestamp, sentiment,
-    weighted, count."""
-    latest = F.max(F.struct("batch_id", "sentiment", "weighted", "count")).alias("_w")
-    return series.groupBy(*SERIES_KEY).agg(latest).select(
-        *SERIES_KEY, F.col("_w.sentiment").alias("sentiment"), F.col("_w.weighted").alias("weighted"),
-        F.col("_w.count").alias("count"))
+    weighted, count (and batch_id with ``keep_batch``).
+
+    Rows sharing a key and batch are copies, so each value is taken with
+    ``max_by(value, batch_id)``; the buffers are fixed-width, so the plan is a
+    hash aggregate, partially applied before its shuffle.
+    """
+    latest = [F.max_by(c, "batch_id").alias(c) for c in ("sentiment", "weighted", "count")]
+    batch = [F.max("batch_id").alias("batch_id")] if keep_batch else []
+    return series.groupBy(*SERIES_KEY).agg(*latest, *batch)
 
 
 def _count_weighted(x: str) -> Column:

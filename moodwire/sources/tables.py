@@ -170,12 +170,7 @@ def compact_series(spark: SparkSession, root: str) -> None:
     first, so the rewrite does not read the folder it replaces.
     """
     ensure_checkpoint_dir(spark)
-    raw = read_series_batches(spark, root)
-    best = F.max(F.struct("batch_id", "sentiment", "weighted", "count")).alias("_w")
-    resolved = raw.groupBy("keyword", "day", "timestamp").agg(best).select(
-        "keyword", "day", "timestamp", F.col("_w.sentiment").alias("sentiment"),
-        F.col("_w.weighted").alias("weighted"), F.col("_w.count").alias("count"),
-        F.col("_w.batch_id").alias("batch_id"))
+    resolved = resolve_series(read_series_batches(spark, root), keep_batch=True)
     frozen = resolved.checkpoint(eager=True)
     (frozen.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day", "batch_id").parquet(table_path(root, SERIES_TABLE)))
