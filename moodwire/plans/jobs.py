@@ -72,7 +72,6 @@ def aggregate_log(spark: SparkSession, messages: DataFrame, root: str, topic: st
     lost) for the three writes. All writes go to ``batch_id`` partitions, so
     running the job again leaves the tables unchanged.
     """
-    tables.ensure_tables(spark, root)
     decoded = decoded_log(messages, topic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables.upsert_series(minute_series(decoded), root, batch_id)
@@ -80,7 +79,7 @@ def aggregate_log(spark: SparkSession, messages: DataFrame, root: str, topic: st
         tables.write_rejects(rejected(decoded), root, batch_id)
     finally:
         decoded.unpersist()
-    tables.replace_current(current_sentiment(tables.read_series(spark, root)), root)
+    tables.replace_current(current_sentiment(tables.read_latest_day(spark, root)), root)
 
 
 def hourly_from_log(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -107,7 +106,6 @@ def day_series(messages: DataFrame, day: str, topic: str = DEFAULT_TOPIC) -> Dat
 def backfill_day(spark: SparkSession, messages: DataFrame, root: str, day: str, batch_id: int = 0,
                  topic: str = DEFAULT_TOPIC) -> None:
     """Restate one day of the stored series from the full log; other days stay."""
-    tables.ensure_tables(spark, root)
     tables.restate_day(day_series(messages, day, topic), root, day, batch_id)
 
 

@@ -285,7 +285,6 @@ def upsert_archive(spark: SparkSession, tables_dir: str, root: str | None = None
                    topic: str = L.DEFAULT_TOPIC) -> DataFrame:
     """Archive the log's post texts into a table; the archive read back."""
     root = root or work_dir(spark, "tables")
-    tables.ensure_tables(spark, root)
     decoded = jobs.decoded_log(messages_table(spark, tables_dir), topic)
     tables.upsert_archive(jobs.archive_rows(decoded), root, 0)
     return tables.read_archive(spark, root)
@@ -392,7 +391,6 @@ def resolve_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_series(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Store the appended batches as upserts; the stored series read back."""
     root = root or work_dir(spark, "tables")
-    tables.ensure_tables(spark, root)
     tables.upsert_series(series_batches_table(spark, tables_dir), root)
     return tables.read_series(spark, root)
 
@@ -400,7 +398,6 @@ def upsert_series(spark: SparkSession, tables_dir: str, root: str | None = None)
 def compact_series(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Store the appended batches, compact them; the compacted series read back."""
     root = root or work_dir(spark, "tables")
-    tables.ensure_tables(spark, root)
     tables.upsert_series(series_batches_table(spark, tables_dir), root)
     tables.compact_series(spark, root)
     return tables.read_series_batches(spark, root).select(*SERIES_COLUMNS)
@@ -409,7 +406,6 @@ def compact_series(spark: SparkSession, tables_dir: str, root: str | None = None
 def replace_current(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Replace the snapshot with the last batch; the snapshot read back."""
     root = root or work_dir(spark, "tables")
-    tables.ensure_tables(spark, root)
     tables.replace_current(agg.latest_batch(series_batches_table(spark, tables_dir)), root)
     return tables.read_current(spark, root)
 

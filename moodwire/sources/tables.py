@@ -41,10 +41,35 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _read(spark: SparkSession, table: str, root: str, subpath: str = "") -> DataFrame:
+    """A stored table by path with its declared schema; empty if never written."""
+    schema, _ = _LAYOUT[table]
+    path = table_path(root, table) + subpath
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_path(root, table)).parquet(path)
+
+
+def latest_day(spark: SparkSession, root: str) -> str | None:
+    """The newest ``day`` partition of the series, from the folder listing alone."""
+    path = table_path(root, SERIES_TABLE)
+    if not _exists(spark, path):
+        return None
+    fs, hpath = _fs(spark, path)
+    days = [st.getPath().getName()[4:] for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith("day=")]
+    return max(days) if days else None
 
 
 def ensure_tables(spark: SparkSession, root: str) -> None:
@@ -99,7 +124,15 @@ def upsert_series(agg: DataFrame, root: str, batch_id: int | None = None) -> Non
 
 def read_series_batches(spark: SparkSession, root: str) -> DataFrame:
     """The series as stored, every batch's rows: the series columns and batch_id."""
-    return spark.read.schema(SERIES).parquet(table_path(root, SERIES_TABLE)).select(*SERIES.fieldNames())
+    return _read(spark, SERIES_TABLE, root).select(*SERIES.fieldNames())
+
+
+def read_latest_day(spark: SparkSession, root: str) -> DataFrame:
+    """The resolved series of the newest stored day only; the newest minute is in it."""
+    day = latest_day(spark, root)
+    if day is None:
+        return resolve_series(spark.createDataFrame([], SERIES))
+    return resolve_series(_read(spark, SERIES_TABLE, root, f"/day={day}").select(*SERIES.fieldNames()))
 
 
 def read_series(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +148,7 @@ def replace_current(snapshot: DataFrame, root: str) -> None:
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(CURRENT).parquet(table_path(root, CURRENT_TABLE))
+    return _read(spark, CURRENT_TABLE, root)
 
 
 def upsert_archive(rows: DataFrame, root: str, batch_id: int | None = None) -> None:
@@ -134,8 +167,7 @@ def upsert_archive(rows: DataFrame, root: str, batch_id: int | None = None) -> N
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archive resolved to one row per (day, id)."""
-    raw = spark.read.schema(ARCHIVE).parquet(table_path(root, ARCHIVE_TABLE))
-    return resolve_archive(raw).select(*ARCHIVE_COLUMNS)
+    return resolve_archive(_read(spark, ARCHIVE_TABLE, root)).select(*ARCHIVE_COLUMNS)
 
 
 def write_rejects(rejects: DataFrame, root: str, batch_id: int | None = None) -> None:
@@ -146,7 +178,7 @@ def write_rejects(rejects: DataFrame, root: str, batch_id: int | None = None) ->
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records, each once: key, value, topic, partition, offset, arrival."""
-    raw = spark.read.schema(REJECTS).parquet(table_path(root, REJECTS_TABLE))
+    raw = _read(spark, REJECTS_TABLE, root)
     return raw.dropDuplicates(KEYS).select("key", "value", "topic", "partition", "offset", "arrival")
 
 

@@ -133,11 +133,9 @@ def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint:
     the backlog and stop. Tie one ``root`` to one ``checkpoint``: batch ids
     restart with a new checkpoint.
     """
-    tables.ensure_tables(spark, root)
-
     def write_series(batch: DataFrame, batch_id: int) -> None:
         tables.upsert_series(batch, root, batch_id)
-        tables.replace_current(current_sentiment(tables.read_series(spark, root)), root)
+        tables.replace_current(current_sentiment(tables.read_latest_day(spark, root)), root)
 
     def write_archive(batch: DataFrame, batch_id: int) -> None:
         decoded = decoded_log(batch, topic).persist()
@@ -158,7 +156,6 @@ def run_minute_series(spark: SparkSession, log: DataFrame, root: str, checkpoint
                       topic: str = DEFAULT_TOPIC, trigger: str | None = "availableNow",
                       watermark: str | None = None) -> StreamingQuery:
     """Only the series part of the job: the minute aggregate kept in ``root``."""
-    tables.ensure_tables(spark, root)
     return _trigger(minute_aggregate_stream(log, topic, watermark).writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint)
                     .foreachBatch(lambda b, i: tables.upsert_series(b, root, i)), trigger).start()
@@ -167,7 +164,6 @@ def run_minute_series(spark: SparkSession, log: DataFrame, root: str, checkpoint
 def run_archive(spark: SparkSession, log: DataFrame, root: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
                 trigger: str | None = "availableNow") -> StreamingQuery:
     """Only the archive part of the job: post texts kept in ``root``."""
-    tables.ensure_tables(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.upsert_archive(archive_rows(decoded_log(batch, topic)), root, batch_id)
