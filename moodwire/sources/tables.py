@@ -93,8 +93,8 @@ def register_tables(spark: SparkSession, root: str, namespace: str = "sentiment"
 
 
 def list_tables(spark: SparkSession, namespace: str = "sentiment") -> DataFrame:
-    """The catalog's tables in ``namespace`` as a DataFrame."""
-    return spark.sql(f"SHOW TABLES IN `{namespace}`")
+    """The catalog's tables in ``namespace`` as a DataFrame, temporary views left out."""
+    return spark.sql(f"SHOW TABLES IN `{namespace}`").filter("NOT isTemporary")
 
 
 def _upsert(rows: DataFrame, path: str, parts: list[str]) -> None:
