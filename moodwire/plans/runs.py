@@ -67,6 +67,15 @@ def resolved_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.resolve_series(series_batches_table(spark, tables_dir))
 
 
+def _land(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    """Run a stream to the end of its input into a Parquet folder; read the folder back."""
+    folder = work_dir(spark, name)
+    query = (stream.writeStream.format("parquet").option("path", f"{folder}/data")
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(stream.schema).parquet(f"{folder}/data")
+
+
 # ---- posts: ingestion, filters, text ----------------------------------------------------------
 
 def read_posts(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
@@ -74,10 +83,7 @@ def read_posts(spark: SparkSession, tables_dir: str, streaming: bool = False) ->
     if not streaming:
         return posts_table(spark, tables_dir)
     stream = read_post_files(spark, _path(tables_dir, "posts"), streaming=True)
-    name = f"posts_{work_dir(spark, 'read').rsplit('-', 1)[1]}"
-    query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return spark.table(name)
+    return _land(spark, stream, "posts")
 
 
 def filter_originals(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
@@ -209,10 +215,7 @@ def read_messages(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_T
     if not streaming:
         return read_log_topic(spark, _path(tables_dir, "messages"), topic)
     stream = read_log_topic(spark, _path(tables_dir, "messages"), topic, streaming=True)
-    name = f"log_{work_dir(spark, 'read').rsplit('-', 1)[1]}"
-    query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return spark.table(name)
+    return _land(spark, stream, "log")
 
 
 def merge_feeds(spark: SparkSession, tables_dir: str,

@@ -14,13 +14,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC keys and runtime re-planning.
+# Settings every job relies on: UTC keys, runtime re-planning, and streaming
+# state kept in RocksDB (off-heap, checkpointed as change logs) so large
+# deduplication state does not live on the JVM heap.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -47,19 +47,25 @@ def _aggregates(n_col):
             F.count(n_col).cast("int").alias("count")]
 
 
-def minute_aggregate_stream(log: DataFrame, topic: str = DEFAULT_TOPIC, watermark: str | None = None) -> DataFrame:
+def minute_aggregate_stream(log: DataFrame, topic: str = DEFAULT_TOPIC, watermark: str | None = None,
+                            dedupe: bool = True) -> DataFrame:
     """Streaming minute aggregates (keyword, day, timestamp, sentiment, weighted, count).
 
     Without ``watermark``: exact over the whole log. With it (e.g. '1 hour'):
     minutes are event-time windows on arrival, deduplication and aggregation
     state is bounded, and records later than the watermark are dropped.
+    ``dedupe=False`` skips dropping repeated deliveries, for sources that read
+    each offset once (Kafka under a checkpoint); state is then only one row
+    per keyword and minute.
     """
     scores = _scores(log, topic)
     if watermark is None:
-        rows = scores.dropDuplicates(KEYS).withColumn("timestamp", batch_time(F.col("arrival")))
+        rows = scores.dropDuplicates(KEYS) if dedupe else scores
+        rows = rows.withColumn("timestamp", batch_time(F.col("arrival")))
         agg = rows.groupBy("keyword", "timestamp").agg(*_aggregates("key"))
     else:
-        rows = scores.withWatermark("arrival", watermark).dropDuplicatesWithinWatermark(KEYS)
+        rows = scores.withWatermark("arrival", watermark)
+        rows = rows.dropDuplicatesWithinWatermark(KEYS) if dedupe else rows
         agg = (rows.groupBy("keyword", F.window("arrival", "60 seconds").alias("w")).agg(*_aggregates("key"))
                .withColumn("timestamp", F.unix_seconds(F.col("w.end"))).drop("w"))
     return agg.select("keyword", day_key(F.col("timestamp")).alias("day"), "timestamp", "sentiment", "weighted",
@@ -126,7 +132,7 @@ def _trigger(writer, trigger: str | None):
 
 def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint: str,
                     topic: str = DEFAULT_TOPIC, trigger: str | None = "60 seconds",
-                    watermark: str | None = None) -> AggregationJob:
+                    watermark: str | None = None, dedupe: bool = True) -> AggregationJob:
     """Start the aggregation job over a streaming log; tables live under ``root``.
 
     ``trigger`` is a processing-time interval, or 'availableNow' to process
@@ -145,7 +151,7 @@ def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint:
         finally:
             decoded.unpersist()
 
-    series = _trigger(minute_aggregate_stream(log, topic, watermark).writeStream.outputMode("update")
+    series = _trigger(minute_aggregate_stream(log, topic, watermark, dedupe).writeStream.outputMode("update")
                       .option("checkpointLocation", f"{checkpoint}/series").foreachBatch(write_series), trigger)
     archive = _trigger(of_topic(log, topic).writeStream.option("checkpointLocation", f"{checkpoint}/archive")
                        .foreachBatch(write_archive), trigger)
@@ -154,9 +160,9 @@ def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint:
 
 def run_minute_series(spark: SparkSession, log: DataFrame, root: str, checkpoint: str,
                       topic: str = DEFAULT_TOPIC, trigger: str | None = "availableNow",
-                      watermark: str | None = None) -> StreamingQuery:
+                      watermark: str | None = None, dedupe: bool = True) -> StreamingQuery:
     """Only the series part of the job: the minute aggregate kept in ``root``."""
-    return _trigger(minute_aggregate_stream(log, topic, watermark).writeStream.outputMode("update")
+    return _trigger(minute_aggregate_stream(log, topic, watermark, dedupe).writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint)
                     .foreachBatch(lambda b, i: tables.upsert_series(b, root, i)), trigger).start()
 
