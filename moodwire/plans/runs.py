@@ -385,6 +385,16 @@ def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None
     return tables.read_archive(spark, root)
 
 
+def list_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
+                namespace: str = "sentiment") -> DataFrame:
+    """Build the stored tables from the log, name them in the catalog under
+    ``namespace`` and list them: namespace, tableName."""
+    root = root or work_dir(spark, "tables")
+    jobs.aggregate_log(spark, messages_table(spark, tables_dir), root)
+    tables.register_tables(spark, root, namespace)
+    return tables.list_tables(spark, namespace).select("namespace", "tableName")
+
+
 # ---- the stored series -------------------------------------------------------------------------
 
 def resolve_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,15 +81,25 @@ def ensure_tables(spark: SparkSession, root: str) -> None:
 
 
 def register_tables(spark: SparkSession, root: str, namespace: str = "sentiment") -> None:
-    """Name the stored tables in the session catalog under ``namespace``."""
+    """Name the stored tables of ``root`` in the session catalog under ``namespace``.
+
+    The catalog entries point at the folders (external tables); a name that
+    points elsewhere is re-pointed, which removes no data.
+    """
+    ensure_tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     for table, (schema, parts) in _LAYOUT.items():
+        name = f"`{namespace}`.`{table}`"
+        location = table_path(root, table)
+        if spark.catalog.tableExists(f"{namespace}.{table}"):
+            current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
+            if current is None or current["data_type"].rstrip("/").removeprefix("file:") != location.removeprefix("file:"):
+                spark.sql(f"DROP TABLE {name}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         part = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({cols}) USING parquet{part} "
-                  f"LOCATION '{table_path(root, table)}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{location}'")
         if parts:
-            spark.sql(f"REPAIR TABLE `{namespace}`.`{table}`")
+            spark.sql(f"REPAIR TABLE {name}")
 
 
 def list_tables(spark: SparkSession, namespace: str = "sentiment") -> DataFrame:
@@ -97,6 +107,17 @@ def list_tables(spark: SparkSession, namespace: str = "sentiment") -> DataFrame:
     return spark.sql(f"SHOW TABLES IN `{namespace}`").filter("NOT isTemporary")
 
 
+def query_table(spark: SparkSession, root: str, table: str, sql: str, view: str | None = None) -> DataFrame:
+    """Answer ``sql`` over a stored table resolved to its latest state, named as ``view``.
+
+    Filters in ``sql`` on the partition columns prune the folders read.
+    """
+    readers = {SERIES_TABLE: read_series, CURRENT_TABLE: read_current, ARCHIVE_TABLE: read_archive,
+               REJECTS_TABLE: read_rejects}
+    readers[table](spark, root).createOrReplaceTempView(view or table)
+    return spark.sql(sql)
+
+
 def _upsert(rows: DataFrame, path: str, parts: list[str]) -> None:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))

@@ -77,3 +77,17 @@ def test_posts_landed_as_json_read_with_the_declared_schema(spark):
     assert back.schema == posts.schema
     assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
     assert os.listdir(folder)
+
+
+def test_list_tables_query_and_sql_over_a_stored_table(spark):
+    listed = runs.list_tables(spark, data_dir("sf0.001"), namespace="moodwire_query")
+    assert sorted(r.tableName for r in listed.collect()) == sorted(
+        ["keyword_sentiment", "current_keyword_sentiment", "tweet_text", "rejects"])
+    again = runs.list_tables(spark, data_dir("sf0.001"), namespace="moodwire_query")
+    assert again.count() == 4
+    root = tempfile.mkdtemp(prefix="moodwire-root-")
+    jobs.aggregate_log(spark, runs.messages_table(spark, data_dir("sf0.01")), root)
+    answer = tables.query_table(spark, root, "keyword_sentiment",
+                                "select count(*) as n from series where day = '20250308'", view="series")
+    want = runs.keyword_sentiment(spark, data_dir("sf0.01")).filter("day = '20250308'").count()
+    assert answer.first().n == want
