@@ -42,3 +42,9 @@ def datetime_key(seconds: Column) -> Column:
         _two((in_day / 3600).cast("int")), F.lit(":"),
         _two((F.pmod(in_day, F.lit(3600)) / 60).cast("int")), F.lit(":"),
         _two(F.pmod(in_day, F.lit(60))))
+
+
+def time_keys(seconds: Column) -> Column:
+    """All report keys of epoch seconds as struct(day, hour, datetime)."""
+    return F.struct(day_key(seconds).alias("day"), hour_key(seconds).alias("hour"),
+                    datetime_key(seconds).alias("datetime"))

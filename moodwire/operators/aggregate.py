@@ -73,6 +73,16 @@ def rollup(series: DataFrame, key: str = "hour") -> DataFrame:
     return out.select("keyword", "datetime" if key == "hour" else "day", "count", "sentiment", "weighted")
 
 
+def hourly_rollup(series: DataFrame) -> DataFrame:
+    """Resolved minute rows rolled up per keyword and UTC hour ('yyyyMMddHH')."""
+    return rollup(series, "hour")
+
+
+def daily_rollup(series: DataFrame) -> DataFrame:
+    """Resolved minute rows rolled up per keyword and UTC day ('yyyyMMdd')."""
+    return rollup(series, "day")
+
+
 def current_sentiment(resolved: DataFrame, as_of: int | None = None) -> DataFrame:
     """The snapshot of one minute: keyword, sentiment, weighted, count of the
     resolved rows whose timestamp is ``as_of`` (default: the newest minute).

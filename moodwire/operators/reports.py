@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.time import datetime_key, day_key, hour_key
+from moodwire.functions.time import datetime_key
+from moodwire.functions.time import time_keys as keys_of
 
 
 def timeline(resolved: DataFrame) -> DataFrame:
@@ -61,9 +62,7 @@ def export_current(snapshot: DataFrame) -> DataFrame:
 def time_keys(series: DataFrame) -> DataFrame:
     """Each distinct batch time with its day, hour and date-time keys."""
     ts = series.select("timestamp").distinct()
-    t = F.col("timestamp")
-    return ts.select("timestamp", day_key(t).alias("day"), hour_key(t).alias("hour"),
-                     datetime_key(t).alias("datetime"))
+    return ts.select("timestamp", keys_of(F.col("timestamp")).alias("k")).select("timestamp", "k.*")
 
 
 def query_view(spark: SparkSession, rows: DataFrame, sql: str, view: str = "keywords") -> DataFrame:

@@ -428,11 +428,11 @@ def current_sentiment(spark: SparkSession, tables_dir: str, as_of: int | None =
 
 
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.rollup(resolved_series(spark, tables_dir), "hour")
+    return agg.hourly_rollup(resolved_series(spark, tables_dir))
 
 
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.rollup(resolved_series(spark, tables_dir), "day")
+    return agg.daily_rollup(resolved_series(spark, tables_dir))
 
 
 def order_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

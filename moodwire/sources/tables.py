@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.aggregate import resolve_archive, resolve_series, series_rows
 from moodwire.operators.log import KEYS
-from moodwire.schemas import ARCHIVE, ARCHIVE_COLUMNS, CURRENT, REJECTS, SERIES, SERIES_COLUMNS
+from moodwire.schemas import ARCHIVE, ARCHIVE_COLUMNS, CURRENT, REJECTS, SERIES
 from moodwire.session import ensure_checkpoint_dir
 
 SERIES_TABLE = "keyword_sentiment"
