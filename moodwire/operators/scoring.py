@@ -281,3 +281,30 @@ def encode_messages(scored: DataFrame) -> DataFrame:
     extra = [c for c in ("topic",) if c in scored.columns]
     return scored.select(F.col("id").cast("string").alias("key"),
                          F.to_json(record, {"ignoreNullFields": "false"}).alias("value"), *extra)
+
+
+def tracker_funnel(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "en") -> DataFrame:
+    """Per tracker, how the scoring job narrows the feed: post rows matched
+    (any language), kept (original posts in ``lang``), scored with at least
+    one sentence, and their mean post sentiment and weighted score.
+
+    One pass over the posts: every matched row is scored only when kept, and
+    a single aggregation per tracker counts all stages.
+    Columns: keyword, matched, kept, with_sentences, sentiment, weighted.
+    """
+    tracked = track_keywords(posts.select("id", "lang", "is_retweet", "text", "hashtags"), trackers)
+    kept = (F.col("is_retweet") == F.lit(False)) & (F.lower(F.col("lang")) == lang.lower())
+    flagged = tracked.withColumn("_kept", F.coalesce(kept, F.lit(False)))
+    sents = F.when(F.col("_kept"), split_sentences(clean_text(F.col("text"))))
+    rows = flagged.withColumn("_sents", sents)
+    matrices = scorer.matrices(F.col("_sents"))
+    if matrices is None:
+        raise ValueError("the funnel needs a scorer that works per row")
+    scored = rows.withColumn("_s", F.zip_with("_sents", matrices, lambda s, m: F.struct(
+        s.alias("text"), predicted_class(m).alias("index"), m.alias("matrix"))))
+    return scored.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count(F.when(F.col("_kept"), 1)).alias("kept"),
+        F.count(F.when(F.size("_sents") > 0, 1)).alias("with_sentences"),
+        F.avg(post_sentiment(F.col("_s"))).alias("sentiment"),
+        F.avg(post_weighted(F.col("_s"))).alias("weighted"))

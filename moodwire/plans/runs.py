@@ -157,6 +157,12 @@ def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.score_posts(posts_table(spark, tables_dir), trackers_table(spark, tables_dir), scorer)
 
 
+def tracker_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracker: posts matched, kept, scored with sentences, and mean scores."""
+    scorer = S.LexiconScorer(lexicon_table(spark, tables_dir))
+    return S.tracker_funnel(posts_table(spark, tables_dir), trackers_table(spark, tables_dir), scorer)
+
+
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log messages of the scored records: key, value."""
     return S.encode_messages(score_posts(spark, tables_dir)).select("key", "value")

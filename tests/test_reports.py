@@ -91,3 +91,18 @@ def test_list_tables_query_and_sql_over_a_stored_table(spark):
                                 "select count(*) as n from series where day = '20250308'", view="series")
     want = runs.keyword_sentiment(spark, data_dir("sf0.01")).filter("day = '20250308'").count()
     assert answer.first().n == want
+
+
+def test_tracker_funnel_agrees_with_the_stage_queries(spark):
+    tables_dir = data_dir("odd")
+    funnel = {r.keyword: r for r in runs.tracker_funnel(spark, tables_dir).collect()}
+    matched = runs.track_keywords(spark, tables_dir).groupBy("keyword").count().collect()
+    assert {r.keyword: r["count"] for r in matched} == {k: r.matched for k, r in funnel.items()}
+    scored = runs.score_posts(spark, tables_dir)
+    kept = {r.keyword: r["count"] for r in scored.groupBy("keyword").count().collect()}
+    assert kept == {k: r.kept for k, r in funnel.items() if r.kept}
+    means = {r.keyword: r for r in scored.groupBy("keyword").agg(
+        F.avg("sentiment").alias("s"), F.count("sentiment").alias("n")).collect()}
+    for k, r in means.items():
+        assert funnel[k].with_sentences == r.n
+        assert (funnel[k].sentiment is None and r.s is None) or abs(funnel[k].sentiment - r.s) < 1e-9
