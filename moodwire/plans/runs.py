@@ -44,26 +44,32 @@ def _path(tables_dir: str, name: str) -> str:
 
 
 def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed posts of ``tables_dir`` with the declared schema."""
     return read_post_files(spark, _path(tables_dir, "posts"))
 
 
 def trackers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracker configuration: tracker, topic."""
     return spark.read.schema(TRACKERS).parquet(_path(tables_dir, "trackers"))
 
 
 def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorer lexicon: token, polarity."""
     return spark.read.schema(LEXICON).parquet(_path(tables_dir, "lexicon"))
 
 
 def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log as landed, repeats included."""
     return spark.read.schema(MESSAGES).parquet(_path(tables_dir, "messages"))
 
 
 def series_batches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute series as appended batch by batch."""
     return spark.read.schema(SERIES).parquet(_path(tables_dir, "series_batches"))
 
 
 def resolved_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute series at its latest state, one row per keyword and minute."""
     return agg.resolve_series(series_batches_table(spark, tables_dir))
 
 
@@ -169,6 +175,7 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored records encoded as messages, with their tracker topic."""
     scorer = S.LexiconScorer(lexicon_table(spark, tables_dir))
     scored = S.score_posts(posts_table(spark, tables_dir), trackers_table(spark, tables_dir), scorer,
                            with_topic=True)
@@ -232,48 +239,59 @@ def merge_feeds(spark: SparkSession, tables_dir: str,
 
 
 def decode_messages(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Every log record once with its decoded fields and whether it is accepted."""
     return L.decode_messages(messages_table(spark, tables_dir), topic)
 
 
 def reject_messages(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Log records without a readable keyword, unchanged."""
     return L.reject_messages(messages_table(spark, tables_dir), topic)
 
 
 def stamp_batches(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Every log record's one-minute batch: end time in epoch seconds and UTC day."""
     return L.stamp_batches(messages_table(spark, tables_dir), topic)
 
 
 def project_scores(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Accepted log records as the minute aggregate reads them."""
     return L.project_scores(messages_table(spark, tables_dir), topic)
 
 
 def project_text(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Accepted log records as the text archive stores them."""
     return L.project_text(messages_table(spark, tables_dir), topic)
 
 
 def explode_sentences(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """One row per sentence entry of every accepted log record."""
     return L.explode_sentences(messages_table(spark, tables_dir), topic)
 
 
 def predicted_class(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Published and recomputed class of every published sentence."""
     return L.sentence_classes(messages_table(spark, tables_dir), topic)
 
 
 def post_sentiment(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Each accepted record's sentiment recomputed from its sentence probabilities."""
     r = L.recompute_scores(messages_table(spark, tables_dir), topic)
     return r.select(*L.KEYS, "key", F.col("recomputed_sentiment").alias("sentiment"))
 
 
 def post_weighted(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Each accepted record's weighted score recomputed from its sentence probabilities."""
     r = L.recompute_scores(messages_table(spark, tables_dir), topic)
     return r.select(*L.KEYS, "key", F.col("recomputed_weighted").alias("weighted"))
 
 
 def verify_message_scores(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Accepted records whose published scores disagree with the recomputed ones."""
     return L.verify_message_scores(messages_table(spark, tables_dir), topic)
 
 
 def late_records(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Records stamped more than an hour before an earlier record of their log partition."""
     return L.late_records(messages_table(spark, tables_dir), topic)
 
 
@@ -283,10 +301,12 @@ def keyword_sentiment(spark: SparkSession, tables_dir: str, topic: str = L.DEFAU
 
 
 def order_batch(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """The log's minute aggregates by keyword ascending, then day descending."""
     return R.order_batch(keyword_sentiment(spark, tables_dir, topic))
 
 
 def hourly_from_log(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """The log's minute aggregates rolled up to UTC hours."""
     return jobs.hourly_from_log(messages_table(spark, tables_dir), topic)
 
 
@@ -321,6 +341,7 @@ def backfill_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, r
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log of ``tables_dir`` as a file stream."""
     return read_log(spark, _path(tables_dir, "messages"), streaming=True)
 
 
@@ -404,6 +425,7 @@ def list_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
 # ---- the stored series -------------------------------------------------------------------------
 
 def resolve_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored minute series at its latest state."""
     return resolved_series(spark, tables_dir)
 
 
@@ -430,30 +452,37 @@ def replace_current(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 def current_sentiment(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+    """The snapshot of the newest stored minute, or of minute ``as_of``."""
     return agg.current_sentiment(resolved_series(spark, tables_dir), as_of)
 
 
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored minute series rolled up to UTC hours, weighted by counts."""
     return agg.hourly_rollup(resolved_series(spark, tables_dir))
 
 
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored minute series rolled up to UTC days, weighted by counts."""
     return agg.daily_rollup(resolved_series(spark, tables_dir))
 
 
 def order_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly rollup, newest hour first."""
     return R.order_hourly(hourly_rollup(spark, tables_dir))
 
 
 def timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored minute series with readable date-times, newest first."""
     return R.timeline(resolved_series(spark, tables_dir))
 
 
 def pivot_hourly(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """The hourly rollup as one row per hour with columns per listed keyword."""
     return R.pivot_by_keyword(hourly_rollup(spark, tables_dir), keywords)
 
 
 def pivot_timeline(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """The minute timeline as one row per minute with columns per listed keyword."""
     rows = R.timeline(resolved_series(spark, tables_dir))
     return R.pivot_by_keyword(rows, keywords)
 
@@ -477,5 +506,6 @@ def series_for_keyword_day(spark: SparkSession, tables_dir: str, keyword: str =
 
 
 def time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored batch time with its day, hour and date-time keys."""
     return R.time_keys(series_batches_table(spark, tables_dir))
 
