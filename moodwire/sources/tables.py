@@ -215,15 +215,50 @@ def restate_day(day_rows: DataFrame, root: str, day: str, batch_id: int) -> None
      .partitionBy("batch_id").parquet(f"{table_path(root, SERIES_TABLE)}/day={day}"))
 
 
-def compact_series(spark: SparkSession, root: str) -> None:
+def _rewrite_day(rows: DataFrame, root: str, table: str, day: str) -> None:
+    # The rows are checkpointed to the shared checkpoint folder first, so the
+    # rewrite does not read the folder it replaces.
+    frozen = rows.checkpoint(eager=True)
+    (frozen.drop("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("batch_id").parquet(f"{table_path(root, table)}/day={day}"))
+
+
+def stored_days(spark: SparkSession, root: str, table: str = SERIES_TABLE) -> list[str]:
+    """The ``day`` partitions of a stored table, from the folder listing."""
+    path = table_path(root, table)
+    if not _exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    return sorted(st.getPath().getName()[4:] for st in fs.listStatus(hpath)
+                  if st.isDirectory() and st.getPath().getName().startswith("day="))
+
+
+def compact_series(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
     """Rewrite the series so each (keyword, day, timestamp) is stored once,
     under the batch that last wrote it. Compacting again changes nothing.
 
-    The resolved rows are checkpointed to the shared checkpoint folder
-    first, so the rewrite does not read the folder it replaces.
+    With ``days`` only those day partitions are rewritten (closed days, say),
+    one job per day; without, the whole table in one job.
     """
     ensure_checkpoint_dir(spark)
+    if days is not None:
+        for day in days:
+            raw = _read(spark, SERIES_TABLE, root, f"/day={day}").select(*SERIES.fieldNames())
+            _rewrite_day(resolve_series(raw, keep_batch=True), root, SERIES_TABLE, day)
+        return
     resolved = resolve_series(read_series_batches(spark, root), keep_batch=True)
     frozen = resolved.checkpoint(eager=True)
     (frozen.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day", "batch_id").parquet(table_path(root, SERIES_TABLE)))
+
+
+def compact_archive(spark: SparkSession, root: str, days: list[str]) -> None:
+    """Rewrite the archive of each given day so each post is stored once,
+    under the day's latest batch id. Readers see the same rows before and after."""
+    ensure_checkpoint_dir(spark)
+    for day in days:
+        raw = _read(spark, ARCHIVE_TABLE, root, f"/day={day}")
+        latest = raw.select(F.max("batch_id")).scalar()
+        resolved = resolve_archive(raw).select("timestamp", "id", "keyword", "text", "day",
+                                               latest.cast("long").alias("batch_id"))
+        _rewrite_day(resolved, root, ARCHIVE_TABLE, day)

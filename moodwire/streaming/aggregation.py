@@ -77,12 +77,18 @@ def _unknown(offset) -> bool:
 
 
 def caught_up(query: StreamingQuery) -> bool:
-    """True when a batch has completed, no trigger is running, and each source
-    reached its latest offset. File sources report no latest offset; a batch
-    of theirs (without ``maxFilesPerTrigger``) takes every file present at its
-    trigger, so their end offset counts as caught up."""
+    """True when no trigger is running and either the last trigger found no
+    new data, or a batch has completed and each source reached its latest
+    offset. File sources report no latest offset; a batch of theirs (without
+    ``maxFilesPerTrigger``) takes every file present at its trigger, so their
+    end offset counts as caught up."""
+    status = query.status
+    if status.get("isTriggerActive"):
+        return False
+    if not status.get("isDataAvailable") and status.get("message", "").startswith("Waiting"):
+        return True
     progress = query.lastProgress
-    if not progress or query.status.get("isTriggerActive"):
+    if not progress:
         return False
     sources = progress.get("sources") or []
     return bool(sources) and all(

@@ -153,3 +153,21 @@ def test_backfill_day_equals_the_full_series_of_that_day(spark, root):
     jobs.backfill_day(spark, log, root, "20240102")
     got = as_dict(tables.read_series(spark, root))
     assert got == {k: v for k, v in SERIES.items() if k[1] == "20240102"}
+
+
+def test_per_day_compaction_of_series_and_archive(spark, root):
+    log = midnight_log(spark)
+    jobs.aggregate_log(spark, log, root, batch_id=1)
+    jobs.aggregate_log(spark, log, root, batch_id=2)
+    series_before = as_dict(tables.read_series(spark, root))
+    archive_before = sorted(map(tuple, tables.read_archive(spark, root).collect()))
+    days = tables.stored_days(spark, root)
+    assert days == ["20240101", "20240102"]
+    tables.compact_series(spark, root, days=["20240101"])
+    tables.compact_archive(spark, root, days=tables.stored_days(spark, root, tables.ARCHIVE_TABLE))
+    assert as_dict(tables.read_series(spark, root)) == series_before
+    assert sorted(map(tuple, tables.read_archive(spark, root).collect())) == archive_before
+    raw = tables.read_series_batches(spark, root)
+    assert raw.filter("day = '20240101'").count() == 2 and raw.filter("day = '20240102'").count() == 4
+    raw_archive = spark.read.parquet(tables.table_path(root, tables.ARCHIVE_TABLE))
+    assert raw_archive.count() == 6
