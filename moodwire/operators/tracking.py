@@ -31,14 +31,12 @@ def tracker_terms(trackers: DataFrame) -> DataFrame:
 
 
 def _term_catalog(trackers: DataFrame) -> DataFrame:
-    """Per tracker and term: the tracker's topic, the term's words, and all
-    terms of the tracker in a fixed order."""
+    """Per tracker and term: the tracker's topic, the term's words and its first word."""
     topics = trackers.select("tracker", F.col("topic") if "topic" in trackers.columns
                              else F.lit(None).cast("string").alias("topic"))
-    terms = tracker_terms(trackers).select("tracker", term_words(F.col("term")).alias("words"))
-    per_tracker = terms.groupBy("tracker").agg(F.array_sort(F.collect_set("words")).alias("all_terms"))
-    per_tracker = per_tracker.join(topics.dropDuplicates(["tracker"]), "tracker")
-    return per_tracker.select("tracker", "topic", "all_terms", F.posexplode("all_terms").alias("pos", "words"))
+    terms = trackers.select("tracker", F.explode(F.transform(term_list(F.col("tracker")), term_words)).alias("words"))
+    terms = terms.join(topics.dropDuplicates(["tracker"]), "tracker")
+    return terms.select("tracker", "topic", "words", F.col("words")[0].alias("_anchor"))
 
 
 def _matches(words: Column, tokens: Column) -> Column:
@@ -98,18 +96,19 @@ def track_keywords(posts: DataFrame, trackers: DataFrame, text: str = "text",
                     .withColumn("_tracker", F.explode(matched)))
         return labelled.select(*posts.columns, F.col("_tracker.keyword").alias("keyword"),
                                *[F.col("_tracker.topic").alias("topic") for _ in extra])
-    # Large configurations: equi-join each distinct post token with the terms whose
-    # first word it is, keep full matches, and keep only the first matching term
-    # of each tracker so a tracker labels a post once.
-    catalog = _term_catalog(trackers)
-    terms = catalog.select("tracker", "topic", "all_terms", "pos", "words", F.col("words")[0].alias("_anchor"))
-    exploded = posts.withColumn("_tokens", tokens).withColumn("_token", F.explode("_tokens"))
+    # Large configurations: each distinct post token joins the terms whose first
+    # word it is; full matches are reduced to one per post row and tracker on
+    # narrow (row id, tracker) pairs, then joined back to the post rows. Row ids
+    # come from the scan, so a recomputed task gives the same ids.
+    terms = _term_catalog(trackers)
+    rows = posts.withColumn("_row", F.monotonically_increasing_id())
+    exploded = rows.select("_row", tokens.alias("_tokens")).withColumn("_token", F.explode("_tokens"))
     joined = exploded.join(terms, exploded["_token"] == terms["_anchor"])
-    earlier = F.slice("all_terms", F.lit(1), F.col("pos"))
-    first = _matches(F.col("words"), F.col("_tokens")) & ~F.exists(
-        earlier, lambda term: _matches(term, F.col("_tokens")))
-    return joined.filter(first).select(*posts.columns, F.col("tracker").alias("keyword"),
-                                       *(["topic"] if with_topic else []))
+    matched = (joined.filter(_matches(F.col("words"), F.col("_tokens")))
+               .select("_row", "tracker", "topic").dropDuplicates(["_row", "tracker"]))
+    labelled = rows.join(matched, "_row")
+    return labelled.select(*posts.columns, F.col("tracker").alias("keyword"),
+                           *(["topic"] if with_topic else []))
 
 
 def filter_originals(posts: DataFrame, lang: str = "en") -> DataFrame:
