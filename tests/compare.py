@@ -13,7 +13,6 @@ TABLES = ("posts", "trackers", "lexicon", "messages", "series_batches")
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
@@ -27,9 +26,8 @@ def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # PySpark returns naive local times, DuckDB zone-aware ones: compare in UTC.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):

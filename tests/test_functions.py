@@ -143,3 +143,21 @@ def test_sentence_entries_keep_shape(spark):
     got = df.select(J.as_sentences(j["sentences"])).first()[0]
     assert [tuple(x) for x in got] == [("s", 2, [0.1, None, 0.3, 0.2, None]), (None, None, None),
                                        (None, None, None), (None, 3, None)]
+
+
+def test_time_keys_do_not_depend_on_session_zone(spark):
+    utc = dt.timezone.utc
+    rows = [(dt.datetime(2024, 1, 1, 23, 59, 30, tzinfo=utc),), (dt.datetime(2025, 3, 8, 4, 0, 0, tzinfo=utc),)]
+    df = spark.createDataFrame(rows, "a timestamp")
+    keys = lambda: [tuple(r) for r in df.select(
+        batch_time(F.col("a")).alias("t")).select("t", day_key(F.col("t")), hour_key(F.col("t")),
+                                                   datetime_key(F.col("t"))).collect()]
+    expected = keys()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert keys() == expected
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert keys() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert expected[0] == (1704153600, "20240102", "2024010200", "2024-01-02 00:00:00")
