@@ -372,15 +372,23 @@ def catch_up_log(spark: SparkSession, tables_dir: str, root: str | None = None,
 
 def resume_aggregation(spark: SparkSession, tables_dir: str, root: str | None = None,
                        checkpoint: str | None = None, topic: str = L.DEFAULT_TOPIC,
-                       restarts: int = 2) -> DataFrame:
-    """Run the aggregation job, stopping and restarting it from its checkpoint;
-    the series read back."""
+                       interruptions: Sequence[float] = (0.5, 2.0)) -> DataFrame:
+    """Run the aggregation job, stopping it after each of ``interruptions``
+    seconds (possibly in the middle of a batch's writes) and restarting it
+    from its checkpoint, then let it finish; the series read back.
+
+    A restarted job replays the interrupted micro-batch under the same batch
+    id, so its writes replace the partial ones.
+    """
     root = root or work_dir(spark, "tables")
     checkpoint = checkpoint or work_dir(spark, "aggregation-checkpoint")
-    for _ in range(restarts):
+    for seconds in interruptions:
         job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
                                          "availableNow")
-        job.await_termination()
+        job.series.awaitTermination(seconds)
+        job.stop()
+    job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic, "availableNow")
+    job.await_termination()
     return tables.read_series(spark, root)
 
 

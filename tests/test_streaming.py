@@ -127,3 +127,12 @@ def test_encoded_messages_decode_to_the_scored_rows(spark):
     decoded = encoded.select(F.col("key"), F.from_json("value", schema).alias("r")).select("key", "r.*")
     assert decoded.filter(F.col("key") != F.col("id").cast("string")).count() == 0
     assert sorted(map(tuple, decoded.drop("key").collect())) == sorted(map(tuple, scored.collect()))
+
+
+def test_interrupted_and_resumed_job_equals_one_batch_run(spark):
+    tables_dir = data_dir("sf0.01")
+    root, checkpoint = tempfile.mkdtemp(prefix="moodwire-root-"), tempfile.mkdtemp(prefix="moodwire-cp-")
+    runs.resume_aggregation(spark, tables_dir, root=root, checkpoint=checkpoint, interruptions=(0.2, 1.0, 3.0))
+    batch_root = tempfile.mkdtemp(prefix="moodwire-batch-")
+    jobs.aggregate_log(spark, runs.messages_table(spark, tables_dir), batch_root)
+    assert snapshot(spark, root) == snapshot(spark, batch_root)
