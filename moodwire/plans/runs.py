@@ -198,14 +198,21 @@ def score_feed(spark: SparkSession, tables_dir: str, target: str | None = None)
 
 
 def score_feed_stream(spark: SparkSession, tables_dir: str, target: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
-    """The scoring job as a stream over the landed posts; the published records read back."""
+                      checkpoint: str | None = None, interruptions: Sequence[float] = (0.5,)) -> DataFrame:
+    """The scoring job as a stream over the landed posts, stopped after each of
+    ``interruptions`` seconds and resumed from its checkpoint, then run to the
+    end; the published records read back, each once."""
     target = target or work_dir(spark, "log")
     checkpoint = checkpoint or work_dir(spark, "scoring-checkpoint")
-    posts = read_post_files(spark, _path(tables_dir, "posts"), streaming=True)
-    query = run_scoring(posts, trackers_table(spark, tables_dir), lexicon_table(spark, tables_dir), target,
-                        checkpoint)
-    query.awaitTermination()
+    trackers, lexicon = trackers_table(spark, tables_dir), lexicon_table(spark, tables_dir)
+    for seconds in (*interruptions, None):
+        posts = read_post_files(spark, _path(tables_dir, "posts"), streaming=True)
+        query = run_scoring(posts, trackers, lexicon, target, checkpoint)
+        if seconds is None:
+            query.awaitTermination()
+        else:
+            query.awaitTermination(seconds)
+            query.stop()
     return read_published(spark, target)
 
 

@@ -136,3 +136,9 @@ def test_interrupted_and_resumed_job_equals_one_batch_run(spark):
     batch_root = tempfile.mkdtemp(prefix="moodwire-batch-")
     jobs.aggregate_log(spark, runs.messages_table(spark, tables_dir), batch_root)
     assert snapshot(spark, root) == snapshot(spark, batch_root)
+
+
+def test_interrupted_scoring_stream_publishes_each_record_once(spark):
+    tables_dir = data_dir("sf0.01")
+    streamed = runs.score_feed_stream(spark, tables_dir, interruptions=(0.3, 1.5))
+    assert _decoded(streamed) == _decoded(runs.score_feed(spark, tables_dir))
