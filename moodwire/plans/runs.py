@@ -399,15 +399,25 @@ def resume_aggregation(spark: SparkSession, tables_dir: str, root: str | None =
     return tables.read_series(spark, root)
 
 
+def _run_resumed(start, interruptions: Sequence[float]) -> None:
+    """Start a stream, stop it after each of ``interruptions`` seconds and start
+    it again from its checkpoint; finally run it to the end of its input."""
+    for seconds in interruptions:
+        query = start()
+        query.awaitTermination(seconds)
+        query.stop()
+    start().awaitTermination()
+
+
 def stream_keyword_sentiment(spark: SparkSession, tables_dir: str, root: str | None = None,
                              checkpoint: str | None = None, topic: str = L.DEFAULT_TOPIC,
-                             watermark: str | None = None) -> DataFrame:
-    """The minute aggregate kept by a stream; the stored series read back."""
+                             watermark: str | None = None, interruptions: Sequence[float] = (0.5,)) -> DataFrame:
+    """The minute aggregate kept by a stream, stopped and resumed once on the
+    way; the stored series read back."""
     root = root or work_dir(spark, "tables")
     checkpoint = checkpoint or work_dir(spark, "series-checkpoint")
-    query = stream_agg.run_minute_series(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
-                                         watermark=watermark)
-    query.awaitTermination()
+    _run_resumed(lambda: stream_agg.run_minute_series(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
+                                                      watermark=watermark), interruptions)
     return tables.read_series(spark, root)
 
 
@@ -418,25 +428,17 @@ def stream_keyword_sentiment_watermark(spark: SparkSession, tables_dir: str, wat
 
 
 def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None,
-                   checkpoint: str | None = None, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
-    """The archive kept by a stream; the archive read back."""
+                   checkpoint: str | None = None, topic: str = L.DEFAULT_TOPIC,
+                   interruptions: Sequence[float] = (0.5,)) -> DataFrame:
+    """The archive kept by a stream, stopped and resumed once on the way; the
+    archive read back."""
     root = root or work_dir(spark, "tables")
     checkpoint = checkpoint or work_dir(spark, "archive-checkpoint")
-    query = stream_agg.run_archive(spark, _log_stream(spark, tables_dir), root, checkpoint, topic)
-    query.awaitTermination()
+    _run_resumed(lambda: stream_agg.run_archive(spark, _log_stream(spark, tables_dir), root, checkpoint, topic),
+                 interruptions)
     return tables.read_archive(spark, root)
 
 
-def list_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
-                namespace: str = "sentiment") -> DataFrame:
-    """Build the stored tables from the log, name them in the catalog under
-    ``namespace`` and list them: namespace, tableName."""
-    root = root or work_dir(spark, "tables")
-    jobs.aggregate_log(spark, messages_table(spark, tables_dir), root)
-    tables.register_tables(spark, root, namespace)
-    return tables.list_tables(spark, namespace).select("namespace", "tableName")
-
-
 # ---- the stored series -------------------------------------------------------------------------
 
 def resolve_series(spark: SparkSession, tables_dir: str) -> DataFrame:
