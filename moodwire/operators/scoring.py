@@ -254,7 +254,11 @@ def score_posts(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "en",
         sentences = F.zip_with("_sents", matrices, lambda s, m: F.struct(
             s.alias("text"), predicted_class(m).alias("index"), m.alias("matrix")))
         return _record(tracked, sentences)
-    # Join-based scorers: one row per sentence, scored, then regrouped per post row.
+    # Join-based scorers: one row per sentence, scored, then regrouped per post
+    # row. Row ids come from the scan, so a recomputed task gives the same ids;
+    # streams cannot regroup this way and need an inline or model scorer.
+    if tracked.isStreaming:
+        raise ValueError("a stream needs a lexicon within the inline limit or a model scorer")
     rows = tracked.withColumn("_row", F.monotonically_increasing_id())
     exploded = rows.select("_row", F.posexplode("_sents").alias("_pos", "_sentence"))
     scored = scorer.score_frame(exploded, "_sentence")

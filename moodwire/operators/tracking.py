@@ -53,8 +53,9 @@ def track_keywords(posts: DataFrame, trackers: DataFrame, text: str = "text",
     two trackers gives two rows; a tracker matched by several terms, one.
     The tracker configuration is small: when its term count is within
     ``inline_limit`` it becomes a literal in a per-row expression (no join,
-    no shuffle, streams); beyond that the terms join on their first word.
-    With ``with_topic`` the tracker's ``topic`` is added too.
+    no shuffle, streams); beyond that the terms join on their first word,
+    which batch jobs only support. With ``with_topic`` the tracker's
+    ``topic`` is added too.
     """
     topic = F.col("topic") if "topic" in trackers.columns else F.lit(None).cast("string")
     config = trackers.select("tracker", topic.alias("topic"),
@@ -96,6 +97,8 @@ def track_keywords(posts: DataFrame, trackers: DataFrame, text: str = "text",
                     .withColumn("_tracker", F.explode(matched)))
         return labelled.select(*posts.columns, F.col("_tracker.keyword").alias("keyword"),
                                *[F.col("_tracker.topic").alias("topic") for _ in extra])
+    if posts.isStreaming:
+        raise ValueError(f"a stream can track at most {inline_limit} terms; track larger configurations in batch")
     # Large configurations: each distinct post token joins the terms whose first
     # word it is; full matches are reduced to one per post row and tracker on
     # narrow (row id, tracker) pairs, then joined back to the post rows. Row ids

@@ -16,7 +16,9 @@ def run_scoring(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, targe
 
     The plan is stateless and has no shuffle. A folder target uses the file
     sink, whose commit log makes each record visible once; Kafka is
-    at-least-once, as Kafka sinks are.
+    at-least-once, as Kafka sinks are. Trackers and lexicon are read when the
+    job starts and must fit the inline limits (a model scorer has no limit);
+    restart the job to pick up a new configuration.
     """
     scorer = scorer or LexiconScorer(lexicon)
     messages = encode_messages(score_posts(posts, trackers, scorer, with_topic=True))

@@ -80,3 +80,18 @@ def test_late_records_do_not_depend_on_chunking(spark, chunk):
     brute = brute.select("topic", "partition", "offset", "arrival",
                          ((F.unix_micros("prior") - F.unix_micros("arrival")) / 1e6).alias("lag_seconds"))
     assert rows(L.late_records(messages, chunk=chunk)) == rows(brute.filter("lag_seconds > 3600"))
+
+
+def test_streams_refuse_join_based_paths(spark, tables_dir):
+    import tempfile
+
+    from moodwire.sources.posts import read_posts
+
+    folder = tempfile.mkdtemp(prefix="moodwire-posts-")
+    runs.posts_table(spark, tables_dir).limit(10).write.mode("overwrite").parquet(folder)
+    stream = read_posts(spark, folder, streaming=True)
+    trackers, lexicon = runs.trackers_table(spark, tables_dir), runs.lexicon_table(spark, tables_dir)
+    with pytest.raises(ValueError):
+        TR.track_keywords(stream, trackers, inline_limit=0)
+    with pytest.raises(ValueError):
+        S.score_posts(stream, trackers, S.LexiconScorer(lexicon, inline_limit=0))
