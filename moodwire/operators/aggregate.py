@@ -94,10 +94,14 @@ def current_sentiment(resolved: DataFrame, as_of: int | None = None) -> DataFram
 
 
 def latest_batch(series_batches: DataFrame) -> DataFrame:
-    """Rows of the largest batch_id, copies dropped: keyword, sentiment, weighted, count."""
+    """Rows of the largest batch_id, one per keyword: keyword, sentiment, weighted, count.
+
+    A batch normally holds one minute per keyword; should it hold several,
+    the keyword's newest minute is taken.
+    """
     last = series_batches.select(F.max("batch_id")).scalar()
     rows = series_batches.filter(F.col("batch_id") == last)
-    return rows.dropDuplicates(["keyword"]).select("keyword", "sentiment", "weighted", "count")
+    return rows.groupBy("keyword").agg(*[F.max_by(c, "timestamp").alias(c) for c in ("sentiment", "weighted", "count")])
 
 
 def resolve_archive(archive: DataFrame) -> DataFrame:
