@@ -279,10 +279,10 @@ def encode_messages(scored: DataFrame) -> DataFrame:
     """Log messages from scored records: key is the id as text, value the record as JSON.
 
     Null fields are written as JSON nulls. Columns: key, value, plus any
-    ``topic`` column of the input.
+    ``topic`` and ``arrival`` columns of the input.
     """
     record = F.struct("id", "keyword", "text", "tags", "sentiment", "weighted", "sentences")
-    extra = [c for c in ("topic",) if c in scored.columns]
+    extra = [c for c in ("topic", "arrival") if c in scored.columns]
     return scored.select(F.col("id").cast("string").alias("key"),
                          F.to_json(record, {"ignoreNullFields": "false"}).alias("value"), *extra)
 

@@ -142,3 +142,22 @@ def test_interrupted_scoring_stream_publishes_each_record_once(spark):
     tables_dir = data_dir("sf0.01")
     streamed = runs.score_feed_stream(spark, tables_dir, interruptions=(0.3, 1.5))
     assert _decoded(streamed) == _decoded(runs.score_feed(spark, tables_dir))
+
+
+def test_published_messages_aggregate_to_the_feed_series(spark):
+    """Scored posts published with their post's arrival aggregate, through the
+    log path, to the same minute series as the direct feed-to-series job."""
+    from moodwire.operators import scoring as S
+
+    tables_dir = data_dir("sf0.01")
+    scorer = S.LexiconScorer(runs.lexicon_table(spark, tables_dir))
+    scored = S.score_posts(runs.posts_table(spark, tables_dir), runs.trackers_table(spark, tables_dir), scorer,
+                           keep_arrival=True, with_topic=True)
+    stamped = S.encode_messages(scored).select(
+        "key", "value", "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        "arrival")
+    from_log = jobs.minute_series(jobs.decoded_log(stamped))
+    sentiment_trackers = runs.trackers_table(spark, tables_dir).filter("topic = 'sentiment'")
+    direct = runs.series_from_feed(spark, tables_dir).join(
+        sentiment_trackers.select(F.col("tracker").alias("keyword")), "keyword")
+    assert sorted(map(tuple, from_log.collect())) == sorted(map(tuple, direct.collect()))
