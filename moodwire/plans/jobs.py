@@ -50,7 +50,7 @@ def minute_series(decoded: DataFrame) -> DataFrame:
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:
-    """Archive rows of decoded records with a numeric id."""
+    """Archive rows of decoded records with a numeric id, repeats included."""
     rows = decoded.filter(F.col("keyword").isNotNull()).select(
         "day", datetime_key(F.col("timestamp")).alias("timestamp"), numeric_id(F.col("key")).alias("id"),
         "keyword", "text")

@@ -175,15 +175,13 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def upsert_archive(rows: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Store archive rows (day, timestamp, id, keyword, text) under (day, batch_id).
 
-    Rows are first resolved per (day, id) within the batch, so a batch
-    stores each post once per day.
+    The rows are written as they come, without a shuffle: readers resolve one
+    row per (day, id) and ``compact_archive`` stores each post once per day.
+    Writing the same batch again replaces its own partitions.
     """
     rows = _with_batch(rows, batch_id)
-    best = F.max(F.struct("timestamp", "keyword", "text")).alias("_w")
-    per_key = rows.groupBy("day", "id", "batch_id").agg(best).select(
-        F.col("_w.timestamp").alias("timestamp"), "id", F.col("_w.keyword").alias("keyword"),
-        F.col("_w.text").alias("text"), "day", F.col("batch_id").cast("long"))
-    _upsert(per_key, table_path(root, ARCHIVE_TABLE), ["day", "batch_id"])
+    _upsert(rows.select("timestamp", "id", "keyword", "text", "day", F.col("batch_id").cast("long")),
+            table_path(root, ARCHIVE_TABLE), ["day", "batch_id"])
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
