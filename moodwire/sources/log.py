@@ -26,7 +26,12 @@ def _from_kafka(reader, servers: str, topics: list[str]):
 def read_log(spark: SparkSession, source: str, topics: list[str] | None = None, streaming: bool = False,
              fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw log records (key, value, topic, partition, offset, arrival) from the
-    earliest on, possibly with repeats; ``topics`` filters them at the scan."""
+    earliest on, possibly with repeats; ``topics`` filters them at the scan.
+
+    File logs must carry each record's identity (topic, partition, offset)
+    and arrival, as records landed from a Kafka topic do; a record's identity
+    is what repeated deliveries are recognised by.
+    """
     if fmt == "kafka":
         reader = spark.readStream if streaming else spark.read
         df = _from_kafka(reader, source, topics or [DEFAULT_TOPIC])
@@ -60,8 +65,10 @@ def write_messages(records: DataFrame, target: str, fmt: str = "parquet", server
     """Publish (key, value, topic) records, each to its own topic.
 
     A folder target stores the records partitioned by topic; Kafka routes
-    each record by its ``topic`` column. The write commits as one job, so a
-    retried task does not publish twice.
+    each record by its ``topic`` column and gives it its partition, offset and
+    time stamp. The write commits as one job, so a retried task does not
+    publish twice. A folder target has no offsets: the aggregation reads the
+    log from Kafka, or from files landed from it with their offsets.
     """
     out = records.select("key", "value", "topic")
     if fmt == "kafka":
