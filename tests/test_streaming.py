@@ -161,3 +161,17 @@ def test_published_messages_aggregate_to_the_feed_series(spark):
     direct = runs.series_from_feed(spark, tables_dir).join(
         sentiment_trackers.select(F.col("tracker").alias("keyword")), "keyword")
     assert sorted(map(tuple, from_log.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_stream_without_dedupe_equals_with_it_on_a_log_without_repeats(spark):
+    log = spark.read.parquet(os.path.join(data_dir("sf0.01"), "messages.parquet")).dropDuplicates(
+        ["topic", "partition", "offset"])
+    landing = tempfile.mkdtemp(prefix="moodwire-landing-")
+    log.write.mode("overwrite").parquet(landing)
+    series = {}
+    for dedupe in (True, False):
+        root, checkpoint = tempfile.mkdtemp(prefix="moodwire-root-"), tempfile.mkdtemp(prefix="moodwire-cp-")
+        stream = read_log(spark, landing, streaming=True)
+        A.run_minute_series(spark, stream, root, checkpoint, dedupe=dedupe).awaitTermination()
+        series[dedupe] = sorted(map(tuple, tables.read_series(spark, root).collect()))
+    assert series[True] == series[False] and series[True]
