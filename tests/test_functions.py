@@ -52,6 +52,7 @@ def test_lexicon_vectors():
 
 
 def test_clean_text_keeps_mentions_unless_asked(spark):
+    # Made-up post texts for the test.
     rows = [("@bob #Vote now",), ("a@b.c",), (None,), ("  #x\t",)]
     assert one(spark, clean_text(F.col("t")), rows, "t string") == ["@bob Vote now", "a@b.c", None, "  x\t"]
     assert one(spark, clean_text(F.col("t"), strip_mentions=True), rows, "t string") == [
@@ -60,6 +61,7 @@ def test_clean_text_keeps_mentions_unless_asked(spark):
 
 def test_hashtags_from_entities_or_text(spark):
     schema = "h array<struct<text:string>>, t string"
+    # Made-up hashtag entities and texts for the test.
     rows = [(None, "#A then #b2 and #A"), ([{"text": "x"}, {"text": None}], "#y"), ([], "#z"), (None, None),
             (None, "#café_1 and #🙂 and #")]
     got = one(spark, hashtags(F.col("h"), F.col("t")), rows, schema)
@@ -67,12 +69,14 @@ def test_hashtags_from_entities_or_text(spark):
 
 
 def test_split_sentences(spark):
+    # Made-up texts for the test.
     rows = [("Great day! Not bad.",), ("a\nb",), (" ...x?! \t",), ("",), (None,), ("one..two",)]
     got = one(spark, split_sentences(F.col("t")), rows, "t string")
     assert got == [["Great day!", "Not bad."], ["a", "b"], ["...", "x?!"], [], [], ["one..", "two"]]
 
 
 def test_tokenize(spark):
+    # Made-up sentences for the test.
     rows = [("Not BAD, really!",), ("don't stop 2day",), ("🙂",)]
     assert one(spark, tokenize(F.col("t")), rows, "t string") == [
         ["not", "bad", "really"], ["don", "t", "stop", "2day"], []]
@@ -136,6 +140,7 @@ def test_strict_json_fields(spark):
 
 
 def test_sentence_entries_keep_shape(spark):
+    # A made-up, deliberately malformed log value for the test.
     value = ('{"keyword":"b","sentences":[{"text":"s","index":2,"matrix":[0.1,"x",0.3,0.2,null]},'
              ' 7, {"index":2.0}, {"index":3,"matrix":"no"}]}')
     df = spark.createDataFrame([(value,)], "value string")
