@@ -14,6 +14,16 @@ from moodwire.schemas import MESSAGES, PUBLISHED
 from moodwire.sources.files import stream_path
 
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "arrival"]
+KAFKA_PROVIDER = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
+
+
+def require_kafka(spark: SparkSession) -> None:
+    """Fail early, and say why, when the Spark Kafka connector is not on the class path."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(KAFKA_PROVIDER)
+    except Exception as err:
+        raise RuntimeError("the Kafka log needs the spark-sql-kafka connector on the class path "
+                           "(for example via spark.jars.packages)") from err
 
 
 def _from_kafka(reader, servers: str, topics: list[str]):
@@ -33,6 +43,7 @@ def read_log(spark: SparkSession, source: str, topics: list[str] | None = None,
     is what repeated deliveries are recognised by.
     """
     if fmt == "kafka":
+        require_kafka(spark)
         reader = spark.readStream if streaming else spark.read
         df = _from_kafka(reader, source, topics or [DEFAULT_TOPIC])
     else:
@@ -72,6 +83,7 @@ def write_messages(records: DataFrame, target: str, fmt: str = "parquet", server
     """
     out = records.select("key", "value", "topic")
     if fmt == "kafka":
+        require_kafka(records.sparkSession)
         out.write.format("kafka").option("kafka.bootstrap.servers", servers or target).save()
     else:
         out.write.mode("append").partitionBy("topic").format(fmt).save(target)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.scoring import LexiconScorer, encode_messages, score_posts
+from moodwire.sources.log import require_kafka
 
 
 def run_scoring(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, target: str, checkpoint: str,
@@ -24,6 +25,7 @@ def run_scoring(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, targe
     messages = encode_messages(score_posts(posts, trackers, scorer, with_topic=True))
     writer = messages.writeStream.option("checkpointLocation", checkpoint)
     if fmt == "kafka":
+        require_kafka(posts.sparkSession)
         writer = writer.format("kafka").option("kafka.bootstrap.servers", servers or target)
     else:
         writer = writer.format(fmt).partitionBy("topic").option("path", target)

@@ -106,3 +106,17 @@ def test_tracker_funnel_agrees_with_the_stage_queries(spark):
     for k, r in means.items():
         assert funnel[k].with_sentences == r.n
         assert (funnel[k].sentiment is None and r.s is None) or abs(funnel[k].sentiment - r.s) < 1e-9
+
+
+def test_kafka_paths_say_when_the_connector_is_missing(spark):
+    import pytest
+
+    from moodwire.sources.log import read_log
+
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
+        pytest.skip("the connector is installed here")
+    except Exception:
+        pass
+    with pytest.raises(RuntimeError, match="Kafka"):
+        read_log(spark, "localhost:9092", ["sentiment"], fmt="kafka")
