@@ -1,5 +1,5 @@
 """Batch jobs: scoring a post feed into the log, aggregating the log into the
-stored tables, restating a day and compacting the series."""
+stored tables, and restating one day of the series from the log."""
 
 from __future__ import annotations
 
