@@ -532,6 +532,11 @@ def series_for_keyword_day(spark: SparkSession, tables_dir: str, keyword: str =
     return agg.resolve_series(rows).orderBy(F.col("timestamp").desc())
 
 
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes inside each keyword's active span with no stored row."""
+    return agg.series_gaps(resolved_series(spark, tables_dir))
+
+
 def time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored batch time with its day, hour and date-time keys."""
     return R.time_keys(series_batches_table(spark, tables_dir))

@@ -120,3 +120,21 @@ def test_kafka_paths_say_when_the_connector_is_missing(spark):
         pass
     with pytest.raises(RuntimeError, match="Kafka"):
         read_log(spark, "localhost:9092", ["sentiment"], fmt="kafka")
+
+
+def test_series_gaps_equal_a_brute_force_listing(spark):
+    from moodwire.operators.aggregate import series_gaps
+
+    # Made-up minute rows for the test: one keyword across midnight, one with a single minute.
+    rows = [("a", 86400 - 180), ("a", 86400 - 60), ("a", 86400 + 120), ("b", 500 * 60)]
+    resolved = spark.createDataFrame(rows, "keyword string, timestamp long")
+    got = sorted((r.keyword, r.timestamp, r.day) for r in series_gaps(resolved).collect())
+    want = []
+    for k in ("a", "b"):
+        ts = sorted(t for kk, t in rows if kk == k)
+        stored = set(ts)
+        want += [(k, t) for t in range(ts[0], ts[-1] + 1, 60) if t not in stored]
+    assert [(k, t) for k, t, _ in got] == sorted(want)
+    assert [d for _, t, d in got] == ["19700101" if t < 86400 else "19700102" for _, t, _ in got]
+    real = runs.series_gaps(spark, data_dir("sf0.01"))
+    assert real.join(runs.resolve_series(spark, data_dir("sf0.01")), ["keyword", "timestamp"]).count() == 0
