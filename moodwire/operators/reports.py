@@ -59,6 +59,15 @@ def export_current(snapshot: DataFrame) -> DataFrame:
     return snapshot.agg(F.to_json(F.sort_array(F.collect_list(item)), {"ignoreNullFields": "false"}).alias("json"))
 
 
+def write_current_json(snapshot: DataFrame, path: str) -> None:
+    """The snapshot as JSON lines, one object per keyword in keyword order, for
+    snapshots too large for one array. Files are range-partitioned by keyword,
+    so reading them in name order gives the export's order."""
+    rows = snapshot.select("keyword", F.col("sentiment").cast("double").alias("sentiment"),
+                           F.col("weighted").cast("double").alias("weighted"), F.col("count").cast("int").alias("count"))
+    rows.orderBy("keyword").write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
 def time_keys(series: DataFrame) -> DataFrame:
     """Each distinct batch time with its day, hour and date-time keys."""
     ts = series.select("timestamp").distinct()

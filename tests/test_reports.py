@@ -138,3 +138,20 @@ def test_series_gaps_equal_a_brute_force_listing(spark):
     assert [d for _, t, d in got] == ["19700101" if t < 86400 else "19700102" for _, t, _ in got]
     real = runs.series_gaps(spark, data_dir("sf0.01"))
     assert real.join(runs.resolve_series(spark, data_dir("sf0.01")), ["keyword", "timestamp"]).count() == 0
+
+
+def test_json_lines_export_equals_the_array_export(spark):
+    import json
+
+    from moodwire.operators import aggregate as agg
+    from moodwire.operators.reports import export_current, write_current_json
+
+    series = runs.series_batches_table(spark, data_dir("sf0.1"))
+    snapshot = agg.latest_batch(series)
+    folder = os.path.join(tempfile.mkdtemp(prefix="moodwire-export-"), "current")
+    write_current_json(snapshot, folder)
+    lines = []
+    for name in sorted(f for f in os.listdir(folder) if f.endswith(".json")):
+        with open(os.path.join(folder, name)) as fh:
+            lines += [json.loads(line) for line in fh if line.strip()]
+    assert lines == json.loads(export_current(snapshot).first().json)
