@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+# Variant type names of JSON integers and of other JSON numbers.
+_INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_FRACTION = ("FLOAT", "DOUBLE")
 
 
 def parse_fields(value: Column, fields: list[str]) -> Column:
@@ -31,13 +32,14 @@ def as_string(v: Column) -> Column:
 
 def as_double(v: Column) -> Column:
     """A JSON number as double, else null; NaN reads as null."""
-    d = F.when(F.schema_of_variant(v).rlike(_NUMBER), F.try_variant_get(v, "$", "double"))
+    kind = F.schema_of_variant(v)
+    d = F.when(kind.isin(*_INTEGER, *_FRACTION) | kind.startswith("DECIMAL("), F.try_variant_get(v, "$", "double"))
     return F.when(~F.isnan(d), d)
 
 
 def as_int(v: Column) -> Column:
     """A JSON integer that fits an INT, else null."""
-    return F.when(F.schema_of_variant(v).rlike(_INTEGER), F.try_variant_get(v, "$", "int"))
+    return F.when(F.schema_of_variant(v).isin(*_INTEGER), F.try_variant_get(v, "$", "int"))
 
 
 def as_array(v: Column) -> Column:
@@ -56,6 +58,20 @@ def as_sentence(v: Column) -> Column:
                     matrix.alias("matrix"))
 
 
+# The merged variant type of a well-formed sentence list: objects whose index is an
+# integer, whose matrix holds only numbers and whose text is a string.
+_WELL_FORMED = r"^ARRAY<OBJECT<index: BIGINT, matrix: ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>, text: STRING>>$"
+
+
 def as_sentences(v: Column) -> Column:
-    """A JSON array of sentence entries as array<struct<text, index, matrix>>, else null."""
-    return F.transform(as_array(v), as_sentence)
+    """A JSON array of sentence entries as array<struct<text, index, matrix>>, else null.
+
+    A well-formed list, recognised from its merged variant type, is decoded
+    with one typed cast; any other list is checked entry by entry.
+    """
+    typed = F.try_variant_get(v, "$", "array<struct<text: string, index: bigint, matrix: array<double>>>")
+    fast = F.transform(typed, lambda e: F.struct(
+        e["text"].alias("text"), e["index"].try_cast("int").alias("index"),
+        F.transform(e["matrix"], lambda x: F.when(~F.isnan(x), x)).alias("matrix")))
+    slow = F.transform(as_array(v), as_sentence)
+    return F.when(F.schema_of_variant(v).rlike(_WELL_FORMED), fast).otherwise(slow)

@@ -166,3 +166,23 @@ def test_time_keys_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert expected[0] == (1704153600, "20240102", "2024010200", "2024-01-02 00:00:00")
+
+
+def test_fast_and_entry_by_entry_sentence_decoding_agree(spark):
+    # Made-up sentence lists for the test: well-formed ones, with NaN, nulls, a missing
+    # matrix, an index too large for an int, and a list that is not well-formed.
+    values = [
+        '{"sentences":[{"text":"a","index":3,"matrix":[0.05,0.05,0.2,0.5,0.2]}]}',
+        '{"sentences":[{"text":"a","index":1,"matrix":[0.1,NaN,0.3,0.2,0.4]},{"text":null,"index":2}]}',
+        '{"sentences":[{"text":"b","index":4000000000,"matrix":[1,0,0,0,0]}]}',
+        '{"sentences":[{"text":"c","index":0,"matrix":[0.5,null,0.5,0,0]}]}',
+        '{"sentences":[]}', '{"sentences":null}', '{"other":1}',
+        '{"sentences":[{"text":"d","index":"2","matrix":[0.2,0.2,0.2,0.2,0.2]}]}',
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    j = J.parse_fields(F.col("value"), ["sentences"])
+    both = df.select(J.as_sentences(j["sentences"]).alias("a"),
+                     F.transform(J.as_array(j["sentences"]), J.as_sentence).alias("b")).collect()
+    canon = lambda xs: None if xs is None else [tuple(x) if x is not None else None for x in xs]
+    for row in both:
+        assert repr(canon(row.a)) == repr(canon(row.b))
