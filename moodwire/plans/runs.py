@@ -347,6 +347,12 @@ def backfill_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, r
     return tables.read_series(spark, root).filter(F.col("day") == F.lit(day))
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """Shuffle and state partitions for the streams these functions start: the
+    cluster's default parallelism."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log of ``tables_dir`` as a file stream."""
     return read_log(spark, _path(tables_dir, "messages"), streaming=True)
@@ -358,7 +364,8 @@ def aggregate_log_stream(spark: SparkSession, tables_dir: str, root: str | None
     """The continuous aggregation job, run until the log is processed; the series read back."""
     root = root or work_dir(spark, "tables")
     checkpoint = checkpoint or work_dir(spark, "aggregation-checkpoint")
-    job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic, trigger)
+    job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic, trigger,
+                                     partitions=_parallelism(spark))
     try:
         job.process_all_available()
     finally:
@@ -372,7 +379,7 @@ def catch_up_log(spark: SparkSession, tables_dir: str, root: str | None = None,
     root = root or work_dir(spark, "tables")
     checkpoint = checkpoint or work_dir(spark, "aggregation-checkpoint")
     job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
-                                     "availableNow")
+                                     "availableNow", partitions=_parallelism(spark))
     job.await_termination()
     return tables.read_series(spark, root)
 
@@ -391,10 +398,11 @@ def resume_aggregation(spark: SparkSession, tables_dir: str, root: str | None =
     checkpoint = checkpoint or work_dir(spark, "aggregation-checkpoint")
     for seconds in interruptions:
         job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
-                                         "availableNow")
+                                         "availableNow", partitions=_parallelism(spark))
         job.series.awaitTermination(seconds)
         job.stop()
-    job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic, "availableNow")
+    job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic, "availableNow",
+                                     partitions=_parallelism(spark))
     job.await_termination()
     return tables.read_series(spark, root)
 
@@ -417,7 +425,8 @@ def stream_keyword_sentiment(spark: SparkSession, tables_dir: str, root: str | N
     root = root or work_dir(spark, "tables")
     checkpoint = checkpoint or work_dir(spark, "series-checkpoint")
     _run_resumed(lambda: stream_agg.run_minute_series(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
-                                                      watermark=watermark), interruptions)
+                                                      watermark=watermark, partitions=_parallelism(spark)),
+                 interruptions)
     return tables.read_series(spark, root)
 
 
@@ -434,8 +443,8 @@ def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None
     archive read back."""
     root = root or work_dir(spark, "tables")
     checkpoint = checkpoint or work_dir(spark, "archive-checkpoint")
-    _run_resumed(lambda: stream_agg.run_archive(spark, _log_stream(spark, tables_dir), root, checkpoint, topic),
-                 interruptions)
+    _run_resumed(lambda: stream_agg.run_archive(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
+                                                partitions=_parallelism(spark)), interruptions)
     return tables.read_archive(spark, root)
 
 

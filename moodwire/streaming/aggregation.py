@@ -19,6 +19,7 @@ so are records arriving later than it.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +131,26 @@ class AggregationJob:
         self.archive.stop()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streams inside this block with ``n`` shuffle and state partitions.
+
+    A query copies the session settings when it starts, so the session's own
+    setting is restored right after; a query resuming a checkpoint keeps the
+    partition count stored there.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
@@ -138,7 +159,8 @@ def _trigger(writer, trigger: str | None):
 
 def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint: str,
                     topic: str = DEFAULT_TOPIC, trigger: str | None = "60 seconds",
-                    watermark: str | None = None, dedupe: bool = True) -> AggregationJob:
+                    watermark: str | None = None, dedupe: bool = True,
+                    partitions: int | None = None) -> AggregationJob:
     """Start the aggregation job over a streaming log; tables live under ``root``.
 
     ``trigger`` is a processing-time interval, or 'availableNow' to process
@@ -161,24 +183,30 @@ def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint:
                       .option("checkpointLocation", f"{checkpoint}/series").foreachBatch(write_series), trigger)
     archive = _trigger(of_topic(log, topic).writeStream.option("checkpointLocation", f"{checkpoint}/archive")
                        .foreachBatch(write_archive), trigger)
-    return AggregationJob(series.start(), archive.start())
+    with state_partitions(spark, partitions):
+        return AggregationJob(series.start(), archive.start())
 
 
 def run_minute_series(spark: SparkSession, log: DataFrame, root: str, checkpoint: str,
                       topic: str = DEFAULT_TOPIC, trigger: str | None = "availableNow",
-                      watermark: str | None = None, dedupe: bool = True) -> StreamingQuery:
+                      watermark: str | None = None, dedupe: bool = True,
+                      partitions: int | None = None) -> StreamingQuery:
     """Only the series part of the job: the minute aggregate kept in ``root``."""
-    return _trigger(minute_aggregate_stream(log, topic, watermark, dedupe).writeStream.outputMode("update")
-                    .option("checkpointLocation", checkpoint)
-                    .foreachBatch(lambda b, i: tables.upsert_series(b, root, i)), trigger).start()
+    writer = _trigger(minute_aggregate_stream(log, topic, watermark, dedupe).writeStream.outputMode("update")
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(lambda b, i: tables.upsert_series(b, root, i)), trigger)
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def run_archive(spark: SparkSession, log: DataFrame, root: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
-                trigger: str | None = "availableNow") -> StreamingQuery:
+                trigger: str | None = "availableNow", partitions: int | None = None) -> StreamingQuery:
     """Only the archive part of the job: post texts kept in ``root``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.upsert_archive(archive_rows(decoded_log(batch, topic)), root, batch_id)
 
-    return _trigger(of_topic(log, topic).writeStream.option("checkpointLocation", checkpoint)
-                    .foreachBatch(write), trigger).start()
+    writer = _trigger(of_topic(log, topic).writeStream.option("checkpointLocation", checkpoint)
+                      .foreachBatch(write), trigger)
+    with state_partitions(spark, partitions):
+        return writer.start()

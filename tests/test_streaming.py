@@ -175,3 +175,10 @@ def test_stream_without_dedupe_equals_with_it_on_a_log_without_repeats(spark):
         A.run_minute_series(spark, stream, root, checkpoint, dedupe=dedupe).awaitTermination()
         series[dedupe] = sorted(map(tuple, tables.read_series(spark, root).collect()))
     assert series[True] == series[False] and series[True]
+
+
+def test_stream_partitions_leave_the_session_setting_alone(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    series = runs.stream_keyword_sentiment(spark, data_dir("sf0.001"), interruptions=())
+    assert series.count() > 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
