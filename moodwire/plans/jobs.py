@@ -18,18 +18,21 @@ from moodwire.sources.log import write_messages
 _DAY = 86400
 
 
-def decoded_log(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def decoded_log(messages: DataFrame, topic: str = DEFAULT_TOPIC, with_text: bool = True) -> DataFrame:
     """One pass over the log for the aggregation job: records of ``topic`` with
     their batch time, decoded fields, and their raw value only if rejected.
 
     Repeated deliveries are still present; each consumer drops them in its
-    own aggregation, so no separate shuffle is spent on it."""
-    j = J.parse_fields(F.col("value"), ["keyword", "sentiment", "weighted", "text"])
+    own aggregation, so no separate shuffle is spent on it. Without
+    ``with_text`` the text is not decoded (the minute series does not need it).
+    """
+    j = J.parse_fields(F.col("value"), ["keyword", "sentiment", "weighted"] + (["text"] if with_text else []))
     keyword = J.as_string(j["keyword"])
+    text = [J.as_string(j["text"]).alias("text"),
+            F.when(keyword.isNull(), F.col("value")).alias("rejected_value")] if with_text else []
     narrow = of_topic(messages, topic).select(
         *KEYS, "key", "arrival", batch_time(F.col("arrival")).alias("timestamp"), keyword.alias("keyword"),
-        J.as_double(j["sentiment"]).alias("sentiment"), J.as_double(j["weighted"]).alias("weighted"),
-        J.as_string(j["text"]).alias("text"), F.when(keyword.isNull(), F.col("value")).alias("rejected_value"))
+        J.as_double(j["sentiment"]).alias("sentiment"), J.as_double(j["weighted"]).alias("weighted"), *text)
     return narrow.withColumn("day", day_key(F.col("timestamp")))
 
 
@@ -84,7 +87,7 @@ def aggregate_log(spark: SparkSession, messages: DataFrame, root: str, topic: st
 
 def hourly_from_log(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Minute aggregates of the log rolled up to UTC hours."""
-    return rollup(minute_series(decoded_log(messages, topic)), "hour")
+    return rollup(minute_series(decoded_log(messages, topic, with_text=False)), "hour")
 
 
 def day_filter(day: str) -> F.Column:
@@ -99,7 +102,7 @@ def day_filter(day: str) -> F.Column:
 
 def day_series(messages: DataFrame, day: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Minute aggregates of one UTC day, reading only that day's arrivals."""
-    decoded = decoded_log(messages.filter(day_filter(day)), topic)
+    decoded = decoded_log(messages.filter(day_filter(day)), topic, with_text=False)
     return minute_series(decoded.filter(F.col("day") == F.lit(day)))
 
 

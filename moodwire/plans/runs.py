@@ -304,7 +304,8 @@ def late_records(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TO
 
 def keyword_sentiment(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
     """Minute aggregates of the log: keyword, day, timestamp, sentiment, weighted, count."""
-    return jobs.minute_series(jobs.decoded_log(messages_table(spark, tables_dir), topic)).select(*SERIES_COLUMNS)
+    decoded = jobs.decoded_log(messages_table(spark, tables_dir), topic, with_text=False)
+    return jobs.minute_series(decoded).select(*SERIES_COLUMNS)
 
 
 def order_batch(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
