@@ -186,3 +186,14 @@ def test_fast_and_entry_by_entry_sentence_decoding_agree(spark):
     canon = lambda xs: None if xs is None else [tuple(x) if x is not None else None for x in xs]
     for row in both:
         assert repr(canon(row.a)) == repr(canon(row.b))
+
+
+def test_filter_originals_keeps_only_original_posts_in_the_language(spark):
+    from moodwire.operators.tracking import filter_originals
+
+    # Made-up post flags for the test.
+    rows = [(1, "EN", False), (2, "en", True), (3, "fr", False), (4, None, False), (5, "en-GB", False),
+            (6, "en", None), (7, " en", False), (8, "En", False)]
+    df = spark.createDataFrame(rows, "id long, lang string, is_retweet boolean")
+    assert sorted(r.id for r in filter_originals(df).collect()) == [1, 8]
+    assert sorted(r.id for r in filter_originals(df, lang="FR").collect()) == [3]
