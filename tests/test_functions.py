@@ -197,3 +197,15 @@ def test_filter_originals_keeps_only_original_posts_in_the_language(spark):
     df = spark.createDataFrame(rows, "id long, lang string, is_retweet boolean")
     assert sorted(r.id for r in filter_originals(df).collect()) == [1, 8]
     assert sorted(r.id for r in filter_originals(df, lang="FR").collect()) == [3]
+
+
+def test_tracker_terms_are_trimmed_lower_cased_and_distinct(spark):
+    from moodwire.operators.tracking import tracker_terms
+
+    # Made-up tracker strings for the test.
+    rows = [("toll road, tollroad", "t"), ("Green Rail,,greenrail ,GREEN RAIL", "t"), ("Café\tCulture", "t"), (" , ", "t")]
+    got = sorted((r.tracker, r.term) for r in tracker_terms(spark.createDataFrame(rows, "tracker string, topic string"))
+                 .collect())
+    assert got == [("Café\tCulture", "café\tculture"), ("Green Rail,,greenrail ,GREEN RAIL", "green rail"),
+                   ("Green Rail,,greenrail ,GREEN RAIL", "greenrail"), ("toll road, tollroad", "toll road"),
+                   ("toll road, tollroad", "tollroad")]
