@@ -95,3 +95,13 @@ def test_streams_refuse_join_based_paths(spark, tables_dir):
         TR.track_keywords(stream, trackers, inline_limit=0)
     with pytest.raises(ValueError):
         S.score_posts(stream, trackers, S.LexiconScorer(lexicon, inline_limit=0))
+
+
+def test_a_post_matching_two_trackers_gives_two_rows(spark):
+    # Made-up trackers and posts for the test.
+    trackers = spark.createDataFrame([("alpha", "t"), ("beta", "t"), ("gamma ray", "t")], "tracker string, topic string")
+    posts = spark.createDataFrame([(1, "alpha or beta"), (2, "ALPHA, alpha!"), (3, "ray of gamma"), (4, "gamma")],
+                                  "id long, text string")
+    for limit in (2048, 0):
+        got = sorted((r.id, r.keyword) for r in TR.track_keywords(posts, trackers, inline_limit=limit).collect())
+        assert got == [(1, "alpha"), (1, "beta"), (2, "alpha"), (3, "gamma ray")]
