@@ -171,3 +171,14 @@ def test_per_day_compaction_of_series_and_archive(spark, root):
     assert raw.filter("day = '20240101'").count() == 2 and raw.filter("day = '20240102'").count() == 4
     raw_archive = spark.read.parquet(tables.table_path(root, tables.ARCHIVE_TABLE))
     assert raw_archive.count() == 6
+
+
+def test_export_writes_null_means_as_json_nulls(spark):
+    # Made-up snapshot rows for the test.
+    snap = spark.createDataFrame([("b", None, None, 2), ("a", 0.5, -0.25, 1)],
+                                 "keyword string, sentiment double, weighted double, count int")
+    snap = snap.withColumn("sentiment", F.col("sentiment").cast("decimal(4,3)")).withColumn(
+        "weighted", F.col("weighted").cast("decimal(4,3)"))
+    assert json.loads(export_current(snap).first().json) == [
+        {"keyword": "a", "sentiment": 0.5, "weighted": -0.25, "count": 1},
+        {"keyword": "b", "sentiment": None, "weighted": None, "count": 2}]
