@@ -182,3 +182,14 @@ def test_stream_partitions_leave_the_session_setting_alone(spark):
     series = runs.stream_keyword_sentiment(spark, data_dir("sf0.001"), interruptions=())
     assert series.count() > 0
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_published_records_decode_to_scored_rows_with_their_topics(spark):
+    tables_dir = data_dir("odd")
+    scored = runs.score_posts(spark, tables_dir)
+    topics = {r.tracker: r.topic for r in runs.trackers_table(spark, tables_dir).collect()}
+    want = sorted((str(r.id), topics[r.keyword], json.dumps(r.asDict(recursive=True), sort_keys=True))
+                  for r in scored.collect())
+    for published in (runs.write_messages(spark, tables_dir), runs.score_feed(spark, tables_dir)):
+        got = sorted((r.key, r.topic, json.dumps(json.loads(r.value), sort_keys=True)) for r in published.collect())
+        assert got == want
