@@ -193,3 +193,14 @@ def test_published_records_decode_to_scored_rows_with_their_topics(spark):
     for published in (runs.write_messages(spark, tables_dir), runs.score_feed(spark, tables_dir)):
         got = sorted((r.key, r.topic, json.dumps(json.loads(r.value), sort_keys=True)) for r in published.collect())
         assert got == want
+
+
+def test_waiting_on_an_empty_log_returns(spark):
+    empty = tempfile.mkdtemp(prefix="moodwire-empty-")
+    root, checkpoint = tempfile.mkdtemp(prefix="moodwire-root-"), tempfile.mkdtemp(prefix="moodwire-cp-")
+    job = A.run_aggregation(spark, read_log(spark, empty, streaming=True), root, checkpoint, trigger="60 seconds")
+    try:
+        job.process_all_available()
+    finally:
+        job.stop()
+    assert tables.read_series(spark, root).count() == 0
