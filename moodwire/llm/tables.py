@@ -3,28 +3,17 @@
 from __future__ import annotations
 
 import re
-import shutil
-import tempfile
 from collections.abc import Iterator
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from moodwire.llm.shared import ship_package
 from moodwire.session import ensure_checkpoint_dir
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 """The white space that separates words: space, tab, line feed, vertical tab, form feed, return."""
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library, also where it is installed on the driver only."""
-    if not any(x.startswith("moodwire-") for x in spark.sparkContext._python_includes):
-        source = Path(__file__).resolve().parents[1]
-        folder = tempfile.mkdtemp(prefix="moodwire-")
-        archive = shutil.make_archive(f"{folder}/{Path(folder).name}", "zip", source.parent, source.name)
-        spark.sparkContext.addPyFile(archive)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table `name` of a folder of Parquet tables."""
     ship_package(spark)
@@ -43,6 +32,13 @@ def row_key(df: DataFrame) -> Column:
     return F.struct(df["doc_id"].alias("doc_id"), F.xxhash64(df["text"]).alias("text_hash"))
 
 
+def only(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of `docs` whose doc_id and text_hash are in `keys`; with `how` left_anti, the others.
+    All columns stay, whatever their names."""
+    packed = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key"))
+    return packed.join(keys.select(F.struct("doc_id", "text_hash").alias("key")), "key", how).select("row.*")
+
+
 def word_blocks(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The words of a UTF-8 text in order, in lists of about `size` bytes, so that the
     words of a very long text never lie in memory together."""
