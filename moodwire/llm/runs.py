@@ -2,13 +2,72 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from moodwire.llm.bpe import BytePairCoder
+from moodwire.llm.decontamination import benchmark_overlaps
+from moodwire.llm.passages import drop_repeated_passages
+from moodwire.llm.quality import quality_verdicts
+from moodwire.llm.shards import assign_shards
 from moodwire.llm.simhash import near_duplicate_groups
 from moodwire.llm.tables import read_table
+from moodwire.llm.token_counts import token_count
+
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
+
+def tokenizer_file() -> str:
+    """The tokenizer used in production, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its text after passages that occurred before are cut out."""
+    return drop_repeated_passages(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "removed_chars")
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in 40 shards of nearly equal bytes."""
+    placed = assign_shards(read_table(spark, tables_dir, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
+                         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document: 3-word shingles, at most 3 differing bits."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a passage of a benchmark item, with the item."""
+    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlaps(documents, benchmark).select("doc_id", "item_id", "equal")
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text counts of every document, and whether it is kept."""
+    return quality_verdicts(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance2")
+
+
+def byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as counts and digests."""
+    documents = read_table(spark, tables_dir, "documents")
+    coder = BytePairCoder(documents, tokenizer_file())
+    encoded = documents.select("doc_id", coder.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of every document, and whether it exceeds the context of a model."""
+    documents = read_table(spark, tables_dir, "documents")
+    text = F.col("text")
+    counted = documents.select("doc_id", F.octet_length(F.coalesce(text, F.lit(""))).cast("long").alias("n_bytes"),
+                               token_count(spark, text, tokenizer_file()).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

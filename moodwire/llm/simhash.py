@@ -93,8 +93,10 @@ def linked_fingerprints(values: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): doc_id, text_hash, fp and component_id, the smallest
-    doc_id among all documents that can be reached over links.
+    """One row per row of `docs` (doc_id, text): doc_id, text_hash, fp, group (the smallest fingerprint
+    of its group) and component_id (the smallest doc_id in it).
+
+    A group is all that can be reached over links.
 
     Null and empty texts share the fingerprint 0 and are linked like any other. A null doc_id
     counts only where no other id is in the group. Copies share one fingerprint, which is
@@ -103,19 +105,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     marked = saved(docs.select(row_key(docs).alias("key"), fingerprints(docs["text"], shingle_words).alias("fp")).select("key.*", "fp"))
     values = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     groups = components(linked_fingerprints(values, max_bits)).select(F.col("node").alias("fp"), "component")
-    linked = values.join(groups, "fp")
-    shared = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(shared, "component").select("fp", "component_id")
-    ids = values.join(named, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"))
-    return marked.join(ids, "fp").select("doc_id", "text_hash", "fp", "component_id")
+    placed = values.join(groups, "fp", "left").withColumn("group", F.coalesce("component", "fp"))
+    ids = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return marked.join(placed.join(ids, "group").select("fp", "group", "component_id"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """`docs` with one document of each group: that with the smallest doc_id. Among rows with
-    that id, one stays. All columns are kept as they are."""
+    """`docs` with one document of each group: that with the smallest doc_id. Of rows equal in
+    doc_id and text, one stays. All columns are kept as they are."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    stays = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("fp")).agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("key")).select(F.col("key.doc_id").alias("_id"), F.col("key.text_hash").alias("_hash"))
-    marked = docs.withColumns({"_text_hash": F.xxhash64(docs["text"])})
-    kept = marked.join(stays, marked["doc_id"].eqNullSafe(stays["_id"]) & (marked["_text_hash"] == stays["_hash"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    stays = groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("key")).select("key")
+    packed = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key"))
+    return packed.join(stays, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
