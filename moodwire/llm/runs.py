@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from moodwire.llm.bpe import BytePairCoder
 from moodwire.llm.decontamination import benchmark_overlaps
+from moodwire.llm.page_text import extract_text
 from moodwire.llm.passages import drop_repeated_passages
 from moodwire.llm.quality import quality_verdicts
 from moodwire.llm.shards import assign_shards
 from moodwire.llm.simhash import near_duplicate_groups
 from moodwire.llm.tables import read_table
 from moodwire.llm.token_counts import token_count
+from moodwire.llm.toxicity import predict_toxicity
+from moodwire.llm.warc import read_archives, write_archives
+from moodwire.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -54,6 +58,18 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance2")
 
 
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of each toxicity category for every document, learnt from the table `labels`."""
+    return predict_toxicity(*(read_table(spark, tables_dir, name) for name in ("documents", "labels")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in freshly written WARC archives tells it."""
+    archives = write_archives(read_table(spark, tables_dir, "pages"), work_dir(spark, "warc"))
+    digest = F.coalesce(F.sha2("payload", 256), "payload_digest")
+    return read_archives(archives).select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+
+
 def byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
     documents = read_table(spark, tables_dir, "documents")
@@ -64,6 +80,11 @@ def byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of tokens of every document, and whether it exceeds the context of a model."""
     documents = read_table(spark, tables_dir, "documents")

@@ -12,6 +12,7 @@ from moodwire.session import ensure_checkpoint_dir
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 """The white space that separates words: space, tab, line feed, vertical tab, form feed, return."""
+WHITE = re.compile(r"\s")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +28,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """`df`, to be sent to every executor when it is joined, if it has no more than `most_rows`."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def row_key(df: DataFrame) -> Column:
     """Identifies a document by its id and text. Rows equal in both are the same document."""
     return F.struct(df["doc_id"].alias("doc_id"), F.xxhash64(df["text"]).alias("text_hash"))
@@ -50,3 +56,13 @@ def word_blocks(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
             end = cut.start() if cut else len(data)
         yield data[start:end].split()
         start = end
+
+
+def text_blocks(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """A text in pieces of about `size` characters, cut at white space."""
+    start = 0
+    while start < len(text):
+        cut = WHITE.search(text, start + size)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
