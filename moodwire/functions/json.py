@@ -8,7 +8,7 @@ null or unparsable value reads as all nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names of JSON integers and of other JSON numbers.
@@ -16,13 +16,21 @@ _INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FRACTION = ("FLOAT", "DOUBLE")
 
 
-def parse_fields(value: Column, fields: list[str]) -> Column:
-    """Parse a JSON object into a struct of the named top-level fields, each a variant.
+def parse_values(df: DataFrame, fields: list[str]) -> DataFrame:
+    """``df`` with its JSON ``value`` parsed for the named top-level fields, which ``field`` reads.
 
-    The parser mode is passed explicitly: the optimizer then keeps one parse
-    per value for all fields instead of one parse per field read.
+    Parsing is a step of its own, so all fields come from one parse.
     """
-    return F.from_json(value, ", ".join(f"`{f}` variant" for f in fields), {"mode": "PERMISSIVE"})
+    fitting = ", ".join(f"`{f}`: variant" for f in fields)
+    # As the first of two list entries: the parser ignores what follows a complete
+    # value, so anything after the object would keep it from finding the second.
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(",{}]"))
+    return df.withColumn("_json", F.from_json(listed, f"array<struct<{fitting}>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+
+
+def field(name: str) -> Column:
+    """A field of a parsed value as a variant; null unless the value is one JSON object."""
+    return F.when(F.size("_json") == 2, F.get("_json", F.lit(0))[name])
 
 
 def as_string(v: Column) -> Column:

@@ -2,7 +2,8 @@
 
 A record is identified by (topic, partition, offset); a record delivered
 twice counts once. Values are decoded before duplicates are dropped, so the
-shuffle that drops them carries only the narrow decoded columns.
+shuffle that drops them carries only the narrow decoded columns. Rejected
+records are left out after that: an earlier filter would decode each value twice.
 """
 
 from __future__ import annotations
@@ -25,28 +26,22 @@ def of_topic(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return messages.filter(F.col("topic") == F.lit(topic))
 
 
-def distinct_records(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Each record of the topic once, all columns unchanged."""
-    return of_topic(messages, topic).dropDuplicates(KEYS)
-
-
 def _decoded(fields: list[str]) -> dict[str, Column]:
-    j = J.parse_fields(F.col("value"), fields)
     out: dict[str, Column] = {}
     for f in fields:
         if f in ("keyword", "text"):
-            out[f] = J.as_string(j[f])
+            out[f] = J.as_string(J.field(f))
         elif f in ("sentiment", "weighted"):
-            out[f] = J.as_double(j[f])
+            out[f] = J.as_double(J.field(f))
         elif f == "sentences":
-            out[f] = J.as_sentences(j[f])
+            out[f] = J.as_sentences(J.field(f))
     return out
 
 
 def decode(messages: DataFrame, fields: list[str], keep: list[str], topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Distinct records of ``topic`` with ``keep`` columns and the decoded ``fields``."""
     cols = _decoded(fields)
-    narrow = of_topic(messages, topic).select(*dict.fromkeys(KEYS + keep), *[c.alias(n) for n, c in cols.items()])
+    narrow = J.parse_values(of_topic(messages, topic), fields).select(*dict.fromkeys(KEYS + keep), *[c.alias(n) for n, c in cols.items()])
     return narrow.dropDuplicates(KEYS)
 
 
@@ -61,9 +56,9 @@ def decode_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
 
 def reject_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records whose keyword cannot be read, unchanged: key, value, topic, partition, offset, arrival."""
-    kw = J.as_string(J.parse_fields(F.col("value"), ["keyword"])["keyword"])
-    return distinct_records(messages, topic).filter(kw.isNull()).select(
-        "key", "value", "topic", "partition", "offset", "arrival")
+    parsed = J.parse_values(of_topic(messages, topic), ["keyword"])
+    return parsed.filter(J.as_string(J.field("keyword")).isNull()).select(
+        "key", "value", "topic", "partition", "offset", "arrival").dropDuplicates(KEYS)
 
 
 def stamp_batches(messages: DataFrame, topic: str = DEFAULT_TOPIC, seconds: int = 60) -> DataFrame:
@@ -76,10 +71,10 @@ def project_scores(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
     """Accepted records as the minute aggregate reads them: topic, partition,
     offset, day, timestamp, id (the key, unchanged), keyword, sentiment, weighted."""
     cols = _decoded(["keyword", "sentiment", "weighted"])
-    narrow = of_topic(messages, topic).select(
+    narrow = J.parse_values(of_topic(messages, topic), ["keyword", "sentiment", "weighted"]).select(
         *KEYS, F.col("key").alias("id"), batch_time(F.col("arrival")).alias("timestamp"),
         *[c.alias(n) for n, c in cols.items()])
-    accepted = narrow.filter(F.col("keyword").isNotNull()).dropDuplicates(KEYS)
+    accepted = narrow.dropDuplicates(KEYS).filter(F.col("keyword").isNotNull())
     return accepted.select(*KEYS, day_key(F.col("timestamp")).alias("day"), "timestamp", "id",
                            "keyword", "sentiment", "weighted")
 
@@ -93,18 +88,18 @@ def project_text(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Accepted records as the archive stores them: topic, partition, offset,
     day, datetime (readable batch time), id (numeric key or null), keyword, text."""
     cols = _decoded(["keyword", "text"])
-    narrow = of_topic(messages, topic).select(
+    narrow = J.parse_values(of_topic(messages, topic), ["keyword", "text"]).select(
         *KEYS, numeric_id(F.col("key")).alias("id"), batch_time(F.col("arrival")).alias("_t"),
         *[c.alias(n) for n, c in cols.items()])
-    accepted = narrow.filter(F.col("keyword").isNotNull()).dropDuplicates(KEYS)
+    accepted = narrow.dropDuplicates(KEYS).filter(F.col("keyword").isNotNull())
     return accepted.select(*KEYS, day_key(F.col("_t")).alias("day"), datetime_key(F.col("_t")).alias("datetime"),
                            "id", "keyword", "text")
 
 
 def _with_sentences(messages: DataFrame, topic: str) -> DataFrame:
     cols = _decoded(["keyword", "sentences"])
-    narrow = of_topic(messages, topic).select(*KEYS, "key", *[c.alias(n) for n, c in cols.items()])
-    return narrow.filter(F.col("keyword").isNotNull()).dropDuplicates(KEYS)
+    narrow = J.parse_values(of_topic(messages, topic), ["keyword", "sentences"]).select(*KEYS, "key", *[c.alias(n) for n, c in cols.items()])
+    return narrow.dropDuplicates(KEYS).filter(F.col("keyword").isNotNull())
 
 
 def explode_sentences(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -129,8 +124,8 @@ def recompute_scores(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFra
     the published ones: topic, partition, offset, key, published_sentiment,
     recomputed_sentiment, published_weighted, recomputed_weighted."""
     cols = _decoded(["keyword", "sentiment", "weighted", "sentences"])
-    narrow = of_topic(messages, topic).select(*KEYS, "key", *[c.alias(n) for n, c in cols.items()])
-    recs = narrow.filter(F.col("keyword").isNotNull()).dropDuplicates(KEYS)
+    narrow = J.parse_values(of_topic(messages, topic), ["keyword", "sentiment", "weighted", "sentences"]).select(*KEYS, "key", *[c.alias(n) for n, c in cols.items()])
+    recs = narrow.dropDuplicates(KEYS).filter(F.col("keyword").isNotNull())
     return recs.select(*KEYS, "key",
                        F.col("sentiment").alias("published_sentiment"),
                        post_sentiment(F.col("sentences")).alias("recomputed_sentiment"),

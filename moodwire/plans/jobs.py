@@ -26,13 +26,13 @@ def decoded_log(messages: DataFrame, topic: str = DEFAULT_TOPIC, with_text: bool
     own aggregation, so no separate shuffle is spent on it. Without
     ``with_text`` the text is not decoded (the minute series does not need it).
     """
-    j = J.parse_fields(F.col("value"), ["keyword", "sentiment", "weighted"] + (["text"] if with_text else []))
-    keyword = J.as_string(j["keyword"])
-    text = [J.as_string(j["text"]).alias("text"),
+    fields = ["keyword", "sentiment", "weighted"] + (["text"] if with_text else [])
+    keyword = J.as_string(J.field("keyword"))
+    text = [J.as_string(J.field("text")).alias("text"),
             F.when(keyword.isNull(), F.col("value")).alias("rejected_value")] if with_text else []
-    narrow = of_topic(messages, topic).select(
+    narrow = J.parse_values(of_topic(messages, topic), fields).select(
         *KEYS, "key", "arrival", batch_time(F.col("arrival")).alias("timestamp"), keyword.alias("keyword"),
-        J.as_double(j["sentiment"]).alias("sentiment"), J.as_double(j["weighted"]).alias("weighted"), *text)
+        J.as_double(J.field("sentiment")).alias("sentiment"), J.as_double(J.field("weighted")).alias("weighted"), *text)
     return narrow.withColumn("day", day_key(F.col("timestamp")))
 
 
@@ -43,12 +43,14 @@ def minute_series(decoded: DataFrame) -> DataFrame:
     minute and record identity drops them with fixed-width aggregates (a hash
     aggregate, partially applied before the shuffle). The shuffle is keyed by
     record identity too, so one hot minute is spread over many tasks; the
-    second aggregation moves only per-minute partial sums.
+    second aggregation moves only per-minute partial sums. Rejected records are
+    left out between the two by a flag, since a filter on the keyword would be
+    moved below the decoding and repeat it.
     """
-    accepted = decoded.filter(F.col("keyword").isNotNull())
-    records = accepted.groupBy("keyword", "day", "timestamp", *KEYS).agg(
+    records = decoded.groupBy("keyword", "day", "timestamp", *KEYS).agg(
         F.max("sentiment").alias("sentiment"), F.max("weighted").alias("weighted"),
-        F.max(F.col("key").isNotNull().cast("int")).alias("_keyed"))
+        F.max(F.col("key").isNotNull().cast("int")).alias("_keyed"),
+        F.max(F.col("keyword").isNotNull().cast("int")).alias("_accepted")).filter("_accepted = 1")
     return keyword_sentiment(records.withColumn("id", F.when(F.col("_keyed") == 1, F.lit(1))))
 
 

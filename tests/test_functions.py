@@ -130,13 +130,14 @@ def test_strict_json_fields(spark):
     rows = [('{"keyword":"a","sentiment":0.5,"weighted":NaN,"text":"x"}',),
             ('{"keyword":5,"sentiment":"0.5","text":"caf\\u00e9"}',),
             ("oops",), (None,), ('{"keyword":"c","text":"abc',), ('{"keyword":null,"sentiment":2}',),
-            ('[1,2]',), ('{"keyword":"b","sentiment":-1,"text":"café"}',)]
+            ('[1,2]',), ('{"keyword":"b","sentiment":-1,"text":"café"}',), ('{"keyword":"a"} trailing',),
+            ('{"keyword":"a"}{"keyword":"b"}',), ('{"keyword":"a"},{"keyword":"b"}',), ('{"keyword":"a"}]',), ("{'keyword':'a'}",)]
     df = spark.createDataFrame(rows, "value string")
-    j = J.parse_fields(F.col("value"), ["keyword", "sentiment", "weighted", "text"])
-    got = [tuple(r) for r in df.select(J.as_string(j["keyword"]), J.as_double(j["sentiment"]),
-                                       J.as_double(j["weighted"]), J.as_string(j["text"])).collect()]
+    df = J.parse_values(df, ["keyword", "sentiment", "weighted", "text"])
+    got = [tuple(r) for r in df.select(J.as_string(J.field("keyword")), J.as_double(J.field("sentiment")),
+                                       J.as_double(J.field("weighted")), J.as_string(J.field("text"))).collect()]
     assert got == [("a", 0.5, None, "x"), (None, None, None, "café"), (None,) * 4, (None,) * 4, (None,) * 4,
-                   (None, 2.0, None, None), (None,) * 4, ("b", -1.0, None, "café")]
+                   (None, 2.0, None, None), (None,) * 4, ("b", -1.0, None, "café"), *[(None,) * 4] * 5]
 
 
 def test_sentence_entries_keep_shape(spark):
@@ -144,8 +145,8 @@ def test_sentence_entries_keep_shape(spark):
     value = ('{"keyword":"b","sentences":[{"text":"s","index":2,"matrix":[0.1,"x",0.3,0.2,null]},'
              ' 7, {"index":2.0}, {"index":3,"matrix":"no"}]}')
     df = spark.createDataFrame([(value,)], "value string")
-    j = J.parse_fields(F.col("value"), ["sentences"])
-    got = df.select(J.as_sentences(j["sentences"])).first()[0]
+    df = J.parse_values(df, ["sentences"])
+    got = df.select(J.as_sentences(J.field("sentences"))).first()[0]
     assert [tuple(x) for x in got] == [("s", 2, [0.1, None, 0.3, 0.2, None]), (None, None, None),
                                        (None, None, None), (None, 3, None)]
 
@@ -180,9 +181,9 @@ def test_fast_and_entry_by_entry_sentence_decoding_agree(spark):
         '{"sentences":[{"text":"d","index":"2","matrix":[0.2,0.2,0.2,0.2,0.2]}]}',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value string")
-    j = J.parse_fields(F.col("value"), ["sentences"])
-    both = df.select(J.as_sentences(j["sentences"]).alias("a"),
-                     F.transform(J.as_array(j["sentences"]), J.as_sentence).alias("b")).collect()
+    df = J.parse_values(df, ["sentences"])
+    both = df.select(J.as_sentences(J.field("sentences")).alias("a"),
+                     F.transform(J.as_array(J.field("sentences")), J.as_sentence).alias("b")).collect()
     canon = lambda xs: None if xs is None else [tuple(x) if x is not None else None for x in xs]
     for row in both:
         assert repr(canon(row.a)) == repr(canon(row.b))

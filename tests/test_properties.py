@@ -62,6 +62,6 @@ def test_json_round_trip_of_keyword_and_score(spark, pairs):
 
     values = [(json.dumps({"keyword": k, "sentiment": s}),) for k, s in pairs]
     df = spark.createDataFrame(values, "value string")
-    j = J.parse_fields(F.col("value"), ["keyword", "sentiment"])
-    got = [(r[0], r[1]) for r in df.select(J.as_string(j["keyword"]), J.as_double(j["sentiment"])).collect()]
+    df = J.parse_values(df, ["keyword", "sentiment"])
+    got = [(r[0], r[1]) for r in df.select(J.as_string(J.field("keyword")), J.as_double(J.field("sentiment"))).collect()]
     assert got == [(k, s) for k, s in pairs]
