@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from moodwire.schemas import POSTS
 from moodwire.sources.files import stream_path
 
 
+def check_files(spark: SparkSession, path: str) -> None:
+    """Raise an error naming the first Parquet file under ``path`` that does not fit the
+    posts' schema: Spark itself reads a missing column as nulls."""
+    def fault(file: str) -> str | None:
+        found = {f.name: f.dataType for f in spark.read.parquet(file).schema}
+        wrong = [f.name for f in POSTS if found.get(f.name) != f.dataType and not _timestamps(found.get(f.name), f.dataType)]
+        return f"{file} does not fit the posts' schema: {', '.join(wrong)}" if wrong else None
+
+    files = spark.read.schema(POSTS).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for message in filter(None, pool.map(fault, files)):
+            raise ValueError(message)
+
+
+def _timestamps(*kinds: DataType | None) -> bool:
+    return all(isinstance(kind, (TimestampType, TimestampNTZType)) for kind in kinds)
+
+
 def read_posts(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed posts with the declared schema, as a batch or a stream.
 
     The schema is applied, never inferred; rows, repeats and nulls are kept
-    as landed. Parquet files whose columns do not fit the schema fail the
-    read. JSON files are read in FAILFAST mode for the same reason.
+    as landed. Parquet files that lack a column or hold another type fail the
+    read; for a stream, those present when it is set up. JSON files are read in
+    FAILFAST mode for the same reason.
     """
+    if fmt == "parquet":
+        check_files(spark, path)
     if streaming:
         reader = spark.readStream.schema(POSTS)
         if max_files_per_trigger:
