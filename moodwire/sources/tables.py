@@ -13,10 +13,16 @@ Parquet has no MERGE, so an upsert writes the batch's rows under their own
 ``(day, batch_id)`` partitions with dynamic partition overwrite: a retried
 batch replaces exactly its own earlier write. Readers resolve the latest row
 per key. Compaction and day restatement rewrite whole day partitions.
+
+Compaction first writes a complete copy of a day beside the table, and readers
+take both, so a crash at any point loses nothing: rows that are there twice
+resolve to one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,24 +58,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _read(spark: SparkSession, table: str, root: str, subpath: str = "") -> DataFrame:
-    """A stored table by path with its declared schema; empty if never written."""
+def _copy_path(root: str, table: str) -> str:
+    """Where compaction keeps the day it is rewriting."""
+    return table_path(root, f"{table}_compacting")
+
+
+def _read(spark: SparkSession, table: str, root: str, day: str | None = None) -> DataFrame:
+    """A stored table, or one day of it, with its declared schema; empty if never written."""
     schema, _ = _LAYOUT[table]
-    path = table_path(root, table) + subpath
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table_path(root, table)).parquet(path)
+    found = spark.createDataFrame([], schema)
+    for path in (table_path(root, table), _copy_path(root, table)):
+        part = path if day is None else f"{path}/day={day}"
+        if _exists(spark, part):
+            found = found.unionByName(spark.read.schema(schema).option("basePath", path).parquet(part))
+    return found
 
 
 def latest_day(spark: SparkSession, root: str) -> str | None:
-    """The newest ``day`` partition of the series, from the folder listing alone."""
-    path = table_path(root, SERIES_TABLE)
-    if not _exists(spark, path):
-        return None
-    fs, hpath = _fs(spark, path)
-    days = [st.getPath().getName()[4:] for st in fs.listStatus(hpath)
-            if st.isDirectory() and st.getPath().getName().startswith("day=")]
-    return max(days) if days else None
+    """The newest day for which the series has rows."""
+    for day in reversed(stored_days(spark, root)):
+        if not _read(spark, SERIES_TABLE, root, day).isEmpty():
+            return day
+    return None
 
 
 def ensure_tables(spark: SparkSession, root: str) -> None:
@@ -80,31 +90,48 @@ def ensure_tables(spark: SparkSession, root: str) -> None:
             spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
 
 
+_VIEW_SQL = {
+    SERIES_TABLE: """SELECT keyword, day, timestamp, max_by(sentiment, batch_id) AS sentiment,
+        max_by(weighted, batch_id) AS weighted, max_by(count, batch_id) AS count FROM {rows} GROUP BY keyword, day, timestamp""",
+    CURRENT_TABLE: "SELECT keyword, sentiment, weighted, count FROM {rows}",
+    ARCHIVE_TABLE: """SELECT day, latest.timestamp, id, latest.keyword, latest.text FROM (
+        SELECT day, id, max(struct(timestamp, keyword, text)) AS latest FROM {rows} GROUP BY day, id)""",
+    REJECTS_TABLE: """SELECT DISTINCT key, value, topic, partition, offset, arrival FROM {rows}""",
+}
+_VIEW_COMMENT = "Stored table at its latest state"
+
+
 def register_tables(spark: SparkSession, root: str, namespace: str = "sentiment") -> None:
     """Name the stored tables of ``root`` in the session catalog under ``namespace``.
 
-    The catalog entries point at the folders (external tables); a name that
-    points elsewhere is re-pointed, which removes no data.
+    Each name is a view that holds every key once, as last written. A view made
+    here before is pointed at ``root``; any other table or view of that name is
+    left alone and raises an error.
     """
     ensure_tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    for table, (schema, parts) in _LAYOUT.items():
+    for table, (schema, _) in _LAYOUT.items():
         name = f"`{namespace}`.`{table}`"
-        location = table_path(root, table)
         if spark.catalog.tableExists(f"{namespace}.{table}"):
-            current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
-            if current is None or current["data_type"].rstrip("/").removeprefix("file:") != location.removeprefix("file:"):
-                spark.sql(f"DROP TABLE {name}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        part = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{location}'")
-        if parts:
-            spark.sql(f"REPAIR TABLE {name}")
+            about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+            if about.get("Type") != "VIEW" or about.get("Comment") != _VIEW_COMMENT:
+                raise ValueError(f"{namespace}.{table} exists and was not registered by this library")
+        # Partition values are read from folder names, whose types Spark guesses.
+        typed = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        rows = f"(SELECT {typed} FROM parquet.`{table_path(root, table)}`)"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_VIEW_COMMENT}' AS {_VIEW_SQL[table].format(rows=rows)}")
 
 
 def list_tables(spark: SparkSession, namespace: str = "sentiment") -> DataFrame:
-    """The catalog's tables in ``namespace`` as a DataFrame, temporary views left out."""
-    return spark.sql(f"SHOW TABLES IN `{namespace}`").filter("NOT isTemporary")
+    """The stored tables named in ``namespace``: namespace, tableName, the number of
+    rows, and the newest day for tables kept by day."""
+    found = {r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{namespace}`").filter("NOT isTemporary").collect()}
+    counts = [spark.table(f"{namespace}.{table}").select(
+        F.lit(namespace).alias("namespace"), F.lit(table).alias("tableName"),
+        (F.col("day") if "day" in parts else F.lit(None).cast("string")).alias("day")).groupBy("namespace", "tableName").agg(
+            F.count("*").alias("rows"), F.max("day").alias("newestDay"))
+        for table, (_, parts) in _LAYOUT.items() if table in found]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def query_table(spark: SparkSession, root: str, table: str, sql: str, view: str | None = None) -> DataFrame:
@@ -119,7 +146,8 @@ def query_table(spark: SparkSession, root: str, table: str, sql: str, view: str
 
 
 def _upsert(rows: DataFrame, path: str, parts: list[str]) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Dealt out by partition folder, large ones split: the number of files follows the data's size.
+    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
 
@@ -153,7 +181,7 @@ def read_latest_day(spark: SparkSession, root: str) -> DataFrame:
     day = latest_day(spark, root)
     if day is None:
         return resolve_series(spark.createDataFrame([], SERIES))
-    return resolve_series(_read(spark, SERIES_TABLE, root, f"/day={day}").select(*SERIES.fieldNames()))
+    return resolve_series(_read(spark, SERIES_TABLE, root, day).select(*SERIES.fieldNames()))
 
 
 def read_series(spark: SparkSession, root: str) -> DataFrame:
@@ -175,8 +203,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def upsert_archive(rows: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Store archive rows (day, timestamp, id, keyword, text) under (day, batch_id).
 
-    The rows are written as they come, without a shuffle: readers resolve one
-    row per (day, id) and ``compact_archive`` stores each post once per day.
+    Repeated posts are stored as they come: readers resolve one row per (day, id)
+    and ``compact_archive`` stores each post once per day.
     Writing the same batch again replaces its own partitions.
     """
     rows = _with_batch(rows, batch_id)
@@ -214,49 +242,62 @@ def restate_day(day_rows: DataFrame, root: str, day: str, batch_id: int) -> None
 
 
 def _rewrite_day(rows: DataFrame, root: str, table: str, day: str) -> None:
-    # The rows are checkpointed to the shared checkpoint folder first, so the
-    # rewrite does not read the folder it replaces.
-    frozen = rows.checkpoint(eager=True)
-    (frozen.drop("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Replace one day by ``rows``, which are read from it."""
+    spark, copy = rows.sparkSession, _copy_path(root, table)
+    rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("day", "batch_id").parquet(copy)
+    written = spark.read.schema(rows.schema).parquet(copy)
+    (written.drop("day").hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(f"{table_path(root, table)}/day={day}"))
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").partitionBy("day", "batch_id").parquet(copy)
 
 
 def stored_days(spark: SparkSession, root: str, table: str = SERIES_TABLE) -> list[str]:
     """The ``day`` partitions of a stored table, from the folder listing."""
-    path = table_path(root, table)
-    if not _exists(spark, path):
-        return []
-    fs, hpath = _fs(spark, path)
-    return sorted(st.getPath().getName()[4:] for st in fs.listStatus(hpath)
-                  if st.isDirectory() and st.getPath().getName().startswith("day="))
+    days = set()
+    for path in (table_path(root, table), _copy_path(root, table)):
+        if _exists(spark, path):
+            fs, hpath = _fs(spark, path)
+            days |= {st.getPath().getName()[4:] for st in fs.listStatus(hpath)
+                     if st.isDirectory() and st.getPath().getName().startswith("day=")}
+    return sorted(days)
+
+
+def _finish_compaction(spark: SparkSession, root: str, table: str) -> None:
+    """Put back the day that an interrupted compaction left beside the table."""
+    copy, schema = _copy_path(root, table), _LAYOUT[table][0]
+    if _exists(spark, copy):
+        left = spark.read.schema(schema).parquet(copy)
+        for row in left.select("day").distinct().collect():
+            ensure_checkpoint_dir(spark)
+            _rewrite_day(_resolved(table, _read(spark, table, root, row["day"])).checkpoint(), root, table, row["day"])
+
+
+def _resolved(table: str, rows: DataFrame) -> DataFrame:
+    """Stored rows, each key once, under the batch that wrote the row."""
+    if table == SERIES_TABLE:
+        return resolve_series(rows, keep_batch=True)
+    latest = F.max(F.struct("timestamp", "keyword", "text", "batch_id")).alias("_w")
+    return rows.groupBy("day", "id").agg(latest).select("_w.timestamp", "id", "_w.keyword", "_w.text", "day", "_w.batch_id")
+
+
+def _compact(spark: SparkSession, root: str, table: str, days: list[str] | None) -> None:
+    _finish_compaction(spark, root, table)
+    for day in stored_days(spark, root, table) if days is None else days:
+        _rewrite_day(_resolved(table, _read(spark, table, root, day)), root, table, day)
 
 
 def compact_series(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
     """Rewrite the series so each (keyword, day, timestamp) is stored once,
     under the batch that last wrote it. Compacting again changes nothing.
 
-    With ``days`` only those day partitions are rewritten (closed days, say),
-    one job per day; without, the whole table in one job.
+    Days are rewritten one by one: those given, else all. Give only closed days
+    while a stream writes: a batch added to a day during its rewrite is lost.
     """
-    ensure_checkpoint_dir(spark)
-    if days is not None:
-        for day in days:
-            raw = _read(spark, SERIES_TABLE, root, f"/day={day}").select(*SERIES.fieldNames())
-            _rewrite_day(resolve_series(raw, keep_batch=True), root, SERIES_TABLE, day)
-        return
-    resolved = resolve_series(read_series_batches(spark, root), keep_batch=True)
-    frozen = resolved.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day", "batch_id").parquet(table_path(root, SERIES_TABLE)))
-
-
-def compact_archive(spark: SparkSession, root: str, days: list[str]) -> None:
-    """Rewrite the archive of each given day so each post is stored once,
-    under the day's latest batch id. Readers see the same rows before and after."""
-    ensure_checkpoint_dir(spark)
-    for day in days:
-        raw = _read(spark, ARCHIVE_TABLE, root, f"/day={day}")
-        latest = raw.select(F.max("batch_id")).scalar()
-        resolved = resolve_archive(raw).select("timestamp", "id", "keyword", "text", "day",
-                                               latest.cast("long").alias("batch_id"))
-        _rewrite_day(resolved, root, ARCHIVE_TABLE, day)
+    _compact(spark, root, SERIES_TABLE, days)
+
+
+def compact_archive(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
+    """Rewrite the archive so each post is stored once per day, under the batch
+    that wrote the row kept, so running a batch again still replaces only its own
+    rows. Readers see the same rows before and after. Days as in ``compact_series``."""
+    _compact(spark, root, ARCHIVE_TABLE, days)

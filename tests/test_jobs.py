@@ -173,6 +173,44 @@ def test_per_day_compaction_of_series_and_archive(spark, root):
     assert raw_archive.count() == 6
 
 
+def test_a_batch_can_run_again_after_compaction(spark, root):
+    # Made-up archive rows for the test: two batches with one post each.
+    rows = [[("2024-01-01 00:01:00", i, "k", f"text {i}", "20240101")] for i in (1, 2)]
+    batch = lambda i: spark.createDataFrame(rows[i], "timestamp string, id long, keyword string, text string, day string")
+    tables.upsert_archive(batch(0), root, 1)
+    tables.upsert_archive(batch(1), root, 2)
+    tables.compact_archive(spark, root)
+    tables.upsert_archive(batch(1), root, 2)
+    assert sorted(r.id for r in tables.read_archive(spark, root).collect()) == [1, 2]
+
+
+def test_an_interrupted_compaction_loses_nothing(spark, root, monkeypatch):
+    tables.upsert_series(batches(spark), root)
+    day = "20240101"
+    rows = tables._resolved(tables.SERIES_TABLE, tables._read(spark, tables.SERIES_TABLE, root, day))
+    # Stopped after the copy is complete and the day's folder is emptied.
+    rows.write.partitionBy("day", "batch_id").parquet(tables._copy_path(root, tables.SERIES_TABLE))
+    rows.limit(0).drop("day").write.mode("overwrite").partitionBy("batch_id").parquet(f"{tables.table_path(root, tables.SERIES_TABLE)}/day={day}")
+    assert as_dict(tables.read_series(spark, root)) == RESOLVED
+    tables.compact_series(spark, root)
+    assert as_dict(tables.read_series(spark, root)) == RESOLVED
+    assert tables.read_series_batches(spark, root).count() == 3
+
+
+def test_an_empty_newest_day_keeps_the_snapshot(spark, root):
+    tables.upsert_series(batches(spark), root)
+    tables.restate_day(batches(spark).limit(0), root, "20240109", batch_id=9)
+    assert tables.latest_day(spark, root) == "20240102"
+
+
+def test_files_follow_the_size_of_the_data(spark, root):
+    days = spark.range(0, 3200, numPartitions=32).select(
+        F.lit("2024-01-01 00:01:00").alias("timestamp"), "id", F.lit("k").alias("keyword"), F.lit("t").alias("text"),
+        F.format_string("202401%02d", F.col("id") % 14 + 1).alias("day"))
+    tables.upsert_archive(days, root, 1)
+    assert len(spark.read.parquet(tables.table_path(root, tables.ARCHIVE_TABLE)).inputFiles()) <= 28
+
+
 def test_export_writes_null_means_as_json_nulls(spark):
     # Made-up snapshot rows for the test.
     snap = spark.createDataFrame([("b", None, None, 2), ("a", 0.5, -0.25, 1)],
