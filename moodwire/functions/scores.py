@@ -78,7 +78,8 @@ def rounded_mean(x: Column, places: int = 3, exact_places: int = 12) -> Column:
 
     Only a decimal sum and a count are aggregated, so the plan keeps its
     partial (map-side) aggregation. The final rounding is integer division,
-    exact for any group size.
+    exact for any group size. A group with a value of a million or more is
+    averaged as doubles instead.
     """
     dec = x.try_cast(f"decimal(18,{exact_places})")
     total = F.sum(dec)
@@ -89,4 +90,5 @@ def rounded_mean(x: Column, places: int = 3, exact_places: int = 12) -> Column:
     b = n * 2
     units = ((a - F.pmod(a, b)) / b).cast("decimal(20,0)")
     rounded = F.signum(total).cast("decimal(1,0)") * units
-    return (rounded / F.lit(scale)).try_cast(f"decimal({places + 1},{places})")
+    mean = F.when(n == F.count(x), (rounded / F.lit(scale)).cast("double")).otherwise(F.round(F.avg(x), places))
+    return mean.try_cast(f"decimal({places + 1},{places})")

@@ -8,7 +8,7 @@ shrinks on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.scores import rounded_mean
@@ -121,23 +121,12 @@ def series_rows(agg: DataFrame, *extra: Column) -> DataFrame:
                       F.col("count").cast("int").alias("count"), *extra)
 
 
-
 def series_gaps(resolved: DataFrame, seconds: int = 60) -> DataFrame:
-    """Minutes inside each keyword's active span (first to last stored minute)
-    that have no stored row: keyword, day, timestamp.
-
-    Candidate minutes are generated per keyword and UTC day, so a long span
-    is spread over many tasks, and the stored minutes are removed with an
-    anti-join on (keyword, timestamp).
-    """
-    span = resolved.groupBy("keyword").agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
-    day = 86400
-    days = span.select("keyword", "_first", "_last", F.explode(F.sequence(
-        F.col("_first") - F.pmod(F.col("_first"), F.lit(day)), F.col("_last") - F.pmod(F.col("_last"), F.lit(day)),
-        F.lit(day).cast("long"))).alias("_day"))
-    low = F.greatest(F.col("_first"), F.col("_day") + F.pmod(F.col("_first") - F.col("_day"), F.lit(seconds)))
-    high = F.least(F.col("_last"), F.col("_day") + F.lit(day - 1))
-    minutes = days.select("keyword", F.explode(F.sequence(low, high, F.lit(seconds).cast("long"))).alias("timestamp"))
-    stored = resolved.select("keyword", "timestamp")
-    missing = minutes.join(stored, ["keyword", "timestamp"], "left_anti")
-    return missing.select("keyword", day_key(F.col("timestamp")).alias("day"), "timestamp")
+    """Runs of minutes without a stored row between a keyword's first and last:
+    keyword, first_missing, last_missing (timestamps), minutes."""
+    following = F.lead("timestamp").over(Window.partitionBy("keyword").orderBy("timestamp"))
+    pairs = resolved.select("keyword", "timestamp", following.alias("_next"))
+    gap = F.col("_next") - F.col("timestamp")
+    return pairs.filter(gap > seconds).select(
+        "keyword", (F.col("timestamp") + seconds).alias("first_missing"), (F.col("_next") - seconds).alias("last_missing"),
+        F.floor(gap / seconds - 1).alias("minutes"))

@@ -12,12 +12,14 @@ from moodwire.functions.time import datetime_key
 from moodwire.functions.time import time_keys as keys_of
 
 
+def with_datetime(resolved: DataFrame) -> DataFrame:
+    """Resolved minute rows with readable date-times: keyword, datetime, count, sentiment, weighted."""
+    return resolved.select("keyword", datetime_key(F.col("timestamp")).alias("datetime"), "count", "sentiment", "weighted")
+
+
 def timeline(resolved: DataFrame) -> DataFrame:
-    """Resolved minute rows with readable date-times, newest first:
-    keyword, datetime, count, sentiment, weighted."""
-    rows = resolved.select("keyword", datetime_key(F.col("timestamp")).alias("datetime"), "count",
-                           "sentiment", "weighted")
-    return rows.orderBy(F.col("datetime").desc())
+    """``with_datetime``, newest first."""
+    return with_datetime(resolved).orderBy(F.col("datetime").desc())
 
 
 def order_batch(agg: DataFrame) -> DataFrame:

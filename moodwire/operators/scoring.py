@@ -29,6 +29,9 @@ from moodwire.operators.tracking import filter_originals, track_keywords
 INLINE_LEXICON_LIMIT = 1000
 
 MATRIX = T.ArrayType(T.DoubleType())
+# The record a message value holds as JSON.
+RECORD = ("id long, keyword string, text string, tags array<string>, sentiment double, weighted double, "
+          "sentences array<struct<text: string, index: int, matrix: array<double>>>")
 
 
 class LexiconScorer:
@@ -234,6 +237,29 @@ def _lexicon_record(df: DataFrame, scorer: LexiconScorer) -> DataFrame:
         *[c for c in ("arrival", "topic") if c in df.columns])
 
 
+def with_scored_sentences(df: DataFrame, scorer) -> DataFrame:
+    """``df`` plus ``_scored``: its ``_sents`` as (text, index, matrix) entries.
+
+    Scorers that work per row stay an expression. Others score each distinct
+    sentence list once, through joins, and ``df`` joins them back by its lists:
+    sentences depend on nothing else, so no row ids are needed.
+    """
+    matrices = scorer.matrices(F.col("_sents"))
+    if matrices is not None:
+        return df.withColumn("_scored", F.zip_with("_sents", matrices, lambda s, m: F.struct(
+            s.alias("text"), predicted_class(m).alias("index"), m.alias("matrix"))))
+    lists = df.select(F.col("_sents").alias("_list")).filter(F.size("_list") > 0).distinct()
+    scored = scorer.score_frame(lists.select("_list", F.posexplode("_list").alias("_pos", "_sentence")), "_sentence")
+    grouped = scored.groupBy("_list").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("_pos"), F.col("_sentence").alias("text"), predicted_class(F.col("matrix")).alias("index"),
+        F.col("matrix")))).alias("_entries"))
+    entries = F.transform("_entries", lambda e: F.struct(
+        e["text"].alias("text"), e["index"].alias("index"), e["matrix"].alias("matrix")))
+    none = F.when(F.col("_sents").isNotNull(), F.array().cast("array<struct<text: string, index: int, matrix: array<double>>>"))
+    return (df.join(grouped, df["_sents"] == grouped["_list"], "left")
+            .withColumn("_scored", F.coalesce(entries, none)).drop("_list", "_entries"))
+
+
 def score_posts(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "en",
                 keep_arrival: bool = False, with_topic: bool = False) -> DataFrame:
     """The scored record per kept post row and matching tracker.
@@ -249,30 +275,7 @@ def score_posts(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "en",
     tracked = tracked.withColumn("_sents", split_sentences(clean_text(F.col("text"))))
     if isinstance(scorer, LexiconScorer) and scorer.entries is not None:
         return _lexicon_record(tracked, scorer)
-    matrices = scorer.matrices(F.col("_sents"))
-    if matrices is not None:
-        sentences = F.zip_with("_sents", matrices, lambda s, m: F.struct(
-            s.alias("text"), predicted_class(m).alias("index"), m.alias("matrix")))
-        return _record(tracked, sentences)
-    # Join-based scorers: one row per sentence, scored, then regrouped per post
-    # row. Row ids come from the scan, so a recomputed task gives the same ids;
-    # streams cannot regroup this way and need an inline or model scorer.
-    if tracked.isStreaming:
-        raise ValueError("a stream needs a lexicon within the inline limit or a model scorer")
-    rows = tracked.withColumn("_row", F.monotonically_increasing_id())
-    exploded = rows.select("_row", F.posexplode("_sents").alias("_pos", "_sentence"))
-    scored = scorer.score_frame(exploded, "_sentence")
-    grouped = scored.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("_pos"), F.col("_sentence").alias("text"), predicted_class(F.col("matrix")).alias("index"),
-        F.col("matrix")))).alias("_scored"))
-    joined = rows.join(grouped, "_row", "left")
-    sentences = F.coalesce(
-        F.transform("_scored", lambda s: F.struct(s["text"].alias("text"), s["index"].alias("index"),
-                                                  s["matrix"].alias("matrix"))),
-        F.array().cast(T.ArrayType(T.StructType([
-            T.StructField("text", T.StringType()), T.StructField("index", T.IntegerType()),
-            T.StructField("matrix", MATRIX)]))))
-    return _record(joined, sentences)
+    return _record(with_scored_sentences(tracked, scorer), F.col("_scored"))
 
 
 def encode_messages(scored: DataFrame) -> DataFrame:
@@ -301,14 +304,10 @@ def tracker_funnel(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "e
     flagged = tracked.withColumn("_kept", F.coalesce(kept, F.lit(False)))
     sents = F.when(F.col("_kept"), split_sentences(clean_text(F.col("text"))))
     rows = flagged.withColumn("_sents", sents)
-    matrices = scorer.matrices(F.col("_sents"))
-    if matrices is None:
-        raise ValueError("the funnel needs a scorer that works per row")
-    scored = rows.withColumn("_s", F.zip_with("_sents", matrices, lambda s, m: F.struct(
-        s.alias("text"), predicted_class(m).alias("index"), m.alias("matrix"))))
+    scored = with_scored_sentences(rows, scorer)
     return scored.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("matched"),
         F.count(F.when(F.col("_kept"), 1)).alias("kept"),
         F.count(F.when(F.size("_sents") > 0, 1)).alias("with_sentences"),
-        F.avg(post_sentiment(F.col("_s"))).alias("sentiment"),
-        F.avg(post_weighted(F.col("_s"))).alias("weighted"))
+        F.avg(post_sentiment(F.col("_scored"))).alias("sentiment"),
+        F.avg(post_weighted(F.col("_scored"))).alias("weighted"))

@@ -53,15 +53,14 @@ def track_keywords(posts: DataFrame, trackers: DataFrame, text: str = "text",
     two trackers gives two rows; a tracker matched by several terms, one.
     The tracker configuration is small: when its term count is within
     ``inline_limit`` it becomes a literal in a per-row expression (no join,
-    no shuffle, streams); beyond that the terms join on their first word,
-    which batch jobs only support. With ``with_topic`` the tracker's
+    no shuffle); beyond that the terms join on their first word, which in a
+    stream happens batch by batch (see ``streaming.scoring``). With ``with_topic`` the tracker's
     ``topic`` is added too.
     """
     topic = F.col("topic") if "topic" in trackers.columns else F.lit(None).cast("string")
     config = trackers.select("tracker", topic.alias("topic"),
                              F.transform(term_list(F.col("tracker")), term_words).alias("terms"))
     rows = config.filter(F.col("tracker").isNotNull()).limit(inline_limit + 1).collect()
-    tokens = tracking_tokens(F.col(text))
     if len(rows) <= inline_limit and sum(len(r["terms"]) for r in rows) <= inline_limit:
         by_tracker: dict[str, list[list[str]]] = {}
         topic_of: dict[str, str] = {}
@@ -97,21 +96,18 @@ def track_keywords(posts: DataFrame, trackers: DataFrame, text: str = "text",
                     .withColumn("_tracker", F.explode(matched)))
         return labelled.select(*posts.columns, F.col("_tracker.keyword").alias("keyword"),
                                *[F.col("_tracker.topic").alias("topic") for _ in extra])
-    if posts.isStreaming:
-        raise ValueError(f"a stream can track at most {inline_limit} terms; track larger configurations in batch")
-    # Large configurations: each distinct post token joins the terms whose first
-    # word it is; full matches are reduced to one per post row and tracker on
-    # narrow (row id, tracker) pairs, then joined back to the post rows. Row ids
-    # come from the scan, so a recomputed task gives the same ids.
-    terms = _term_catalog(trackers)
-    rows = posts.withColumn("_row", F.monotonically_increasing_id())
-    exploded = rows.select("_row", tokens.alias("_tokens")).withColumn("_token", F.explode("_tokens"))
-    joined = exploded.join(terms, exploded["_token"] == terms["_anchor"])
+    # Large configurations: each token of a distinct text joins the terms whose
+    # first word it is; full matches are reduced to one per text and tracker and
+    # joined to the posts by text, on which alone they depend.
+    texts = posts.select(F.col(text).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
+    exploded = texts.select("_text", tracking_tokens(F.col("_text")).alias("_tokens")).withColumn("_token", F.explode("_tokens"))
+    joined = exploded.join(_term_catalog(trackers), F.col("_token") == F.col("_anchor"))
     matched = (joined.filter(_matches(F.col("words"), F.col("_tokens")))
-               .select("_row", "tracker", "topic").dropDuplicates(["_row", "tracker"]))
-    labelled = rows.join(matched, "_row")
-    return labelled.select(*posts.columns, F.col("tracker").alias("keyword"),
-                           *(["topic"] if with_topic else []))
+               .select("_text", F.col("tracker").alias("_tracker"), F.col("topic").alias("_topic"))
+               .dropDuplicates(["_text", "_tracker"]))
+    labelled = posts.join(matched, posts[text] == matched["_text"])
+    return labelled.select(*[posts[c] for c in posts.columns], F.col("_tracker").alias("keyword"),
+                           *([F.col("_topic").alias("topic")] if with_topic else []))
 
 
 def filter_originals(posts: DataFrame, lang: str = "en") -> DataFrame:

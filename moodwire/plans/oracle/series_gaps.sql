@@ -1,11 +1,8 @@
--- Minutes inside each keyword's active span of the resolved series with no stored row.
+-- Runs of minutes between a keyword's first and last row of the resolved series with no stored row.
 with r as (
-  select keyword, "timestamp" from series_batches
-  qualify row_number() over (partition by keyword, day, "timestamp" order by batch_id desc) = 1
-), span as (
-  select keyword, min("timestamp") as f, max("timestamp") as l from r group by keyword
-), m as (
-  select keyword, unnest(generate_series(f, l, 60)) as ts from span
+  select distinct keyword, "timestamp" as t from series_batches
+), n as (
+  select keyword, t, (select min(s.t) from r s where s.keyword = r.keyword and s.t > r.t) as following from r
 )
-select keyword, strftime(make_timestamp(ts * 1000000), '%Y%m%d') as day, ts as "timestamp"
-from m where not exists (select 1 from r where r.keyword = m.keyword and r."timestamp" = m.ts)
+select keyword, t + 60 as first_missing, following - 60 as last_missing, (following - t) // 60 - 1 as minutes
+from n where following > t + 60

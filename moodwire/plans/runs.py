@@ -35,8 +35,6 @@ from moodwire.streaming.scoring import run_scoring
 
 DEFAULT_DAY = "20250308"
 DEFAULT_KEYWORDS = ("harbor", "metrofare")
-# The lexicon-built default model travels with each task; bound its size.
-MODEL_LEXICON_LIMIT = 1_000_000
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -144,16 +142,18 @@ def classify_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.classify_sentences(posts_table(spark, tables_dir), scorer)
 
 
+def lexicon_model(spark: SparkSession, tables_dir: str) -> S.LexiconModel:
+    """A sentence model that answers like the lexicon scorer. It travels with each
+    task, as any model does, so the lexicon must fit an executor's memory."""
+    rows = lexicon_table(spark, tables_dir).dropna().toLocalIterator()
+    return S.LexiconModel({r["token"]: int(r["polarity"]) for r in rows})
+
+
 def classify_sentences_model(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """Probabilities and class per sentence from a caller's model, run in Arrow
     batches. ``model`` is a zero-argument loader returning predict(texts); by
     default a model object built from the lexicon table."""
-    if model is None:
-        rows = lexicon_table(spark, tables_dir).limit(MODEL_LEXICON_LIMIT + 1).collect()
-        if len(rows) > MODEL_LEXICON_LIMIT:
-            raise ValueError("lexicon too large to ship as a model; pass a model loader")
-        model = S.LexiconModel({r["token"]: int(r["polarity"]) for r in rows
-                                if r["token"] is not None and r["polarity"] is not None})
+    model = model or lexicon_model(spark, tables_dir)
     return S.classify_sentences(posts_table(spark, tables_dir), S.ModelScorer(model))
 
 
@@ -197,8 +197,19 @@ def score_feed(spark: SparkSession, tables_dir: str, target: str | None = None)
     return read_published(spark, target)
 
 
+def score_feed_model(spark: SparkSession, tables_dir: str, target: str | None = None, model=None) -> DataFrame:
+    """The scoring job with a caller's sentence model, a loader as in
+    ``classify_sentences_model``; the published records read back and decoded."""
+    target = target or work_dir(spark, "log")
+    jobs.score_feed(posts_table(spark, tables_dir), trackers_table(spark, tables_dir), lexicon_table(spark, tables_dir),
+                    target, scorer=S.ModelScorer(model or lexicon_model(spark, tables_dir)))
+    record = F.from_json("value", S.RECORD)
+    return read_published(spark, target).select(record.alias("r"), "topic").select(
+        "r.id", "r.keyword", "topic", "r.text", "r.tags", "r.sentiment", "r.weighted", "r.sentences")
+
+
 def score_feed_stream(spark: SparkSession, tables_dir: str, target: str | None = None,
-                      checkpoint: str | None = None, interruptions: Sequence[float] = (0.5,)) -> DataFrame:
+                      checkpoint: str | None = None, interruptions: Sequence[float] = ()) -> DataFrame:
     """The scoring job as a stream over the landed posts, stopped after each of
     ``interruptions`` seconds and resumed from its checkpoint, then run to the
     end; the published records read back, each once."""
@@ -328,8 +339,11 @@ def upsert_archive(spark: SparkSession, tables_dir: str, root: str | None = None
 
 
 def archive_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Archived post texts of one day."""
-    return upsert_archive(spark, tables_dir).filter(F.col("day") == F.lit(day))
+    """Archived post texts of one day, archived from that day's arrivals."""
+    root = work_dir(spark, "tables")
+    decoded = jobs.decoded_log(messages_table(spark, tables_dir).filter(jobs.day_filter(day)))
+    tables.upsert_archive(jobs.archive_rows(decoded), root, 0)
+    return tables.read_archive(spark, root).filter(F.col("day") == F.lit(day))
 
 
 def aggregate_log(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -420,7 +434,7 @@ def _run_resumed(start, interruptions: Sequence[float]) -> None:
 
 def stream_keyword_sentiment(spark: SparkSession, tables_dir: str, root: str | None = None,
                              checkpoint: str | None = None, topic: str = L.DEFAULT_TOPIC,
-                             watermark: str | None = None, interruptions: Sequence[float] = (0.5,)) -> DataFrame:
+                             watermark: str | None = None, interruptions: Sequence[float] = ()) -> DataFrame:
     """The minute aggregate kept by a stream, stopped and resumed once on the
     way; the stored series read back."""
     root = root or work_dir(spark, "tables")
@@ -439,7 +453,7 @@ def stream_keyword_sentiment_watermark(spark: SparkSession, tables_dir: str, wat
 
 def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None,
                    checkpoint: str | None = None, topic: str = L.DEFAULT_TOPIC,
-                   interruptions: Sequence[float] = (0.5,)) -> DataFrame:
+                   interruptions: Sequence[float] = ()) -> DataFrame:
     """The archive kept by a stream, stopped and resumed once on the way; the
     archive read back."""
     root = root or work_dir(spark, "tables")
@@ -452,11 +466,11 @@ def stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None
 def list_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
                 namespace: str = "sentiment") -> DataFrame:
     """Build the stored tables from the log, name them in the catalog under
-    ``namespace`` and list them: namespace, tableName."""
+    ``namespace`` and list them: namespace, tableName, rows, newestDay."""
     root = root or work_dir(spark, "tables")
     jobs.aggregate_log(spark, messages_table(spark, tables_dir), root)
     tables.register_tables(spark, root, namespace)
-    return tables.list_tables(spark, namespace).select("namespace", "tableName")
+    return tables.list_tables(spark, namespace)
 
 
 # ---- the stored series -------------------------------------------------------------------------
@@ -490,7 +504,9 @@ def replace_current(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 def current_sentiment(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     """The snapshot of the newest stored minute, or of minute ``as_of``."""
-    return agg.current_sentiment(resolved_series(spark, tables_dir), as_of)
+    stored = series_batches_table(spark, tables_dir)
+    minute = F.lit(as_of).cast("long") if as_of is not None else stored.select(F.max("timestamp")).scalar()
+    return agg.current_sentiment(agg.resolve_series(stored.filter(F.col("timestamp") == minute)), as_of)
 
 
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,8 +536,7 @@ def pivot_hourly(spark: SparkSession, tables_dir: str, keywords: Sequence[str] =
 
 def pivot_timeline(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """The minute timeline as one row per minute with columns per listed keyword."""
-    rows = R.timeline(resolved_series(spark, tables_dir))
-    return R.pivot_by_keyword(rows, keywords)
+    return R.pivot_by_keyword(R.with_datetime(resolved_series(spark, tables_dir)), keywords)
 
 
 def export_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -543,7 +558,7 @@ def series_for_keyword_day(spark: SparkSession, tables_dir: str, keyword: str =
 
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minutes inside each keyword's active span with no stored row."""
+    """Runs of minutes inside each keyword's active span with no stored row."""
     return agg.series_gaps(resolved_series(spark, tables_dir))
 
 

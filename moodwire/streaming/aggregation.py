@@ -36,11 +36,10 @@ from moodwire.sources import tables
 
 
 def _scores(log: DataFrame, topic: str) -> DataFrame:
-    j = J.parse_fields(F.col("value"), ["keyword", "sentiment", "weighted"])
-    narrow = of_topic(log, topic).select(
-        *KEYS, "key", "arrival", J.as_string(j["keyword"]).alias("keyword"),
-        J.as_double(j["sentiment"]).alias("sentiment"), J.as_double(j["weighted"]).alias("weighted"))
-    return narrow.filter(F.col("keyword").isNotNull())
+    parsed = J.parse_values(of_topic(log, topic), ["keyword", "sentiment", "weighted"])
+    return parsed.select(
+        *KEYS, "key", "arrival", J.as_string(J.field("keyword")).alias("keyword"),
+        J.as_double(J.field("sentiment")).alias("sentiment"), J.as_double(J.field("weighted")).alias("weighted"))
 
 
 def _aggregates(n_col):
@@ -62,12 +61,12 @@ def minute_aggregate_stream(log: DataFrame, topic: str = DEFAULT_TOPIC, watermar
     scores = _scores(log, topic)
     if watermark is None:
         rows = scores.dropDuplicates(KEYS) if dedupe else scores
-        rows = rows.withColumn("timestamp", batch_time(F.col("arrival")))
+        rows = rows.filter(F.col("keyword").isNotNull()).withColumn("timestamp", batch_time(F.col("arrival")))
         agg = rows.groupBy("keyword", "timestamp").agg(*_aggregates("key"))
     else:
         rows = scores.withWatermark("arrival", watermark)
         rows = rows.dropDuplicatesWithinWatermark(KEYS) if dedupe else rows
-        agg = (rows.groupBy("keyword", F.window("arrival", "60 seconds").alias("w")).agg(*_aggregates("key"))
+        agg = (rows.filter(F.col("keyword").isNotNull()).groupBy("keyword", F.window("arrival", "60 seconds").alias("w")).agg(*_aggregates("key"))
                .withColumn("timestamp", F.unix_seconds(F.col("w.end"))).drop("w"))
     return agg.select("keyword", day_key(F.col("timestamp")).alias("day"), "timestamp", "sentiment", "weighted",
                       "count")
@@ -97,12 +96,25 @@ def caught_up(query: StreamingQuery) -> bool:
         for s in sources)
 
 
-def wait_until_caught_up(query: StreamingQuery, timeout: float = 3600.0, poll: float = 0.2) -> None:
+def takes_limited_files(log: DataFrame) -> bool:
+    """True when a file source behind ``log`` has a limit of files per trigger."""
+    leaves = log._jdf.queryExecution().analyzed().collectLeaves()
+    found = [leaves.apply(i) for i in range(leaves.size())]
+    return any("maxfilespertrigger" in leaf.dataSource().options().toString().lower()
+               for leaf in found if leaf.nodeName() == "StreamingRelation")
+
+
+def wait_until_caught_up(query: StreamingQuery, timeout: float = 3600.0, poll: float = 0.2, limited: bool = False) -> None:
     """Block until ``query`` has processed what its sources held when last polled.
 
     Unlike ``processAllAvailable`` this does not wait for an idle trigger,
-    so a long trigger interval does not delay it.
+    so a long trigger interval does not delay it. It does so where the source
+    takes a limited number of files per trigger: only an idle trigger shows
+    that none are left.
     """
+    if limited:
+        query.processAllAvailable()
+        return
     deadline = time.monotonic() + timeout
     while not caught_up(query):
         if query.exception() is not None:
@@ -117,10 +129,11 @@ def wait_until_caught_up(query: StreamingQuery, timeout: float = 3600.0, poll: f
 class AggregationJob:
     series: StreamingQuery
     archive: StreamingQuery
+    limited: bool = False
 
     def process_all_available(self) -> None:
-        wait_until_caught_up(self.series)
-        wait_until_caught_up(self.archive)
+        wait_until_caught_up(self.series, limited=self.limited)
+        wait_until_caught_up(self.archive, limited=self.limited)
 
     def await_termination(self) -> None:
         self.series.awaitTermination()
@@ -184,7 +197,7 @@ def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint:
     archive = _trigger(of_topic(log, topic).writeStream.option("checkpointLocation", f"{checkpoint}/archive")
                        .foreachBatch(write_archive), trigger)
     with state_partitions(spark, partitions):
-        return AggregationJob(series.start(), archive.start())
+        return AggregationJob(series.start(), archive.start(), takes_limited_files(log))
 
 
 def run_minute_series(spark: SparkSession, log: DataFrame, root: str, checkpoint: str,

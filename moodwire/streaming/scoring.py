@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.scoring import LexiconScorer, encode_messages, score_posts
-from moodwire.sources.log import require_kafka
+from moodwire.sources.log import require_kafka, write_messages
 
 
 def run_scoring(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, target: str, checkpoint: str,
@@ -15,20 +15,26 @@ def run_scoring(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, targe
                 servers: str | None = None) -> StreamingQuery:
     """Start scoring a stream of posts into the log ``target``.
 
-    The plan is stateless and has no shuffle. A folder target uses the file
-    sink, whose commit log makes each record visible once; Kafka is
-    at-least-once, as Kafka sinks are. Trackers and lexicon are read when the
-    job starts and must fit the inline limits (a model scorer has no limit);
-    restart the job to pick up a new configuration.
+    Each micro-batch is scored like a batch of posts, so trackers and lexicon may
+    have any size. In a folder target a batch has a folder of its own and
+    replaces it when it runs again, so each record is visible once; Kafka is
+    at-least-once, as Kafka sinks are. Trackers and lexicon are read when the job
+    starts; restart it to pick up a new configuration. Tie one ``target`` to one
+    ``checkpoint``: batch ids restart with a new checkpoint.
     """
     scorer = scorer or LexiconScorer(lexicon)
-    messages = encode_messages(score_posts(posts, trackers, scorer, with_topic=True))
-    writer = messages.writeStream.option("checkpointLocation", checkpoint)
     if fmt == "kafka":
         require_kafka(posts.sparkSession)
-        writer = writer.format("kafka").option("kafka.bootstrap.servers", servers or target)
-    else:
-        writer = writer.format(fmt).partitionBy("topic").option("path", target)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        messages = encode_messages(score_posts(batch, trackers, scorer, with_topic=True))
+        if fmt == "kafka":
+            write_messages(messages, target, fmt, servers)
+        else:
+            (messages.select("key", "value", "topic").write.mode("overwrite").partitionBy("topic").format(fmt)
+             .save(f"{target}/batch_id={batch_id}"))
+
+    writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     if trigger is None or trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
     else:

@@ -57,6 +57,22 @@ def test_lexicon_join_path_equals_inline_in_scored_posts(spark, tables_dir):
     assert rows(inline) == rows(joined)
 
 
+def test_configurations_of_any_size_change_no_row(spark, tables_dir):
+    """Terms and words that match nothing take tracking and scoring to their join plans."""
+    posts, trackers, lexicon = (read(spark, tables_dir) for read in (runs.posts_table, runs.trackers_table, runs.lexicon_table))
+    more_trackers = trackers.union(spark.range(2100).select(F.format_string("zzterm%d", "id"), F.lit("sentiment")))
+    more_words = lexicon.union(spark.range(1100).select(F.format_string("zzword%d", "id"), F.lit(1)))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    small, large = S.LexiconScorer(lexicon), S.LexiconScorer(more_words)
+    want = rows(S.score_posts(posts, trackers, small)), rows(S.tracker_funnel(posts, trackers, small))
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+        assert rows(S.score_posts(posts, more_trackers, large)) == want[0]
+        assert [tuple(x[:4]) for x in rows(S.tracker_funnel(posts, more_trackers, large))] == [tuple(x[:4]) for x in want[1]]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_model_path_equals_lexicon_path(spark, tables_dir):
     posts, trackers = runs.posts_table(spark, tables_dir), runs.trackers_table(spark, tables_dir)
     lexicon = runs.lexicon_table(spark, tables_dir)
@@ -82,21 +98,6 @@ def test_late_records_do_not_depend_on_chunking(spark, chunk):
     assert rows(L.late_records(messages, chunk=chunk)) == rows(brute.filter("lag_seconds > 3600"))
 
 
-def test_streams_refuse_join_based_paths(spark, tables_dir):
-    import tempfile
-
-    from moodwire.sources.posts import read_posts
-
-    folder = tempfile.mkdtemp(prefix="moodwire-posts-")
-    runs.posts_table(spark, tables_dir).limit(10).write.mode("overwrite").parquet(folder)
-    stream = read_posts(spark, folder, streaming=True)
-    trackers, lexicon = runs.trackers_table(spark, tables_dir), runs.lexicon_table(spark, tables_dir)
-    with pytest.raises(ValueError):
-        TR.track_keywords(stream, trackers, inline_limit=0)
-    with pytest.raises(ValueError):
-        S.score_posts(stream, trackers, S.LexiconScorer(lexicon, inline_limit=0))
-
-
 def test_a_post_matching_two_trackers_gives_two_rows(spark):
     # Made-up trackers and posts for the test.
     trackers = spark.createDataFrame([("alpha", "t"), ("beta", "t"), ("gamma ray", "t")], "tracker string, topic string")

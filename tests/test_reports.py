@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodwire.plans import jobs, runs
@@ -60,7 +61,32 @@ def test_registered_tables_are_listed(spark):
     tables.register_tables(spark, root, "moodwire_listing")
     names = {r.tableName for r in tables.list_tables(spark, "moodwire_listing").collect()}
     assert names == {"keyword_sentiment", "current_keyword_sentiment", "tweet_text", "rejects"}
-    assert spark.table("moodwire_listing.keyword_sentiment").count() == tables.read_series_batches(spark, root).count()
+    jobs.aggregate_log(spark, runs.messages_table(spark, data_dir("sf0.001")), root, batch_id=1)
+    for table, read in (("keyword_sentiment", tables.read_series), ("tweet_text", tables.read_archive),
+                        ("current_keyword_sentiment", tables.read_current), ("rejects", tables.read_rejects)):
+        named, stored = spark.table(f"moodwire_listing.{table}"), read(spark, root)
+        assert named.columns == stored.columns
+        assert named.exceptAll(stored).count() == 0 and stored.exceptAll(named).count() == 0
+
+
+def test_foreign_tables_keep_their_data(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS moodwire_foreign")
+    spark.range(3).write.mode("overwrite").saveAsTable("moodwire_foreign.tweet_text")
+    with pytest.raises(ValueError, match="tweet_text"):
+        tables.register_tables(spark, tempfile.mkdtemp(prefix="moodwire-root-"), "moodwire_foreign")
+    assert spark.table("moodwire_foreign.tweet_text").count() == 3
+    spark.sql("DROP DATABASE moodwire_foreign CASCADE")
+
+
+def test_post_files_that_do_not_fit_are_refused(spark):
+    posts, folder = runs.read_posts(spark, data_dir("sf0.001")), tempfile.mkdtemp(prefix="moodwire-posts-")
+    for wrong in (posts.drop("is_retweet"), posts.withColumn("author_id", F.col("author_id").cast("string"))):
+        posts.limit(5).write.mode("overwrite").parquet(folder)
+        assert read_posts(spark, folder).count() == 5
+        wrong.limit(5).write.mode("append").parquet(folder)
+        for streaming in (False, True):
+            with pytest.raises(ValueError, match="does not fit"):
+                read_posts(spark, folder, streaming=streaming)
 
 
 def test_posts_stream_reads_the_same_rows(spark):
@@ -109,8 +135,6 @@ def test_tracker_funnel_agrees_with_the_stage_queries(spark):
 
 
 def test_kafka_paths_say_when_the_connector_is_missing(spark):
-    import pytest
-
     from moodwire.sources.log import read_log
 
     try:
@@ -128,16 +152,8 @@ def test_series_gaps_equal_a_brute_force_listing(spark):
     # Made-up minute rows for the test: one keyword across midnight, one with a single minute.
     rows = [("a", 86400 - 180), ("a", 86400 - 60), ("a", 86400 + 120), ("b", 500 * 60)]
     resolved = spark.createDataFrame(rows, "keyword string, timestamp long")
-    got = sorted((r.keyword, r.timestamp, r.day) for r in series_gaps(resolved).collect())
-    want = []
-    for k in ("a", "b"):
-        ts = sorted(t for kk, t in rows if kk == k)
-        stored = set(ts)
-        want += [(k, t) for t in range(ts[0], ts[-1] + 1, 60) if t not in stored]
-    assert [(k, t) for k, t, _ in got] == sorted(want)
-    assert [d for _, t, d in got] == ["19700101" if t < 86400 else "19700102" for _, t, _ in got]
-    real = runs.series_gaps(spark, data_dir("sf0.01"))
-    assert real.join(runs.resolve_series(spark, data_dir("sf0.01")), ["keyword", "timestamp"]).count() == 0
+    assert sorted(map(tuple, series_gaps(resolved).collect())) == [
+        ("a", 86400 - 120, 86400 - 120, 1), ("a", 86400, 86400 + 60, 2)]
 
 
 def test_json_lines_export_equals_the_array_export(spark):

@@ -119,6 +119,31 @@ def test_scoring_stream_equals_batch_and_survives_restart(spark):
     assert _decoded(read_published(spark, target)) == _decoded(batch)
 
 
+def test_scoring_stream_with_a_large_configuration(spark):
+    from moodwire.operators.scoring import LexiconScorer
+
+    tables_dir = data_dir("odd")
+    target, checkpoint = tempfile.mkdtemp(prefix="moodwire-log-"), tempfile.mkdtemp(prefix="moodwire-cp-")
+    trackers, lexicon = runs.trackers_table(spark, tables_dir), runs.lexicon_table(spark, tables_dir)
+    more = trackers.union(spark.range(2100).select(F.format_string("zzterm%d", "id"), F.lit("sentiment")))
+    stream = runs.read_post_files(spark, os.path.join(tables_dir, "posts.parquet"), streaming=True)
+    run_scoring(stream, more, lexicon, target, checkpoint, scorer=LexiconScorer(lexicon, inline_limit=0)).awaitTermination()
+    assert _decoded(read_published(spark, target)) == _decoded(runs.score_feed(spark, tables_dir))
+
+
+def test_waiting_covers_files_read_one_per_trigger(spark):
+    log = spark.read.parquet(os.path.join(data_dir("sf0.001"), "messages.parquet"))
+    landing = os.path.dirname(split_files(spark, log, 5)[0])
+    root, checkpoint = tempfile.mkdtemp(prefix="moodwire-root-"), tempfile.mkdtemp(prefix="moodwire-cp-")
+    job = A.run_aggregation(spark, read_log(spark, landing, streaming=True, max_files_per_trigger=1), root, checkpoint, trigger="1 second")
+    try:
+        job.process_all_available()
+    finally:
+        job.stop()
+    whole = runs.keyword_sentiment(spark, data_dir("sf0.001"))
+    assert sorted(map(tuple, tables.read_series(spark, root).collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_encoded_messages_decode_to_the_scored_rows(spark):
     tables_dir = data_dir("sf0.01")
     scored = runs.score_posts(spark, tables_dir)
