@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.time import datetime_key
+from moodwire.functions.text import NEGATIONS, clean_text, split_sentences, tokenize
+from moodwire.functions.time import datetime_key, hour_key
 from moodwire.functions.time import time_keys as keys_of
 
 
@@ -80,3 +81,37 @@ def query_view(spark: SparkSession, rows: DataFrame, sql: str, view: str = "keyw
     """Name ``rows`` as a temporary view and answer ``sql`` over it."""
     rows.createOrReplaceTempView(view)
     return spark.sql(sql)
+
+
+def sentiment_shifts(minutes: DataFrame, hours: int = 24) -> DataFrame:
+    """Each keyword's hours next to the ``hours`` clock hours before them: keyword,
+    datetime, count, sentiment, previous_count, previous_sentiment.
+
+    Means weigh the minute means by their counts and are not rounded. Minutes are
+    first summed by hour, so the window runs over few rows per keyword.
+    """
+    hour = F.floor(F.col("timestamp") / 3600)
+    summed = minutes.groupBy("keyword", hour.alias("_hour")).agg(
+        F.sum(F.col("count").cast("long")).alias("count"), F.sum(F.col("count") * F.col("sentiment")).alias("_total"))
+    before = Window.partitionBy("keyword").orderBy("_hour").rangeBetween(-hours, -1)
+    mean = lambda total, count: F.try_divide((total * 1000).cast("double"), (count * 1000).cast("double"))
+    return summed.select(
+        "keyword", hour_key(F.col("_hour") * 3600).alias("datetime"), "count", mean(F.col("_total"), F.col("count")).alias("sentiment"),
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("previous_count"),
+        mean(F.sum("_total").over(before), F.sum("count").over(before)).alias("previous_sentiment"))
+
+
+def sentiment_drivers(tracked: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The words behind each keyword's daily sentiment: keyword, day, token, uses, effect.
+
+    ``tracked`` has keyword, day and text, one row per kept post and keyword. A
+    word's effect is the sum of its polarity over its uses, with the sign flipped
+    after a negation.
+    """
+    sentences = tracked.select("keyword", "day", F.explode(split_sentences(clean_text(F.col("text")))).alias("_sentence"))
+    tokens = sentences.select("keyword", "day", tokenize(F.col("_sentence")).alias("_tokens"))
+    placed = tokens.select("keyword", "day", "_tokens", F.posexplode("_tokens").alias("_at", "token"))
+    flipped = F.coalesce(F.get("_tokens", F.col("_at") - 1).isin(*NEGATIONS), F.lit(False))
+    words = placed.select("keyword", "day", "token", F.when(flipped, -1).otherwise(1).alias("_sign"))
+    return words.join(lexicon, "token").groupBy("keyword", "day", "token").agg(
+        F.count("*").alias("uses"), F.sum((F.col("_sign") * F.col("polarity")).cast("long")).alias("effect"))

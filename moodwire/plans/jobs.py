@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions import json as J
+from moodwire.functions.scores import post_sentiment, post_weighted, rounded_mean
+from moodwire.functions.text import clean_text, hashtags_from_text, split_sentences
 from moodwire.functions.time import batch_time, datetime_key, day_key
 from moodwire.operators.aggregate import current_sentiment, keyword_sentiment, rollup
-from moodwire.operators.log import DEFAULT_TOPIC, KEYS, numeric_id, of_topic
-from moodwire.operators.scoring import LexiconScorer, encode_messages, score_posts
+from moodwire.operators.log import DEFAULT_TOPIC, KEYS, decode, numeric_id, of_topic
+from moodwire.operators.scoring import LexiconScorer, encode_messages, score_posts, with_scored_sentences
 from moodwire.sources import tables
 from moodwire.sources.log import write_messages
 
@@ -121,3 +123,24 @@ def score_feed(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, target
     scorer = scorer or LexiconScorer(lexicon)
     scored = score_posts(posts, trackers, scorer, with_topic=True)
     write_messages(encode_messages(scored), target, fmt)
+
+
+def rescore_log(messages: DataFrame, scorer, target: str, topic: str = DEFAULT_TOPIC, fmt: str = "parquet") -> DataFrame:
+    """Score the texts of the log's accepted records anew and publish the records to
+    ``target``. Returns the minute series of the new scores next to the published
+    ones: keyword, day, timestamp, sentiment, weighted, published_sentiment,
+    published_weighted, count."""
+    records = decode(messages, ["keyword", "sentiment", "weighted", "text"], ["key", "arrival"], topic)
+    split = records.filter(F.col("keyword").isNotNull()).withColumn("_sents", split_sentences(clean_text(F.col("text"))))
+    scored = with_scored_sentences(split, scorer).select(
+        "topic", "key", "keyword", "text", "arrival", F.col("_scored").alias("sentences"),
+        post_sentiment(F.col("_scored")).alias("sentiment"), post_weighted(F.col("_scored")).alias("weighted"),
+        F.col("sentiment").alias("published_sentiment"), F.col("weighted").alias("published_weighted"))
+    record = F.struct(numeric_id(F.col("key")).alias("id"), "keyword", "text", hashtags_from_text(F.col("text")).alias("tags"),
+                      "sentiment", "weighted", "sentences")
+    write_messages(scored.select("key", F.to_json(record, {"ignoreNullFields": "false"}).alias("value"), "topic"), target, fmt)
+    minutes = scored.withColumn("timestamp", batch_time(F.col("arrival"))).groupBy("keyword", "timestamp").agg(
+        *[rounded_mean(F.col(c)).alias(c) for c in ("sentiment", "weighted", "published_sentiment", "published_weighted")],
+        F.count("key").cast("int").alias("count"))
+    return minutes.select("keyword", day_key(F.col("timestamp")).alias("day"), "timestamp", "sentiment", "weighted",
+                          "published_sentiment", "published_weighted", "count")

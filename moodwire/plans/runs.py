@@ -46,6 +46,11 @@ def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_post_files(spark, _path(tables_dir, "posts"))
 
 
+def read_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed posts of ``tables_dir`` as a stream of files."""
+    return read_post_files(spark, _path(tables_dir, "posts"), streaming=True)
+
+
 def trackers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tracker configuration: tracker, topic."""
     return spark.read.schema(TRACKERS).parquet(_path(tables_dir, "trackers"))
@@ -217,7 +222,7 @@ def score_feed_stream(spark: SparkSession, tables_dir: str, target: str | None =
     checkpoint = checkpoint or work_dir(spark, "scoring-checkpoint")
     trackers, lexicon = trackers_table(spark, tables_dir), lexicon_table(spark, tables_dir)
     for seconds in (*interruptions, None):
-        posts = read_post_files(spark, _path(tables_dir, "posts"), streaming=True)
+        posts = read_posts_stream(spark, tables_dir)
         query = run_scoring(posts, trackers, lexicon, target, checkpoint)
         if seconds is None:
             query.awaitTermination()
@@ -566,3 +571,37 @@ def time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored batch time with its day, hour and date-time keys."""
     return R.time_keys(series_batches_table(spark, tables_dir))
 
+
+def sentiment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword's hourly sentiment and volume next to the 24 hours before."""
+    return R.sentiment_shifts(keyword_sentiment(spark, tables_dir))
+
+
+def sentiment_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon words that raised or lowered each keyword's daily sentiment."""
+    tracked = TR.track_keywords(TR.filter_originals(posts_table(spark, tables_dir)), trackers_table(spark, tables_dir))
+    rows = tracked.select("keyword", day_key(batch_time(F.col("arrival"))).alias("day"), "text")
+    return R.sentiment_drivers(rows, lexicon_table(spark, tables_dir))
+
+
+def rescore_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The log scored again with the current lexicon, next to its published scores."""
+    scorer = S.LexiconScorer(lexicon_table(spark, tables_dir))
+    return jobs.rescore_log(messages_table(spark, tables_dir), scorer, target or work_dir(spark, "rescored"))
+
+
+POSTS_PER_DAY = """
+    SELECT s.keyword, s.day, s.minutes, s.messages, coalesce(t.posts, 0) AS posts
+    FROM (SELECT keyword, day, count(*) AS minutes, sum(count) AS messages FROM {0}.keyword_sentiment GROUP BY keyword, day) s
+    LEFT JOIN (SELECT keyword, day, count(*) AS posts FROM {0}.tweet_text GROUP BY keyword, day) t
+    ON s.keyword = t.keyword AND s.day = t.day"""
+
+
+def query_stored_tables(spark: SparkSession, tables_dir: str, sql: str | None = None, namespace: str = "sentiment") -> DataFrame:
+    """Aggregate the log twice into the same tables, name them, and answer ``sql`` over
+    them; by default minutes, messages and archived posts per keyword and day."""
+    root = work_dir(spark, "tables")
+    for batch_id in (0, 1):
+        jobs.aggregate_log(spark, messages_table(spark, tables_dir), root, batch_id=batch_id)
+    tables.register_tables(spark, root, namespace)
+    return spark.sql(sql or POSTS_PER_DAY.format(f"`{namespace}`"))
