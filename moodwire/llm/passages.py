@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
 
-from moodwire.llm.tables import row_key
+from moodwire.llm.tables import row_key, saved
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 WORD = re.compile(r"\S+\s*")
@@ -124,10 +124,11 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     one document and get the same result; a null doc_id comes before all others.
     """
     found = sentence_runs(docs, min_words)
+    # Hashes alone are counted first: few occur twice, and only those move with their places.
+    again = saved(found.join(found.groupBy("run").count().where("count > 1").select("run"), "run"))
     place = F.struct("doc_id", "text_hash", "start")
-    first = found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first <> last").select("run", "first")
-    repeated = found.join(first, "run").where(~place.eqNullSafe(F.col("first")))
+    first = again.groupBy("run").agg(F.min(place).alias("first"))
+    repeated = again.join(first, "run").where(~place.eqNullSafe(F.col("first")))
     covered = repeated.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
     joined = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(covered, "key", "left")
     cut = joined.withColumn("cut", without(F.when(F.col("covered").isNotNull(), F.col("row.text")), F.col("covered")))
