@@ -20,19 +20,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from moodwire.llm.lexicon import Lexicon, build
 from moodwire.llm.shared import share_file
+from moodwire.llm.tables import saved
 from moodwire.llm.tokenizer import encode_words, load_tokenizer, word_groups
 
 LEXICON_WORDS = 100_000
 """Frequent words that the lexicon holds."""
 LEXICON_WORD_BYTES = 32
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 500_000
 """Most words an executor process remembers besides; beyond that it starts afresh."""
-COUNTED_WORDS = 500_000
+MOST_COUNTED = 100_000
+"""Words that occur at least this often are equally frequent."""
+COUNTED_WORDS = 300_000
 """Distinct words that a task counts before it hands its counts on."""
+DECODED_TEXTS = 200
+"""Texts decoded at a time."""
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[bytes]:
-    """The `size` most frequent words of at most 32 bytes in all of `docs` (text)."""
+    """At most `size` of the most frequent words of up to 32 bytes in all of `docs` (text): all words
+    that occur at least so often. Words that occur once are never frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> pa.RecordBatch:
@@ -49,8 +55,16 @@ def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[bytes]:
         yield packed()
 
     counted = docs.select("text").mapInArrow(count, "word binary, n long").where(F.octet_length("word") <= LEXICON_WORD_BYTES)
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [bytes(row["word"]) for row in top.select("word").collect()]
+    repeated = saved(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    # The driver reads no more than `size` words: those above the least count that few enough reach.
+    sizes = repeated.groupBy(F.least("n", F.lit(MOST_COUNTED)).alias("n")).agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect()
+    least, total = MOST_COUNTED + 1, 0
+    for row in sizes:
+        total += row["words"]
+        if total > size:
+            break
+        least = row["n"]
+    return [bytes(row["word"]) for row in repeated.where(F.col("n") >= least).select("word").collect()]
 
 
 class WordIds:
@@ -110,11 +124,30 @@ def encode_texts(texts: pa.Array, known: WordIds) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(values, pa.int32()))
 
 
+@lru_cache(maxsize=1)
+def token_texts(definition: str) -> pa.Array:
+    tokenizer = load_tokenizer(definition)
+    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
+
+
+def decode_ids(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The tokens of each list of ids, joined by spaces."""
+    parts = []
+    for low in range(0, len(lists), DECODED_TEXTS):
+        part = lists.slice(low, DECODED_TEXTS)
+        lengths = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(part.flatten())), " "))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 class BytePairCoder:
     """Encodes and decodes text columns with the tokenizer of `tokenizer_file`.
 
     `docs` (text) are the texts whose frequent words the lexicon holds; they decide the speed, not
-    the result. An empty table gives an empty lexicon.
+    the result. An empty table gives an empty lexicon. Token ids leave out special tokens around a
+    text; null and empty texts have none. Decoded text is the tokens joined by spaces, special ones
+    included.
     """
 
     def __init__(self, docs: DataFrame, tokenizer_file: str):
@@ -128,28 +161,30 @@ class BytePairCoder:
         spark.sparkContext.addFile(share_file(spark, self.lexicon_file, packed.getvalue()))
 
     def encode(self, text: Column) -> Column:
-        """Token ids (array of int) of each whole text, without special tokens around it; null and
-        empty texts have none."""
-        definition, file = self.definition, self.lexicon_file
-
-        @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield encode_texts(texts, word_ids(definition.value, file))
-
-        return encode(text)
+        """The token ids (array of int) of each whole text."""
+        return self.round_trip(text, decoded=False)["ids"]
 
     def decode(self, ids: Column) -> Column:
-        """The text of token ids: the tokens joined by spaces, special ones included."""
+        """The text of token ids."""
         definition = self.definition
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = load_tokenizer(definition.value)
-            tokens = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
             for lists in batches:
-                offsets = lists.offsets
-                values = tokens.take(lists.values)
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, values), " ")
+                yield decode_ids(lists, token_texts(definition.value))
 
         return decode(ids)
+
+    def round_trip(self, text: Column, decoded: bool = True) -> Column:
+        """A struct of the token ids of each whole text (ids) and the text they decode to (decoded),
+        in one pass over the texts."""
+        definition, file = self.definition, self.lexicon_file
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                ids = encode_texts(texts, word_ids(definition.value, file))
+                back = decode_ids(ids, token_texts(definition.value)) if decoded else pa.nulls(len(ids), pa.string())
+                yield pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
+
+        return code(text)

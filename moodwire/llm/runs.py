@@ -30,7 +30,7 @@ def tokenizer_file() -> str:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its text after passages that occurred before are cut out."""
-    return drop_repeated_passages(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "removed_chars")
+    return drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,10 +74,10 @@ def byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
     documents = read_table(spark, tables_dir, "documents")
     coder = BytePairCoder(documents, tokenizer_file())
-    encoded = documents.select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = documents.select("doc_id", coder.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

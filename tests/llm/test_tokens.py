@@ -24,12 +24,14 @@ def tokenizer():
 def test_ids_and_decoded_text_equal_the_tokenizers(spark, tokenizer):
     docs = documents(spark, TEXTS, clashing=True)
     coder = BytePairCoder(docs, tokenizer_file())
-    rows = docs.select("text", coder.encode(F.col("text")).alias("ids")).withColumn("decoded", coder.decode(F.col("ids"))).collect()
+    rows = docs.select("text", coder.encode(F.col("text")).alias("ids")).withColumn("decoded", coder.decode(F.col("ids"))).withColumn(
+        "both", coder.round_trip(F.col("text"))).collect()
     assert len(rows) == len(TEXTS)
     for r in rows:
         ids = tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["ids"] == ids
         assert r["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+        assert (r["both"]["ids"], r["both"]["decoded"]) == (ids, r["decoded"])
 
 
 def test_encoding_with_an_empty_lexicon(spark, tokenizer):
@@ -52,8 +54,9 @@ def test_counts_when_few_words_are_remembered(monkeypatch, tokenizer):
 
 
 def test_frequent_words(spark):
-    docs = documents(spark, ["b a a", "a b c", None, "x" * 40 + " " + "x" * 40])
-    assert frequent_words(docs, 2) == [b"a", b"b"]
+    docs = documents(spark, ["b a a d", "a b c d", None, "x" * 40 + " " + "x" * 40])
+    assert sorted(frequent_words(docs, 9)) == [b"a", b"b", b"d"]
+    assert frequent_words(docs, 2) == [b"a"]  # two more words are equally frequent
 
 
 def test_lexicon_finds_exactly_its_words():
