@@ -43,8 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, and a digest of the text that these decode to."""
     coder = BytePairCoder(docs, tokenizer_file())
-    encoded = docs.withColumn("token_ids", coder.encode(F.col("text")))
-    return encoded.withColumn("decoded_sha256", F.sha2(coder.decode(F.col("token_ids")), 256))
+    coded = docs.withColumn("coded", coder.round_trip(F.col("text")))
+    return coded.select(*docs.columns, F.col("coded.ids").alias("token_ids"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
