@@ -102,13 +102,15 @@ class ClassifierChain:
 
     def __init__(self, rows: DataFrame, categories: tuple[str, ...] = CATEGORIES):
         self.models: list[tuple[np.ndarray, float]] = []
+        # The training rows are bounded and read dozens of times: one part per core is enough.
+        rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
         rows = saved(rows.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS))))
         for number, category in enumerate(categories):
             self.models.append(self._fit(rows, category))
             if number + 1 < len(categories):
                 parts = [self._with_probability(rows.where(F.col("fold") == k), self._fit(rows.where(F.col("fold") != k), category))
                          for k in range(FOLDS)]
-                rows = saved(reduce(DataFrame.union, parts))
+                rows = saved(reduce(DataFrame.union, parts).coalesce(rows.sparkSession.sparkContext.defaultParallelism))
 
     @staticmethod
     def _fit(rows: DataFrame, category: str) -> tuple[np.ndarray, float]:
