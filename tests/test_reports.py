@@ -171,3 +171,42 @@ def test_json_lines_export_equals_the_array_export(spark):
         with open(os.path.join(folder, name)) as fh:
             lines += [json.loads(line) for line in fh if line.strip()]
     assert lines == json.loads(export_current(snapshot).first().json)
+
+
+def test_shifts_compare_an_hour_with_the_day_before_it(spark):
+    from moodwire.operators.reports import sentiment_shifts
+
+    # Made-up minute rows for the test: (hour, count, sentiment) of one keyword.
+    rows = [("k", h * 3600 + 60, n, s) for h, n, s in [(0, 1, 0.5), (1, 3, None), (24, 2, -1.0), (25, 1, 0.0), (90, 4, 1.0)]]
+    minutes = spark.createDataFrame(rows, "keyword string, timestamp long, count int, sentiment double").withColumn(
+        "sentiment", F.col("sentiment").cast("decimal(4,3)"))
+    got = sorted(tuple(r)[1:] for r in sentiment_shifts(minutes).collect())
+    assert got == [("1970010100", 1, 0.5, 0, None), ("1970010101", 3, None, 1, 0.5), ("1970010200", 2, -1.0, 4, 0.125),
+                   ("1970010201", 1, 0.0, 5, -0.4), ("1970010418", 4, 1.0, 0, None)]
+
+
+def test_drivers_count_negated_words_against_their_polarity(spark):
+    from moodwire.operators.reports import sentiment_drivers
+
+    # Made-up posts and lexicon for the test.
+    posts = spark.createDataFrame([("k", "20240101", "Good. Not good, good!"), ("k", "20240102", "no. BAD #bad"), ("k", "20240102", None)],
+                                  "keyword string, day string, text string")
+    lexicon = spark.createDataFrame([("good", 1), ("bad", -2), ("fine", 1)], "token string, polarity int")
+    assert sorted(map(tuple, sentiment_drivers(posts, lexicon).collect())) == [("k", "20240101", "good", 3, 1), ("k", "20240102", "bad", 2, -4)]
+
+
+def test_rescoring_keeps_the_published_series(spark):
+    scored = runs.rescore_log(spark, data_dir("odd"))
+    published = scored.select("keyword", "day", "timestamp", F.col("published_sentiment").alias("sentiment"),
+                              F.col("published_weighted").alias("weighted"), "count")
+    series = runs.keyword_sentiment(spark, data_dir("odd"))
+    assert published.exceptAll(series).count() == 0 and series.exceptAll(published).count() == 0
+
+
+def test_stored_tables_answer_sql_over_each_key_once(spark):
+    got = runs.query_stored_tables(spark, data_dir("sf0.001"), namespace="moodwire_sql")
+    series = runs.keyword_sentiment(spark, data_dir("sf0.001"))
+    archive = runs.upsert_archive(spark, data_dir("sf0.001")).groupBy("keyword", "day").agg(F.count("*").alias("posts"))
+    want = series.groupBy("keyword", "day").agg(F.count("*").alias("minutes"), F.sum("count").alias("messages")).join(
+        archive, ["keyword", "day"], "left").fillna(0, ["posts"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
