@@ -104,7 +104,8 @@ _VIEW_COMMENT = "Stored table at its latest state"
 def register_tables(spark: SparkSession, root: str, namespace: str = "sentiment") -> None:
     """Name the stored tables of ``root`` in the session catalog under ``namespace``.
 
-    Each name is a view that holds every key once, as last written. A view made
+    Each name is a view that holds every key once, as last written; register again
+    once a table that was empty has its first rows. A view made
     here before is pointed at ``root``; any other table or view of that name is
     left alone and raises an error.
     """
@@ -119,6 +120,9 @@ def register_tables(spark: SparkSession, root: str, namespace: str = "sentiment"
         # Partition values are read from folder names, whose types Spark guesses.
         typed = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
         rows = f"(SELECT {typed} FROM parquet.`{table_path(root, table)}`)"
+        if not spark.read.schema(schema).parquet(table_path(root, table)).inputFiles():
+            none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+            rows = f"(SELECT {none} WHERE false)"
         spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_VIEW_COMMENT}' AS {_VIEW_SQL[table].format(rows=rows)}")
 
 
