@@ -26,7 +26,7 @@ from moodwire.llm.tokenizer import encode_words, load_tokenizer, word_groups
 LEXICON_WORDS = 100_000
 """Frequent words that the lexicon holds."""
 LEXICON_WORD_BYTES = 32
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 400_000
 """Most words an executor process remembers besides; beyond that it starts afresh."""
 MOST_COUNTED = 100_000
 """Words that occur at least this often are equally frequent."""
@@ -34,6 +34,8 @@ COUNTED_WORDS = 300_000
 """Distinct words that a task counts before it hands its counts on."""
 DECODED_TEXTS = 200
 """Texts decoded at a time."""
+CODED_TEXTS = 1000
+"""Texts whose ids and decoded text are handed on at a time."""
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[bytes]:
@@ -182,7 +184,7 @@ class BytePairCoder:
 
         @F.arrow_udf("ids array<int>, decoded string")
         def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
+            for texts in (batch.slice(low, CODED_TEXTS) for batch in batches for low in range(0, len(batch), CODED_TEXTS)):
                 ids = encode_texts(texts, word_ids(definition.value, file))
                 back = decode_ids(ids, token_texts(definition.value)) if decoded else pa.nulls(len(ids), pa.string())
                 yield pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
