@@ -200,7 +200,7 @@ def test_rescoring_keeps_the_published_series(spark):
     published = scored.select("keyword", "day", "timestamp", F.col("published_sentiment").alias("sentiment"),
                               F.col("published_weighted").alias("weighted"), "count")
     series = runs.keyword_sentiment(spark, data_dir("odd"))
-    assert published.exceptAll(series).count() == 0 and series.exceptAll(published).count() == 0
+    assert sorted(map(repr, published.collect())) == sorted(map(repr, series.collect()))
 
 
 def test_stored_tables_answer_sql_over_each_key_once(spark):
