@@ -130,10 +130,9 @@ def list_tables(spark: SparkSession, namespace: str = "sentiment") -> DataFrame:
     """The stored tables named in ``namespace``: namespace, tableName, the number of
     rows, and the newest day for tables kept by day."""
     found = {r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{namespace}`").filter("NOT isTemporary").collect()}
-    counts = [spark.table(f"{namespace}.{table}").select(
-        F.lit(namespace).alias("namespace"), F.lit(table).alias("tableName"),
-        (F.col("day") if "day" in parts else F.lit(None).cast("string")).alias("day")).groupBy("namespace", "tableName").agg(
-            F.count("*").alias("rows"), F.max("day").alias("newestDay"))
+    counts = [spark.table(f"{namespace}.{table}").agg(
+        F.count("*").alias("rows"), (F.max("day") if "day" in parts else F.lit(None).cast("string")).alias("newestDay")).select(
+            F.lit(namespace).alias("namespace"), F.lit(table).alias("tableName"), "rows", "newestDay")
         for table, (_, parts) in _LAYOUT.items() if table in found]
     return reduce(DataFrame.unionByName, counts)
 
