@@ -1,8 +1,9 @@
 """Remove passages that occurred before, in the same document or an earlier one.
 
-Each text is cut into sentences, and every run of consecutive sentences that holds enough words
-is hashed. Where a hash occurs more than once in the corpus, the occurrence in the smallest
-(doc_id, position) stays, and the sentences that any other occurrence covers are removed.
+Each text is cut at sentence and line ends, and in long sentences after words that their hashes
+select. Runs between these cuts that hold enough words are hashed. Where a hash occurs more than once in the corpus, the occurrence in the smallest
+(doc_id, position) stays, and what any other occurrence covers is removed. Of a passage that starts
+or ends inside a sentence, the few words before its first cut and after its last one stay.
 """
 
 from __future__ import annotations
@@ -22,57 +23,81 @@ from moodwire.llm.tables import row_key, saved
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 WORD = re.compile(r"\S+\s*")
-LONG_SENTENCE = 30
-"""Longer sentences, in words, are cut further: after words that their own hash selects, so that
-the same passage is cut alike wherever it stands, also in text without sentence ends."""
-CUT_ONE_IN = 8
+WINDOW = 16
+"""Most words between two cuts. With runs of `min_words`, every repeated passage of at least
+`min_words` + 2 * WINDOW - 1 words is found, wherever it starts and ends."""
+
+
+def word_cuts(words: list[str]) -> set[int]:
+    """The numbers of words after which the words themselves ask for a cut: at sentence ends, and in
+    every window of words without one after the word with the smallest hash. The words of a window
+    decide alone, so the same passage is cut alike wherever it stands."""
+    ends = [i for i, word in enumerate(words, 1) if word[-1] in ".!?"]
+    cuts, start = set(ends), 0
+    for end in [*ends, len(words) + 1]:
+        if end - 1 - start >= WINDOW:
+            hashes = [crc32(word.encode("utf-8", "surrogatepass")) for word in words[start:end - 1]]
+            least = -1
+            for last in range(WINDOW - 1, len(hashes)):
+                if least <= last - WINDOW:
+                    least = min(range(last, last - WINDOW, -1), key=hashes.__getitem__)
+                elif hashes[last] <= hashes[least]:
+                    least = last
+                cuts.add(start + least + 1)
+        start = end
+    return cuts
 
 
-def sentences(text: str) -> list[tuple[int, int, list[str]]]:
-    """(start, end, words) of each sentence; together they cover the text without gaps."""
-    found, start = [], 0
+def sentences(text: str, cuts: set[int] | None = None) -> list[tuple[int, int, list[str]]]:
+    """(start, end, words) of each sentence, line or part of one; together they cover the text without
+    gaps. `cuts` are the text's word cuts, if known."""
+    cuts = word_cuts(text.split()) if cuts is None else cuts
+    found, start, count = [], 0, 0
     for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
         words = text[start:end].split()
-        if len(words) > LONG_SENTENCE:
-            part, at = [], start
-            for word in WORD.finditer(text, start, end):
-                part.append(word[0].rstrip())
-                if crc32(part[-1].encode("utf-8", "surrogatepass")) % CUT_ONE_IN == 0:
-                    found.append((at, word.end(), part))
-                    part, at = [], word.end()
-            if part:
-                found.append((at, end, part))
+        inner = [i for i in range(1, len(words)) if count + i in cuts]
+        if inner:
+            ends, at = [m.end() for m in WORD.finditer(text, start, end)], 0
+            for i in inner:
+                found.append((start, ends[i - 1], words[at:i]))
+                start, at = ends[i - 1], i
+            found.append((start, end, words[at:]))
         elif words:
             found.append((start, end, words))
-        start = end
+        start, count = end, count + len(words)
     return found
 
 
 def runs(text: str, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, start, end) of the runs: from each sentence forward and from each backward, the
-    shortest run of two or more sentences with at least `min_words` words. Their union covers a
-    repeated passage to both of its ends. Spacing between words doesn't matter."""
-    parts = sentences(text)
+    """(hash, start, end) of the runs: from each cut forward and from each backward, the shortest run
+    with at least `min_words` words. Where it ends at a mere line end, the shortest that ends at a word
+    cut is added, so that spacing and line ends don't matter."""
+    cuts = word_cuts(text.split())
+    parts = sentences(text, cuts)
     joined = [" ".join(words).encode("utf-8", "surrogatepass") for _, _, words in parts]
     total = [0]
     for _, _, words in parts:
         total.append(total[-1] + len(words))
-    pairs, last = set(), 1
+    fixed = [n in cuts for n in total]
+    pairs, last = set(), 0
     for first in range(len(parts)):
-        last = max(last, first + 1)
-        while last < len(parts) and total[last + 1] - total[first] < min_words:
+        while last < len(parts) and total[last] - total[first] < min_words:
             last += 1
-        if last == len(parts):
+        if total[last] - total[first] < min_words:
             break
         pairs.add((first, last))
+        if not fixed[last] and (further := next((i for i in range(last, len(total)) if fixed[i]), None)):
+            pairs.add((first, further))
     first = 0
-    for last in range(1, len(parts)):
-        while first + 1 < last and total[last + 1] - total[first + 1] >= min_words:
+    for last in range(1, len(total)):
+        while total[last] - total[first + 1] >= min_words:
             first += 1
-        if total[last + 1] - total[first] >= min_words:
+        if total[last] - total[first] >= min_words:
             pairs.add((first, last))
+            if not fixed[first] and (further := next((i for i in range(first, 0, -1) if fixed[i]), None)):
+                pairs.add((further, last))
     for first, last in pairs:
-        yield xxhash.xxh64_intdigest(b" ".join(joined[first:last + 1])), parts[first][0], parts[last][1]
+        yield xxhash.xxh64_intdigest(b" ".join(joined[first:last])), parts[first][0], parts[last - 1][1]
 
 
 def sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 
-from moodwire.llm.passages import drop_repeated_passages, sentences
+from moodwire.llm.passages import drop_repeated_passages, runs, sentences
 from tests.llm.helpers import ODD, documents, prose
 
 
@@ -30,6 +30,25 @@ def test_passages_without_sentence_ends(spark):
     assert len(left) < 180 + 40
 
 
+def test_passages_inside_running_sentences_are_found():
+    rng = random.Random(6)
+    for n in [*range(51, 61)] * 30:
+        passage, *own = (prose(rng, k) for k in (n, 40, 40, 40, 40))
+        glued = " ".join([own[0].rstrip("."), passage.rstrip("."), own[1]])
+        wrapped = " ".join([own[2].replace(".", ""), passage.replace(" ", "\n", 2), own[3]])
+        assert {r[0] for r in runs(glued, 20)} & {r[0] for r in runs(wrapped, 20)}
+
+
+def test_a_paragraph_comes_again_in_text_without_sentence_ends(spark):
+    rng = random.Random(7)
+    first, second, *own = (prose(rng, n).replace(".", "") for n in (25, 27, 90, 90, 90))
+    passage = f"{first}. {second}."
+    found = drop_repeated_passages(documents(spark, [f"{own[0]}.\n\n{passage}", f"{own[1]} {passage[:-1]} {own[2]}"])).orderBy("doc_id").collect()
+    assert found[0]["removed_chars"] == 0
+    left = found[1]["text"].split()
+    assert set(own[1].split()) | set(own[2].split()) <= set(left) and len(left) <= 180 + 30
+
+
 def test_sentences_cover_the_text():
     text = "  One. Two two!\n\nThree " + "many words " * 50 + "\n"
     parts = sentences(text)
