@@ -11,6 +11,7 @@ article are content even where another page repeats them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import groupby
 from html.parser import HTMLParser
 
@@ -29,25 +30,30 @@ SLOT_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disclaimer", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-"""Words of class, id and role that mark such a part."""
+"""Whole names in class, id and role that mark such a part."""
 ARTICLES = {"article", "main"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend", "li", "main", "menu",
     "nav", "ol", "option", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+CLOSED_BY_BLOCK = {"p", *HEADINGS}
 SPACE = re.compile(r"\s+")
-NAME = re.compile(r"[a-z]+")
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: (text, slot or None, in an article)."""
+    """Collects the lines of a page: (text, slot or None, in an article). The start tags numbered in
+    `content` make no slot."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, content: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, str | None, bool]] = []
-        self.open: list[tuple[str, str | None, bool, bool]] = [("", None, False, False)]  # tag, slot, article, unseen
+        # tag, slot, article, unseen, slots around it (number, slots further out), outermost article's number
+        self.open: list[tuple[str, str | None, bool, bool, tuple, int]] = [("", None, False, False, (), 0)]
+        self.content, self.tags = content, 0
+        self.articles: dict[int, tuple] = {}
+        self.sizes: Counter[int] = Counter()
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -58,6 +64,17 @@ class PageLines(HTMLParser):
         self.parts = []
         if text:
             self.lines.append((text, *self.open[-1][1:3]))
+            self.sizes[self.open[-1][5]] += len(text)
+
+    def slots_around_article(self) -> frozenset[int]:
+        """The slots that hold the page's longest article, if there is more text in it than outside slots."""
+        longest = max(self.articles, key=self.sizes.__getitem__, default=None)
+        found, around = set(), self.articles.get(longest, ())
+        if around and self.sizes[longest] > sum(len(text) for text, slot, _ in self.lines if not slot):
+            while around:
+                number, around = around
+                found.add(number)
+        return frozenset(found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -68,13 +85,19 @@ class PageLines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, slot, article, unseen = self.open[-1]
-        named = {x for key, value in attrs if key in ("class", "id", "role") for x in NAME.findall((value or "").lower())}
-        inside = article or tag in ARTICLES or "main" in named
-        if not slot and (tag in SLOTS and not (article and tag == "header") or named & SLOT_NAMES and tag not in ("html", "body")):
-            slot = " ".join([tag, *sorted(named)])
-        if tag in BLOCKS or tag in UNSEEN or slot != self.open[-1][1]:
-            self.open.append((tag, slot, inside and not slot, unseen or tag in UNSEEN))
+        self.tags += 1
+        _, slot, article, unseen, around, outermost = self.open[-1]
+        names = {x for key, value in attrs if key in ("class", "id", "role") and not (key == "id" and tag in HEADINGS)
+                 for x in (value or "").lower().split()}
+        named = names & SLOT_NAMES if tag not in ("html", "body", *ARTICLES) else set()
+        declares = tag in ARTICLES or "main" in names and not named
+        if (named or tag in SLOTS and not (article and tag == "header")) and self.tags not in self.content:
+            slot, around = slot or " ".join([tag, *sorted(named)]), (self.tags, around)
+        if declares and not outermost:
+            outermost = self.tags
+            self.articles[outermost] = around
+        if tag in BLOCKS or tag in UNSEEN or around != self.open[-1][4]:
+            self.open.append((tag, slot, (article or declares) and not slot, unseen or tag in UNSEEN, around, outermost))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -90,6 +113,13 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
+def page_lines(html: str | None) -> list[tuple[str, str | None, bool]]:
+    """The lines of a page. What is around its main article is no slot, whatever its name."""
+    page = PageLines(html or "")
+    content = page.slots_around_article()
+    return PageLines(html or "", content).lines if content else page.lines
+
+
 def template_keys(lines: list[tuple[str, str | None, bool]]) -> list[tuple[int, list[int]]]:
     """The lines outside articles as (key, positions): lines with equal keys are the same to another
     page. Lines next to each other in the same slot are one."""
@@ -132,7 +162,7 @@ def main_text(html: str | None, neighbours: list[list[int]]) -> str:
     with the first that isn't a copy of it. Lines that no neighbour shares are dropped too if they
     lie in a slot, or outside the page's article if it declares one.
     """
-    lines = PageLines(html or "").lines
+    lines = page_lines(html)
     keys = template_keys(lines)
     plain = sum(lines[at[0]][1] is None for _, at in keys)
     template: set[int] = set()
@@ -153,7 +183,7 @@ def _place(url: Column) -> dict[str, Column]:
 
 @F.arrow_udf(ArrayType(LongType()))
 def page_keys(pages: pa.Array) -> pa.Array:
-    return pa.array([[key for key, _ in template_keys(PageLines(html.as_py() or "").lines)] for html in pages], pa.list_(pa.int64()))
+    return pa.array([[key for key, _ in template_keys(page_lines(html.as_py()))] for html in pages], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(StringType())

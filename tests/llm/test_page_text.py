@@ -46,6 +46,15 @@ def test_forms_and_headers_are_no_text():
     assert main_text(html, []) == "Title\nText"
 
 
+def test_names_never_hide_the_article():
+    article = "<h2 id='search-results'>Results</h2><h2 id='search'>Search</h2><p>Text of the article</p>"
+    want = "Results\nSearch\nText of the article"
+    for page in ("<main class='has-sidebar'>{}</main>", "<div id='content' class='no-sidebar'>{}</div>", "<main class='widget'>{}</main>",
+                 "<div class='widget'><div class='ad'>Buy</div><article>{}</article></div>"):
+        assert main_text(page.format(article), []) == want
+    assert main_text(f"<div>{article}</div><div class='related'><article>More</article></div>", []) == want
+
+
 def test_longest_common_subsequence():
     def length(a, b):
         row = [0] * (len(b) + 1)
