@@ -40,6 +40,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSED_BY_BLOCK = {"p", *HEADINGS}
 SPACE = re.compile(r"\s+")
+COPY = 0.1
+"""A page that leaves no more than this share of another's text is a copy of it, not a neighbour."""
 
 
 class PageLines(HTMLParser):
@@ -164,12 +166,13 @@ def main_text(html: str | None, neighbours: list[list[int]]) -> str:
     """
     lines = page_lines(html)
     keys = template_keys(lines)
-    plain = sum(lines[at[0]][1] is None for _, at in keys)
+    plain = {i: len(text) for i, (text, slot, article) in enumerate(lines) if not slot and not article}
     template: set[int] = set()
     for theirs in neighbours:
         found = shared([key for key, _ in keys], theirs)
-        if 2 * sum(lines[keys[k][1][0]][1] is None for k in found) <= plain:
-            template = {i for k in found for i in keys[k][1]}
+        same = {i for k in found for i in keys[k][1]}
+        if not plain or sum(n for i, n in plain.items() if i not in same) > COPY * sum(plain.values()):
+            template = same
             break
     declared = any(article for _, _, article in lines)
     return "\n".join(text for i, (text, slot, article) in enumerate(lines) if i not in template and not slot and (article or not declared))

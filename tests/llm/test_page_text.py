@@ -21,6 +21,12 @@ def test_template_without_markup_is_found_by_comparison(spark):
     assert texts(spark, rows) == [f"First {i}\nSecond {i}" for i in range(4)]
 
 
+def test_more_template_than_text(spark):
+    page = "".join(f"<div>Menu entry {i}</div>" for i in range(6)) + "<p>One {0}</p><p>Two {0}</p><p>Three {0}</p><p>Four {0}</p>"
+    rows = [(f"http://h.example/news/{i}", page.format(i)) for i in range(3)]
+    assert texts(spark, rows) == [f"One {i}\nTwo {i}\nThree {i}\nFour {i}" for i in range(3)]
+
+
 def test_articles_stay_whole(spark):
     page = MENU + "<div class='ad'>Buy {}</div><article><h1>Title</h1><p>Same &amp; <b>bold<br>text<p>Own {}</p></article><div>about {}</div><footer>&copy; {}</footer>"
     rows = [(f"http://h.example/{i}/", page.format(*[i] * 5)) for i in range(3)]
