@@ -40,6 +40,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSED_BY_BLOCK = {"p", *HEADINGS}
 SPACE = re.compile(r"\s+")
+NUMBER = re.compile(r"\d+")
 COPY = 0.1
 """A page that leaves no more than this share of another's text is a copy of it, not a neighbour."""
 
@@ -124,10 +125,13 @@ def page_lines(html: str | None) -> list[tuple[str, str | None, bool]]:
 
 def template_keys(lines: list[tuple[str, str | None, bool]]) -> list[tuple[int, list[int]]]:
     """The lines outside articles as (key, positions): lines with equal keys are the same to another
-    page. Lines next to each other in the same slot are one."""
-    keys = ((xxh64_intdigest(f"slot {slot}" if slot else f"line {text}") >> 1, i)
+    page. Lines next to each other in the same slot are one. Beside an article, lines that differ in
+    numbers only are the same, and a last key without positions stands for the article itself."""
+    declared = [text for text, _, article in lines if article]
+    keys = ((xxh64_intdigest(f"slot {slot}" if slot else f"line {NUMBER.sub('0', text) if declared else text}") >> 1, i)
             for i, (text, slot, article) in enumerate(lines) if not article)
-    return [(key, [i for _, i in same]) for key, same in groupby(keys, lambda x: x[0])]
+    found = [(key, [i for _, i in same]) for key, same in groupby(keys, lambda x: x[0])]
+    return [*found, (xxh64_intdigest("\n".join(["article", *declared])) >> 1, [])] if declared else found
 
 
 def shared(ours: list[int], theirs: list[int]) -> set[int]:
@@ -161,21 +165,23 @@ def main_text(html: str | None, neighbours: list[list[int]]) -> str:
     """The main text of a page: its lines, one to a line, without the template.
 
     Of `neighbours`, the template keys of other pages with the nearest first, the page is compared
-    with the first that isn't a copy of it. Lines that no neighbour shares are dropped too if they
-    lie in a slot, or outside the page's article if it declares one.
+    with the first that isn't a copy of it. Lines that it doesn't share are dropped too if they lie in
+    a slot. Without such a neighbour, so are those outside the page's article if it declares one.
     """
     lines = page_lines(html)
     keys = template_keys(lines)
     plain = {i: len(text) for i, (text, slot, article) in enumerate(lines) if not slot and not article}
-    template: set[int] = set()
+    declared = any(article for _, _, article in lines)
+    template: set[int] | None = None
     for theirs in neighbours:
         found = shared([key for key, _ in keys], theirs)
         same = {i for k in found for i in keys[k][1]}
-        if not plain or sum(n for i, n in plain.items() if i not in same) > COPY * sum(plain.values()):
+        left = sum(n for i, n in plain.items() if i not in same)
+        if keys[-1][0] not in theirs if declared else not plain or left > COPY * sum(plain.values()):
             template = same
             break
-    declared = any(article for _, _, article in lines)
-    return "\n".join(text for i, (text, slot, article) in enumerate(lines) if i not in template and not slot and (article or not declared))
+    inside = declared and template is None
+    return "\n".join(text for i, (text, slot, article) in enumerate(lines) if i not in (template or ()) and not slot and (article or not inside))
 
 
 def _place(url: Column) -> dict[str, Column]:

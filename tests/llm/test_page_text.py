@@ -34,6 +34,13 @@ def test_articles_stay_whole(spark):
     assert texts(spark, rows) == [f"Title\nSame & bold text\nOwn {i}" for i in (0, 1, 2, 9)]
 
 
+def test_text_beside_the_article_stays_unless_shared(spark):
+    names = ["red", "green", "blue"]
+    page = "<div>Our site</div><div>Headline {0}</div><article><p>Text {0}</p></article><div>Body {0}</div><div>Page 1{1}</div>"
+    rows = [(f"http://h.example/news/{x}", page.format(x, i)) for i, x in enumerate(names)]
+    assert texts(spark, rows) == [f"Headline {x}\nText {x}\nBody {x}" for x in names]
+
+
 def test_copies_are_no_template(spark):
     page = "<p>The whole text</p><p>of a page</p>"
     assert texts(spark, [("http://h.example/a/1", page), ("http://h.example/a/2", page)]) == ["The whole text\nof a page"] * 2
