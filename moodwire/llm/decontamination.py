@@ -17,7 +17,9 @@ SPAN = len(SEEDS[0])
 REACH = 9
 """Words compared on each side of a seed."""
 MIN_EQUAL = 0.8
-"""Least share of compared words that are equal."""
+"""Least share of an overlap's words that are equal."""
+MIN_WORDS = 13
+"""Least length of an overlap in words; for shorter items, the whole item."""
 BROADCAST_SEEDS = 1_000_000
 """Most benchmark seeds sent to every executor (16 bytes each); more are joined by shuffling."""
 
@@ -39,10 +41,10 @@ def seeds(rows: DataFrame) -> DataFrame:
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage: doc_id, text_hash, item_id and
-    `equal`, the largest share of equal words around a seed.
+    `equal`, the largest share of equal words in an overlap.
 
-    Compared are the seed's eight words and up to nine on either side, as far as the item goes; at
-    least 80 % must be equal. Case and punctuation don't count. Null and short texts on either side
+    An overlap is a seed's eight words with up to nine on either side. It has at least 13 words, or all
+    of a shorter item, and at least 80 % of them must be equal. Case and punctuation don't count. Null and short texts on either side
     match nothing. Equal documents give equal pairs once.
     """
     items = saved(benchmark.select(F.struct(benchmark["item_id"]).alias("key"), word_hashes(benchmark["text"]).alias("words")).distinct())
@@ -61,8 +63,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = placed.join(items.select(F.col("key").alias("item"), F.col("words").alias("item_words")), "item")
     low = F.greatest(F.col("item_at") - REACH, F.lit(0))
     high = F.least(F.col("item_at") + SPAN + REACH, F.size("item_words")) - 1
-    equal = F.size(F.filter(F.sequence(low, high), lambda i: F.get("item_words", i) == F.get("near", i - F.col("item_at") + F.col("near_at"))))
-    return compared.withColumn("equal", equal / (high - low + 1)).where(F.col("equal") >= MIN_EQUAL).groupBy("key", "item").agg(
+    same = F.transform(F.sequence(low, high), lambda i: F.coalesce(F.get("item_words", i) == F.get("near", i - F.col("item_at") + F.col("near_at")), F.lit(False)))
+    around = compared.select("key", "item", same.alias("same"), (F.col("item_at") - low).alias("before"),
+                             F.least(F.lit(MIN_WORDS), F.size("item_words")).alias("least")).distinct()
+
+    def share(start: Column, end: Column) -> Column:
+        length = end - start
+        return F.when(length >= F.col("least"), F.size(F.filter(F.slice("same", start + 1, length), lambda x: x)) / length)
+
+    shares = F.transform(F.sequence(F.lit(0), F.col("before")), lambda start: F.array_max(
+        F.transform(F.sequence(F.col("before") + SPAN, F.size("same")), lambda end: share(start, end))))
+    return around.withColumn("equal", F.array_max(shares)).where(F.col("equal") >= MIN_EQUAL).groupBy("key", "item").agg(
         F.max("equal").alias("equal")).select("key.doc_id", "key.text_hash", "item.item_id", "equal")
 
 

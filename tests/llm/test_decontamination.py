@@ -24,6 +24,14 @@ def test_replaced_words_are_tolerated(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 3
 
 
+def test_excerpts_from_the_middle_of_an_item(spark):
+    rng = random.Random(9)
+    item = prose(rng, 80).split()
+    excerpts = [item[30:30 + n] for n in (9, 13, 16, 20)]
+    docs = documents(spark, [" ".join([prose(rng, 40), *x, prose(rng, 40)]) for x in excerpts])
+    assert sorted(r["doc_id"] for r in benchmark_overlaps(docs, items(spark, [" ".join(item)])).collect()) == [1, 2, 3]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some text"])
     assert benchmark_overlaps(docs.limit(0), items(spark, ["a b c d e f g h i"])).count() == 0
