@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from moodwire.llm.bpe import BytePairCoder
 from moodwire.llm.decontamination import benchmark_overlaps
+from moodwire.llm.merkle import fold, leaf_digest, with_witnesses
 from moodwire.llm.page_text import extract_text
 from moodwire.llm.passages import drop_repeated_passages
 from moodwire.llm.quality import quality_verdicts
+from moodwire.llm.search import rank_documents
 from moodwire.llm.shards import assign_shards
 from moodwire.llm.simhash import near_duplicate_groups
 from moodwire.llm.tables import read_table
 from moodwire.llm.token_counts import token_count
+from moodwire.llm.token_files import read_token_files, write_token_files
 from moodwire.llm.toxicity import predict_toxicity
 from moodwire.llm.warc import read_archives, write_archives
 from moodwire.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+"""Written after each document's token ids."""
 CONTEXT_TOKENS = 2048
 
 
-def tokenizer_file() -> str:
-    """The tokenizer used in production, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer used in production, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +99,31 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = documents.select("doc_id", F.octet_length(F.coalesce(text, F.lit(""))).cast("long").alias("n_bytes"),
                                token_count(spark, text, tokenizer_file()).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hash tree over all documents, and what its witnesses say of a copy in which the text of every
+    third document or so is lower-cased (A to Z)."""
+    documents = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf = leaf_digest(*map(F.col, fields), F.col("text"))
+    leaves = documents.select("lang", "doc_id", leaf.alias("leaf"), F.when(altered, leaf_digest(*map(F.col, fields), lower)).alias("altered"))
+    found = with_witnesses(leaves)
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["before"], step["after"])), "")
+    told = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                        fold(F.coalesce("altered", "leaf"), F.col("witness")).alias("folded_root"))
+    return told.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids as compressed files tell them, written in ascending doc_id order."""
+    written = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), END_ID, work_dir(spark, "ids"))
+    return read_token_files(written).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(documents, benchmark).select("item_id", "rank", "doc_id", "score")

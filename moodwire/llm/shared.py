@@ -6,6 +6,8 @@ import io
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from moodwire.session import work_dir
@@ -30,3 +32,17 @@ def ship_package(spark: SparkSession) -> None:
             for source in sorted(package.rglob("*.py")):
                 packed.write(source, source.relative_to(package.parent))
         spark.sparkContext.addPyFile(share_file(spark, "moodwire.zip", archive.getvalue()))
+
+
+def store_path(spark: SparkSession, path: str) -> str:
+    """`path` in a form that `pyarrow.fs` opens in every executor: with the scheme that the cluster's
+    default file system gives it. Raises ValueError for stores that pyarrow can't open."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+    scheme, _, rest = full.partition(":")
+    full = {"file": f"file:///{rest.lstrip('/')}", "s3a": f"s3:{rest}", "s3n": f"s3:{rest}"}.get(scheme, full)
+    try:
+        fs.FileSystem.from_uri(full)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as err:
+        raise ValueError(f"files under {path} can't be opened outside Spark; set spark.checkpoint.dir to a folder that pyarrow.fs supports") from err
+    return full
