@@ -8,6 +8,7 @@ measured by. A document is rejected when its Mahalanobis distance from the centr
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -20,7 +21,10 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 """Largest share of words in repeated three-word windows."""
 MIN_GROUP = 200
-"""Smaller groups are estimated together: a source's with its language, a language's with all."""
+"""Documents of a smaller group are judged by a wider one: by all of their language, or by all documents
+if that is small too."""
+BROADCAST_GROUPS = 100_000
+"""Most pairs of a language and a source whose estimates are sent to every executor; more are joined by shuffling."""
 INNER_SHARE = 0.75
 MAX_STEPS = 20
 MEDIAN_CHI2 = 3.357
@@ -101,24 +105,25 @@ def _start(rows: DataFrame) -> DataFrame:
                               for i, (_, least) in enumerate(SHARES.values()) for j in range(i + 1)} | {"log_det": F.lit(float("inf"))})
 
 
-def robust_estimates(rows: DataFrame) -> DataFrame:
+def robust_estimates(rows: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The minimum-covariance-determinant estimates of each cell.
 
     Each step keeps the documents nearest to the current centre and estimates anew from them, which
-    never raises the determinant; the steps end when it stands still in every cell.
+    never raises the determinant; the steps end when it stands still in every cell. Tables with a row
+    for each cell pass through `small` before `rows` are joined with them.
     """
     current = saved(_start(rows))
     for _ in range(MAX_STEPS):
-        measured = _with_distance2(rows.join(current, "cell")).select("cell", "distance2", *SHARES)
-        limits = measured.groupBy("cell").agg(F.percentile_approx("distance2", INNER_SHARE, 10_000).alias("limit"))
-        following = saved(_estimates(measured.join(limits, "cell").where("distance2 <= limit")))
+        measured = _with_distance2(rows.join(small(current), "cell")).select("cell", "distance2", *SHARES)
+        limits = saved(measured.groupBy("cell").agg(F.percentile_approx("distance2", INNER_SHARE, 10_000).alias("limit")))
+        following = saved(_estimates(measured.join(small(limits), "cell").where("distance2 <= limit")))
         moved = following.join(current.select("cell", F.col("log_det").alias("before")), "cell").where("before - log_det > 1e-3").limit(1).count()
         current = following
         if not moved:
             break
-    measured = _with_distance2(rows.join(current, "cell"))
+    measured = _with_distance2(rows.join(small(current), "cell"))
     spread = measured.groupBy("cell").agg(F.percentile_approx("distance2", 0.5, 10_000).alias("median"))
-    return current.join(spread.select("cell", F.greatest(F.col("median") / MEDIAN_CHI2, F.lit(1.0)).alias("scale")), "cell")
+    return saved(current.join(spread.select("cell", F.greatest(F.col("median") / MEDIAN_CHI2, F.lit(1.0)).alias("scale")), "cell"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -132,16 +137,24 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     counted = saved(docs.select(row_key(docs).alias("key"), docs["lang"], docs["source"], text_counts(docs["text"]).alias("counts")).select(
         "key.*", "lang", "source", "counts.*").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))))
-    passed = counted.where("not base_failed")
-    by_source = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    cells = by_source.withColumn("n_lang", F.sum("n").over(Window.partitionBy("lang"))).select(
+    by_source, by_lang = (F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (("lang", "source"), ("lang",)))
+    sizes = counted.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
+    groups = saved(sizes.withColumn("n_lang", F.sum("n").over(Window.partitionBy("lang"))).select(
         F.struct("lang", "source").alias("group"),
-        F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.struct("lang"))).otherwise("{}").alias("cell"))
-    placed = counted.withColumn("group", F.struct("lang", "source")).join(cells, "group", "left").withColumns(
+        F.when(F.col("n") >= MIN_GROUP, by_source).when(F.col("n_lang") >= MIN_GROUP, by_lang).otherwise("{}").alias("cell")))
+    few = groups.count() <= BROADCAST_GROUPS
+
+    def small(cells: DataFrame) -> DataFrame:
+        return F.broadcast(cells) if few else cells
+
+    shares = counted.withColumn("group", F.struct("lang", "source")).withColumns(
         {name: F.when(F.col("n_words") > 0, F.expr(value)) for name, (value, _) in SHARES.items()})
-    estimates = robust_estimates(placed.where("not base_failed").select("cell", *SHARES))
-    judged = _with_distance2(placed.join(estimates, "cell", "left")).withColumn("distance2", F.col("distance2") / F.col("scale"))
+    # A document enters the estimates of every cell it lies in that judges any document.
+    members = saved(shares.where("not base_failed").select(F.explode(F.array(by_source, by_lang, F.lit("{}"))).alias("cell"), *SHARES).join(
+        small(groups.select("cell").distinct()), "cell", "left_semi"))
+    estimates = robust_estimates(members, small)
+    judged = _with_distance2(shares.join(small(groups), "group", "left").join(small(estimates), "cell", "left")).withColumn(
+        "distance2", F.col("distance2") / F.col("scale"))
     return judged.select("doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          F.when(~F.col("base_failed"), F.col("distance2")).alias("distance2"),
                          (~F.col("base_failed") & (F.col("distance2") <= MAX_DISTANCE2)).alias("kept"))

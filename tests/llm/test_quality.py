@@ -41,6 +41,16 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert not ids & set(range(300, 360)) and len(ids) >= 297
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rng = random.Random(11)
+    junk = " ".join(w + rng.choice(["###", "$$$"]) for w in prose(rng, 200).split())
+    rows = [(i, prose(rng, rng.randint(60, 300)), "en", "web") for i in range(250)]
+    rows += [(900, junk, "en", "rare"), (901, prose(rng, 150), "en", "rare"), (902, junk, "xx", "alone"), (903, junk, None, None)]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r["doc_id"]: r["kept"] for r in found.where("doc_id >= 900").collect()}
+    assert kept == {900: False, 901: True, 902: False, 903: False}
+
+
 def test_empty_table_and_unknown_groups(spark):
     assert quality_verdicts(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(i, prose(random.Random(i), 80), None, None) for i in range(5)], "doc_id long, text string, lang string, source string")
