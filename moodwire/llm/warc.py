@@ -11,18 +11,22 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
+from moodwire.llm.shared import store_path
 from moodwire.llm.tables import broadcast_small, saved
 
 MIN_SHARED_BYTES = 100
 """Equal payloads of at least this size are stored once."""
 SPLIT_BYTES = 64 << 20
-READ_BYTES = 1 << 20
+READ_BYTES = 128 << 10
+HEAD_BYTES = 4096
+"""Enough of a member to see whether it starts with a WARC header."""
 FLUSH_BYTES = 16 << 20
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
@@ -64,8 +68,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     again = broadcast_small(saved(shared.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()))
     records = pages.select("page_id", "url", text.alias("html"), F.sha2(text, 256).alias("digest")).join(again, ["page_id", "digest"], "left")
 
+    target = store_path(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, size = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
+        path, size = f"{target}/{uuid.uuid4().hex}.warc.gz", 0
         store, local = fs.FileSystem.from_uri(path)
         store.create_dir(local.rpartition("/")[0])
         date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -78,35 +84,49 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return saved(records.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(write, "path string, size long"))
 
 
-def _find_record(source, at: int, end: int) -> int:
-    """The first position from `at` below `end` where a member with a WARC header starts; else `end`."""
-    while at < end:
-        source.seek(at)
-        part = source.read(min(READ_BYTES, end - at) + len(MAGIC) - 1)
-        found = part.find(MAGIC)
-        while found >= 0:
-            source.seek(at + found)
-            try:
-                if zlib.decompressobj(31).decompress(source.read(4096), len(VERSION)) == VERSION:
-                    return at + found
-            except zlib.error:
-                pass
-            found = part.find(MAGIC, found + 1)
-        at += READ_BYTES
-    return end
+class Forward:
+    """Reads a file from `at` onwards, each byte once. `data` is what was read and not yet used."""
 
+    def __init__(self, source: BinaryIO, at: int):
+        self.source, self.at, self.data = source, at, b""
+        source.seek(at)
 
-def _read_member(source, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at `at`, and the position after it."""
-    unpacker, parts = zlib.decompressobj(31), []
-    source.seek(at)
-    while not unpacker.eof:
-        packed = source.read(READ_BYTES)
-        if not packed:
-            raise EOFError(f"the record at {at} is cut short")
-        parts.append(unpacker.decompress(packed))
-        at += len(packed)
-    return b"".join(parts), at - len(unpacker.unused_data)
+    def more(self) -> bool:
+        """Read a further part; False at the end of the file."""
+        part = self.source.read(READ_BYTES)
+        self.data += part
+        return bool(part)
+
+    def skip(self, size: int) -> None:
+        self.at, self.data = self.at + size, self.data[size:]
+
+    def find_record(self, end: int) -> bool:
+        """Go to the next position below `end` where a member with a WARC header starts; False if there is none."""
+        while self.at < end:
+            found = self.data.find(MAGIC)
+            self.skip(found if found >= 0 else max(0, len(self.data) - len(MAGIC) + 1))
+            while len(self.data) < HEAD_BYTES and self.more():
+                pass
+            if len(self.data) < len(MAGIC) or self.at >= end:
+                return False
+            if self.data.startswith(MAGIC):
+                try:
+                    if zlib.decompressobj(31).decompress(self.data[:HEAD_BYTES], len(VERSION)) == VERSION:
+                        return True
+                except zlib.error:
+                    pass
+                self.skip(1)
+        return False
+
+    def member(self) -> bytes:
+        """The content of the gzip member that starts here; goes on to the position after it."""
+        unpacker, parts, start = zlib.decompressobj(31), [], self.at
+        while not unpacker.eof:
+            if not self.data and not self.more():
+                raise EOFError(f"the record at {start} is cut short")
+            parts.append(unpacker.decompress(self.data))
+            self.skip(len(self.data) - len(unpacker.unused_data))
+        return b"".join(parts)
 
 
 def _parse(record: bytes) -> dict:
@@ -128,11 +148,9 @@ def read_records(path: str, start: int, end: int) -> Iterator[dict]:
     """The records of an archive that start in [start, end)."""
     store, local = fs.FileSystem.from_uri(path)
     with store.open_input_file(local) as source:
-        at = _find_record(source, start, end)
-        while at < end:
-            record, at = _read_member(source, at)
-            yield _parse(record)
-            at = _find_record(source, at, end) if at < end else at
+        archive = Forward(source, start)
+        while archive.find_record(end):
+            yield _parse(archive.member())
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

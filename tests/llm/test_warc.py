@@ -3,7 +3,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
-from moodwire.llm.warc import MAGIC, read_archives, write_archives
+from moodwire.llm.warc import MAGIC, Forward, read_archives, read_records, write_archives
 from tests.llm.helpers import prose
 
 SCHEMA = "page_id long, url string, html string, digest string, refers_to long"
@@ -43,3 +43,22 @@ def test_odd_pages(spark, tmp_path):
     found = read_archives(write_archives(pages(spark, rows), f"file://{tmp_path}")).select("page_id", "record_type", "refers_to").collect()
     assert Counter(map(tuple, found)) == Counter({(None, "response", None): 2, (2, "response", None): 2, (1 << 60, "revisit", 2): 1})
     assert read_archives(write_archives(pages(spark, []), f"file://{tmp_path}/none")).count() == 0
+
+
+def test_every_byte_is_read_about_once(spark, tmp_path, monkeypatch):
+    rng = random.Random(13)
+    rows = [(i, "u", "".join(rng.choices("abcdefghijklmnop", k=6000))) for i in range(400)]
+    archive = write_archives(pages(spark, rows).coalesce(1), str(tmp_path)).first()
+    read = []
+
+    class Counted(Forward):
+        def more(self):
+            before = len(self.data)
+            found = super().more()
+            read.append(len(self.data) - before)
+            return found
+
+    monkeypatch.setattr("moodwire.llm.warc.Forward", Counted)
+    step = archive["size"] // 3 + 1
+    assert sum(1 for start in range(0, archive["size"], step) for _ in read_records(archive["path"], start, min(start + step, archive["size"]))) == 400
+    assert archive["size"] <= sum(read) < 2 * archive["size"]
