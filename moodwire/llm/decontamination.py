@@ -30,13 +30,23 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(rows: DataFrame) -> DataFrame:
-    """All seeds of `rows` (key, words): key, at (position of the first word) and seed. Texts
-    shorter than a seed have none."""
-    at = rows.where(F.size("words") >= SPAN).select("key", "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("at"))
-    hashed = [F.xxhash64(F.lit(n), *(F.col("words")[F.col("at") + i] for i, keep in enumerate(mask) if keep == "1"))
-              for n, mask in enumerate(SEEDS)]
-    return at.select("key", "at", F.explode(F.array(*hashed)).alias("seed"))
+def seed_hashes(words: Column, at: Column) -> Column:
+    """The hashes of `words` from `at` under each mask."""
+    return F.array(*(F.xxhash64(F.lit(n), *(F.get(words, at + i) for i, keep in enumerate(mask) if keep == "1")) for n, mask in enumerate(SEEDS)))
+
+
+def positions(words: Column) -> Column:
+    """The places in `words` where a seed can start."""
+    return F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
+
+
+def windows(rows: DataFrame) -> DataFrame:
+    """The distinct surroundings of the places `at` in `rows` (key, words, at): key, near (the seed's words
+    and up to nine on either side), near_at (the seed's place in them) and `least`, the least length of
+    an overlap. A word that is repeated over and over has the same surroundings everywhere."""
+    low = F.greatest(F.col("at") - REACH, F.lit(0))
+    return rows.select("key", F.slice("words", low + 1, F.col("at") + SPAN + REACH - low).alias("near"), (F.col("at") - low).alias("near_at"),
+                       F.least(F.lit(MIN_WORDS), F.size("words")).alias("least")).distinct()
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -47,25 +57,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of a shorter item, and at least 80 % of them must be equal. Case and punctuation don't count. Null and short texts on either side
     match nothing. Equal documents give equal pairs once.
     """
-    items = saved(benchmark.select(F.struct(benchmark["item_id"]).alias("key"), word_hashes(benchmark["text"]).alias("words")).distinct())
-    wanted = seeds(items).select(F.col("key").alias("item"), F.col("at").alias("item_at"), "seed")
-    n_wanted = wanted.count()
-    if n_wanted <= BROADCAST_SEEDS:
-        wanted = F.broadcast(wanted)
+    items = benchmark.select(F.struct(benchmark["item_id"]).alias("key"), word_hashes(benchmark["text"]).alias("words")).distinct()
+    wanted = saved(windows(items.withColumn("at", F.explode(positions(F.col("words"))))).select(
+        F.col("key").alias("item"), F.col("near").alias("item_near"), F.col("near_at").alias("item_at"), "least",
+        F.explode(seed_hashes(F.col("near"), F.col("near_at"))).alias("seed")))
+    few = wanted.count() <= BROADCAST_SEEDS
+
+    def small(seeds: DataFrame) -> DataFrame:
+        return F.broadcast(seeds) if few else seeds
+
     keyed = docs.select(row_key(docs).alias("key"), docs["text"])
-    hits = saved(seeds(keyed.select("key", word_hashes(F.col("text")).alias("words"))).join(wanted, "seed").select(
-        "key", "at", "item", "item_at").distinct())
-    found = hits.select("key").distinct()
-    words = keyed.join(found, "key", "left_semi").distinct().select("key", word_hashes(F.col("text")).alias("words"))
-    placed = hits.join(words, "key").select(
-        "key", "item", "item_at", F.slice("words", F.greatest(F.col("at") - REACH, F.lit(0)) + 1, SPAN + 2 * REACH).alias("near"),
-        (F.col("at") - F.greatest(F.col("at") - REACH, F.lit(0))).alias("near_at"))
-    compared = placed.join(items.select(F.col("key").alias("item"), F.col("words").alias("item_words")), "item")
-    low = F.greatest(F.col("item_at") - REACH, F.lit(0))
-    high = F.least(F.col("item_at") + SPAN + REACH, F.size("item_words")) - 1
-    same = F.transform(F.sequence(low, high), lambda i: F.coalesce(F.get("item_words", i) == F.get("near", i - F.col("item_at") + F.col("near_at")), F.lit(False)))
-    around = compared.select("key", "item", same.alias("same"), (F.col("item_at") - low).alias("before"),
-                             F.least(F.lit(MIN_WORDS), F.size("item_words")).alias("least")).distinct()
+    placed = keyed.select("key", word_hashes(F.col("text")).alias("words")).select("key", "words", F.explode(positions(F.col("words"))).alias("at"))
+    hits = saved(placed.select("key", "at", F.explode(seed_hashes(F.col("words"), F.col("at"))).alias("seed")).join(
+        small(wanted.select("seed").distinct()), "seed", "left_semi").select("key", "at").distinct())
+    words = keyed.join(hits.select("key").distinct(), "key", "left_semi").distinct().select("key", word_hashes(F.col("text")).alias("words"))
+    near = windows(hits.join(words, "key")).drop("least").withColumn("seed", F.explode(seed_hashes(F.col("near"), F.col("near_at"))))
+    same = F.transform("item_near", lambda word, i: F.coalesce(word == F.get("near", i - F.col("item_at") + F.col("near_at")), F.lit(False)))
+    # Saved, so that each distinct comparison is measured once.
+    around = saved(near.join(small(wanted), "seed").select("key", "item", same.alias("same"), F.col("item_at").alias("before"), "least").distinct())
 
     def share(start: Column, end: Column) -> Column:
         length = end - start
