@@ -16,6 +16,9 @@ _INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FRACTION = ("FLOAT", "DOUBLE")
 
 
+END = "_end"
+
+
 def parse_values(df: DataFrame, fields: list[str]) -> DataFrame:
     """``df`` with its JSON ``value`` parsed for the named top-level fields, which ``field`` reads.
 
@@ -24,13 +27,14 @@ def parse_values(df: DataFrame, fields: list[str]) -> DataFrame:
     fitting = ", ".join(f"`{f}`: variant" for f in fields)
     # As the first of two list entries: the parser ignores what follows a complete
     # value, so anything after the object would keep it from finding the second.
-    listed = F.concat(F.lit("["), F.col("value"), F.lit(",{}]"))
-    return df.withColumn("_json", F.from_json(listed, f"array<struct<{fitting}>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+    # The second entry has a mark, so that a value that closes the list itself is found out too.
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{END}":1}}]'))
+    return df.withColumn("_json", F.from_json(listed, f"array<struct<{fitting}, `{END}`: int>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
 
 
 def field(name: str) -> Column:
     """A field of a parsed value as a variant; null unless the value is one JSON object."""
-    return F.when(F.size("_json") == 2, F.get("_json", F.lit(0))[name])
+    return F.when((F.size("_json") == 2) & (F.get("_json", F.lit(1))[END] == 1), F.get("_json", F.lit(0))[name])
 
 
 def as_string(v: Column) -> Column:

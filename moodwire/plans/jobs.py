@@ -14,6 +14,7 @@ from moodwire.functions.time import batch_time, datetime_key, day_key
 from moodwire.operators.aggregate import current_sentiment, keyword_sentiment, rollup
 from moodwire.operators.log import DEFAULT_TOPIC, KEYS, decode, numeric_id, of_topic
 from moodwire.operators.scoring import LexiconScorer, encode_messages, score_posts, with_scored_sentences
+from moodwire.session import ensure_checkpoint_dir
 from moodwire.sources import tables
 from moodwire.sources.log import write_messages
 
@@ -77,9 +78,10 @@ def aggregate_log(spark: SparkSession, messages: DataFrame, root: str, topic: st
     The log is scanned and decoded once; the deduplicated narrow records
     are kept (memory and disk, recomputed from the log if an executor is
     lost) for the three writes. All writes go to ``batch_id`` partitions, so
-    running the job again leaves the tables unchanged.
+    running the job again leaves the tables unchanged. Records of posts deleted
+    from ``root`` are left out.
     """
-    decoded = decoded_log(messages, topic).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = tables.without_deleted(decoded_log(messages, topic), root, numeric_id(F.col("key"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables.upsert_series(minute_series(decoded), root, batch_id)
         tables.upsert_archive(archive_rows(decoded), root, batch_id)
@@ -89,6 +91,24 @@ def aggregate_log(spark: SparkSession, messages: DataFrame, root: str, topic: st
     tables.replace_current(current_sentiment(tables.read_latest_day(spark, root)), root)
 
 
+def apply_deletions(spark: SparkSession, messages: DataFrame, root: str, ids: DataFrame, topic: str = DEFAULT_TOPIC) -> None:
+    """Honour deletion notices (``ids``: id) for posts in the tables that were built from the log.
+
+    The posts' texts are erased from the archive and the rejects, and the minutes that they counted in are
+    worked out again from the log's other records. The notices are kept, and later runs over the same log leave these posts out.
+    """
+    ensure_checkpoint_dir(spark)
+    noticed = ids.select(F.col("id").cast("long").alias("_deleted")).dropna().distinct()
+    post_id = numeric_id(F.col("key"))
+    stamped = of_topic(messages, topic).select("key", batch_time(F.col("arrival")).alias("timestamp"))
+    touched = stamped.join(noticed, post_id == F.col("_deleted"), "left_semi").select(
+        day_key(F.col("timestamp")).alias("day"), "timestamp").distinct().checkpoint()
+    rest = messages.join(F.broadcast(touched), batch_time(F.col("arrival")) == F.col("timestamp"), "left_semi")  # at most one row for each minute
+    restated = minute_series(decoded_log(rest.join(noticed, post_id == F.col("_deleted"), "left_anti"), topic, with_text=False))
+    tables.delete_posts(spark, root, ids, touched, restated)
+    tables.replace_current(current_sentiment(tables.read_latest_day(spark, root)), root)
+
+
 def hourly_from_log(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Minute aggregates of the log rolled up to UTC hours."""
     return rollup(minute_series(decoded_log(messages, topic, with_text=False)), "hour")

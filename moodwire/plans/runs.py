@@ -10,6 +10,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,8 +268,10 @@ def decode_messages(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT
 
 
 def reject_messages(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
-    """Log records without a readable keyword, unchanged."""
-    return L.reject_messages(messages_table(spark, tables_dir), topic)
+    """Log records without a readable keyword, unchanged, from the table they are set aside in."""
+    root = work_dir(spark, "tables")
+    tables.write_rejects(L.reject_messages(messages_table(spark, tables_dir), topic), root, 0)
+    return tables.read_rejects(spark, root)
 
 
 def stamp_batches(spark: SparkSession, tables_dir: str, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
@@ -419,7 +422,7 @@ def resume_aggregation(spark: SparkSession, tables_dir: str, root: str | None =
     for seconds in interruptions:
         job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic,
                                          "availableNow", partitions=_parallelism(spark))
-        job.series.awaitTermination(seconds)
+        job.await_termination(seconds)
         job.stop()
     job = stream_agg.run_aggregation(spark, _log_stream(spark, tables_dir), root, checkpoint, topic, "availableNow",
                                      partitions=_parallelism(spark))
@@ -478,6 +481,32 @@ def list_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
     return tables.list_tables(spark, namespace)
 
 
+def delete_posts(spark: SparkSession, tables_dir: str, ids: DataFrame, root: str | None = None) -> DataFrame:
+    """Build the stored tables from the log, then honour deletion notices (id); the series read back."""
+    root, log = root or work_dir(spark, "tables"), messages_table(spark, tables_dir)
+    jobs.aggregate_log(spark, log, root)
+    jobs.apply_deletions(spark, log, root, ids)
+    return tables.read_series(spark, root)
+
+
+def aggregate_by_day(spark: SparkSession, tables_dir: str, root: str | None = None, topic: str = L.DEFAULT_TOPIC,
+                     namespace: str = "sentiment_daily") -> DataFrame:
+    """Name the stored tables before their first row, then aggregate the log day by day while the tables
+    are being compacted. One row per day and table, as SQL by name finds it after that day: day, table_name, row_count."""
+    root, log = root or work_dir(spark, "tables"), messages_table(spark, tables_dir)
+    tables.register_tables(spark, root, namespace)
+    days = L.stamp_batches(log, topic).select("day").distinct().orderBy("day").collect()
+    found = []
+    with ThreadPoolExecutor(1) as beside:
+        for batch_id, (day,) in enumerate(days):
+            compaction = beside.submit(lambda: (tables.compact_series(spark, root), tables.compact_archive(spark, root)))
+            jobs.aggregate_log(spark, log.filter(jobs.day_filter(day)), root, topic, batch_id)
+            compaction.result()
+            found += [(day, table, spark.table(f"{namespace}.{table}").count())
+                      for table in (tables.SERIES_TABLE, tables.CURRENT_TABLE, tables.ARCHIVE_TABLE)]
+    return spark.createDataFrame(found, "day string, table_name string, row_count long")
+
+
 # ---- the stored series -------------------------------------------------------------------------
 
 def resolve_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,17 @@ ARCHIVE_COLUMNS = ["day", "timestamp", "id", "keyword", "text"]
 
 REJECTS = T.StructType(MESSAGES.fields + [T.StructField("batch_id", T.LongType())])
 
+# Decoded records of the log that count in the series, as the continuous job keeps them.
+RECORDS = T.StructType([
+    *(f for f in MESSAGES if f.name in ("topic", "partition", "offset", "key")),
+    T.StructField("keyword", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("sentiment", T.DoubleType()),
+    T.StructField("weighted", T.DoubleType()),
+    T.StructField("day", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 # A published log record as the folder sink stores it.
 PUBLISHED = T.StructType([
     T.StructField("key", T.StringType()),

@@ -7,40 +7,56 @@ keyword_sentiment          partitioned by day, batch_id     upsert per batch
 current_keyword_sentiment  one folder                       replaced whole
 tweet_text                 partitioned by day, batch_id     upsert per batch
 rejects                    partitioned by batch_id          per batch
+log_records                partitioned by day, batch_id     per batch, continuous job only
+deleted_posts              one folder                       appended
 =========================  ===============================  =====================
 
 Parquet has no MERGE, so an upsert writes the batch's rows under their own
 ``(day, batch_id)`` partitions with dynamic partition overwrite: a retried
 batch replaces exactly its own earlier write. Readers resolve the latest row
-per key. Compaction and day restatement rewrite whole day partitions.
-
-Compaction first writes a complete copy of a day beside the table, and readers
-take both, so a crash at any point loses nothing: rows that are there twice
-resolve to one.
+per key.
+
+Compaction and deletion never touch files that others may be reading. They add
+files with the rows that remain, and then list the files that these replace in
+``<table>_replaced``, in one write of one file; readers leave listed files out.
+So batches written meanwhile stay, and a job stopped at any point has either
+changed nothing or is complete. Listed files are emptied by the next compaction,
+or at once by a deletion.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from moodwire.operators.aggregate import resolve_archive, resolve_series, series_rows
-from moodwire.operators.log import KEYS
-from moodwire.schemas import ARCHIVE, ARCHIVE_COLUMNS, CURRENT, REJECTS, SERIES
-from moodwire.session import ensure_checkpoint_dir
+from moodwire.operators.log import KEYS, numeric_id
+from moodwire.schemas import ARCHIVE, ARCHIVE_COLUMNS, CURRENT, RECORDS, REJECTS, SERIES
 
 SERIES_TABLE = "keyword_sentiment"
 CURRENT_TABLE = "current_keyword_sentiment"
 ARCHIVE_TABLE = "tweet_text"
 REJECTS_TABLE = "rejects"
+RECORDS_TABLE = "log_records"
+DELETED_TABLE = "deleted_posts"
+# Schema, partition columns, and a column that every row has: emptied partitions keep one row of nulls.
 _LAYOUT = {
-    SERIES_TABLE: (SERIES, ["day", "batch_id"]),
-    CURRENT_TABLE: (CURRENT, []),
-    ARCHIVE_TABLE: (ARCHIVE, ["day", "batch_id"]),
-    REJECTS_TABLE: (REJECTS, ["batch_id"]),
+    SERIES_TABLE: (SERIES, ["day", "batch_id"], "timestamp"),
+    CURRENT_TABLE: (CURRENT, [], None),
+    ARCHIVE_TABLE: (ARCHIVE, ["day", "batch_id"], "id"),
+    REJECTS_TABLE: (REJECTS, ["batch_id"], "topic"),
+    RECORDS_TABLE: (RECORDS, ["day", "batch_id"], "topic"),
 }
+_NAMED = [SERIES_TABLE, CURRENT_TABLE, ARCHIVE_TABLE, REJECTS_TABLE]
+_NO_DAY = "0"
+_REPLACED = "file string"
+# A file's path inside its table: partition folders and name.
+_FILE = "substring_index(_metadata.file_path, '/', -{})"
 
 
 def table_path(root: str, table: str) -> str:
@@ -58,36 +74,74 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _copy_path(root: str, table: str) -> str:
-    """Where compaction keeps the day it is rewriting."""
-    return table_path(root, f"{table}_compacting")
+def _stored_schema(table: str) -> StructType:
+    """The schema of a table's files: rows moved by a compaction keep the batch that wrote them in ``written``."""
+    schema, parts, _ = _LAYOUT[table]
+    return StructType([*schema.fields, StructField("written", LongType())]) if parts else schema
+
+
+def _replaced_path(root: str, table: str) -> str:
+    return table_path(root, f"{table}_replaced")
+
+
+def _replaced(spark: SparkSession, root: str, table: str) -> set[str]:
+    """The table's files that others have replaced, as paths inside the table."""
+    path = _replaced_path(root, table)
+    return {r["file"] for r in spark.read.schema(_REPLACED).parquet(path).toLocalIterator()} if _exists(spark, path) else set()
+
+
+def _inner_path(table: str, file: str) -> str:
+    return "/".join(file.split("/")[-len(_LAYOUT[table][1]) - 1:])
+
 
+def _files(spark: SparkSession, table: str, root: str, days: list[str] | None = None, all_files: bool = False) -> DataFrame | None:
+    """The files of a table, or of some of its days, that others haven't replaced, as they are; None if there are none."""
+    path, reader = table_path(root, table), spark.read.schema(_stored_schema(table))
+    found = [p for p in ([path] if days is None else [f"{path}/day={day}" for day in days]) if _exists(spark, p)]
+    stored = reader.option("basePath", path).parquet(*found) if found else None
+    replaced = set() if all_files or stored is None else _replaced(spark, root, table)
+    if replaced:
+        # Replaced files aren't opened at all, since they may be emptied at any time.
+        live = [file for file in stored.inputFiles() if _inner_path(table, file) not in replaced]
+        stored = reader.option("basePath", path).parquet(*live) if live else None
+    return stored
 
-def _read(spark: SparkSession, table: str, root: str, day: str | None = None) -> DataFrame:
-    """A stored table, or one day of it, with its declared schema; empty if never written."""
-    schema, _ = _LAYOUT[table]
-    found = spark.createDataFrame([], schema)
-    for path in (table_path(root, table), _copy_path(root, table)):
-        part = path if day is None else f"{path}/day={day}"
-        if _exists(spark, part):
-            found = found.unionByName(spark.read.schema(schema).option("basePath", path).parquet(part))
-    return found
+
+def _live(table: str, stored: DataFrame, *more: str) -> DataFrame:
+    """The rows of ``stored`` files; ``more`` may name ``_file``, the file each is in."""
+    schema, parts, always = _LAYOUT[table]
+    if not parts:
+        return stored
+    return stored.withColumn("_file", F.expr(_FILE.format(len(parts) + 1))).filter(F.col(always).isNotNull()).select(
+        *(F.coalesce("written", "batch_id").alias("batch_id") if name == "batch_id" else name for name in schema.fieldNames()), *more)
+
+
+def _read(spark: SparkSession, table: str, root: str, days: list[str] | None = None) -> DataFrame:
+    """A stored table, or some days of it, with its declared schema; empty if never written."""
+    stored = _files(spark, table, root, days)
+    return spark.createDataFrame([], _LAYOUT[table][0]) if stored is None else _live(table, stored)
 
 
 def latest_day(spark: SparkSession, root: str) -> str | None:
     """The newest day for which the series has rows."""
     for day in reversed(stored_days(spark, root)):
-        if not _read(spark, SERIES_TABLE, root, day).isEmpty():
+        if not _read(spark, SERIES_TABLE, root, [day]).isEmpty():
             return day
     return None
 
 
 def ensure_tables(spark: SparkSession, root: str) -> None:
-    """Create the four tables, empty, where they are absent; safe to repeat."""
-    for table, (schema, parts) in _LAYOUT.items():
-        path = table_path(root, table)
-        if not _exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
+    """Create the named tables, empty, where they are absent; safe to repeat.
+
+    A table always has at least one file, if without rows, so that SQL can name it before the first write.
+    """
+    for table in _NAMED:
+        _, parts, _ = _LAYOUT[table]
+        first = "/".join([table_path(root, table), *(f"{part}={_NO_DAY}" for part in parts)])
+        if not _exists(spark, first):
+            spark.createDataFrame([], StructType([f for f in _stored_schema(table) if f.name not in parts])).write.mode("ignore").parquet(first)
+        if parts and not _exists(spark, _replaced_path(root, table)):
+            spark.createDataFrame([], _REPLACED).write.mode("ignore").parquet(_replaced_path(root, table))
 
 
 _VIEW_SQL = {
@@ -104,25 +158,27 @@ _VIEW_COMMENT = "Stored table at its latest state"
 def register_tables(spark: SparkSession, root: str, namespace: str = "sentiment") -> None:
     """Name the stored tables of ``root`` in the session catalog under ``namespace``.
 
-    Each name is a view that holds every key once, as last written; register again
-    once a table that was empty has its first rows. A view made
-    here before is pointed at ``root``; any other table or view of that name is
+    Each name is a view that holds every key once, as last written, and follows the table from
+    its first write on. A view made here before is pointed at ``root``; any other table or view of that name is
     left alone and raises an error.
     """
     ensure_tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    for table, (schema, _) in _LAYOUT.items():
+    for table in _NAMED:
+        schema, parts, always = _LAYOUT[table]
         name = f"`{namespace}`.`{table}`"
         if spark.catalog.tableExists(f"{namespace}.{table}"):
             about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
             if about.get("Type") != "VIEW" or about.get("Comment") != _VIEW_COMMENT:
                 raise ValueError(f"{namespace}.{table} exists and was not registered by this library")
         # Partition values are read from folder names, whose types Spark guesses.
-        typed = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-        rows = f"(SELECT {typed} FROM parquet.`{table_path(root, table)}`)"
-        if not spark.read.schema(schema).parquet(table_path(root, table)).inputFiles():
-            none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-            rows = f"(SELECT {none} WHERE false)"
+        values = {f.name: f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema.fields}
+        live = ""
+        if parts:
+            values["batch_id"] = "coalesce(written, batch_id)"
+            live = f" WHERE {always} IS NOT NULL AND {_FILE.format(len(parts) + 1)} NOT IN (SELECT file FROM parquet.`{_replaced_path(root, table)}`)"
+        typed = ", ".join(f"{value} AS `{column}`" for column, value in values.items())
+        rows = f"(SELECT {typed} FROM parquet.`{table_path(root, table)}`{live})"
         spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_VIEW_COMMENT}' AS {_VIEW_SQL[table].format(rows=rows)}")
 
 
@@ -133,7 +189,7 @@ def list_tables(spark: SparkSession, namespace: str = "sentiment") -> DataFrame:
     counts = [spark.table(f"{namespace}.{table}").agg(
         F.count("*").alias("rows"), (F.max("day") if "day" in parts else F.lit(None).cast("string")).alias("newestDay")).select(
             F.lit(namespace).alias("namespace"), F.lit(table).alias("tableName"), "rows", "newestDay")
-        for table, (_, parts) in _LAYOUT.items() if table in found]
+        for table, (_, parts, _) in _LAYOUT.items() if table in found]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -148,10 +204,12 @@ def query_table(spark: SparkSession, root: str, table: str, sql: str, view: str
     return spark.sql(sql)
 
 
-def _upsert(rows: DataFrame, path: str, parts: list[str]) -> None:
+def _upsert(rows: DataFrame, root: str, table: str, mode: str = "overwrite") -> None:
     # Dealt out by partition folder, large ones split: the number of files follows the data's size.
-    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+    _, parts, _ = _LAYOUT[table]
+    stored = rows if "written" in rows.columns else rows.withColumn("written", F.lit(None).cast("long"))
+    (stored.select(*_stored_schema(table).fieldNames()).hint("rebalance", *parts).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table_path(root, table)))
 
 
 def _with_batch(rows: DataFrame, batch_id: int | None) -> DataFrame:
@@ -170,8 +228,7 @@ def upsert_series(agg: DataFrame, root: str, batch_id: int | None = None) -> Non
     """
     rows = _with_batch(agg, batch_id)
     stored = series_rows(rows, F.col("batch_id").cast("long").alias("batch_id"))
-    _upsert(stored.dropDuplicates(["keyword", "timestamp", "batch_id"]), table_path(root, SERIES_TABLE),
-            ["day", "batch_id"])
+    _upsert(stored.dropDuplicates(["keyword", "timestamp", "batch_id"]), root, SERIES_TABLE)
 
 
 def read_series_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +241,7 @@ def read_latest_day(spark: SparkSession, root: str) -> DataFrame:
     day = latest_day(spark, root)
     if day is None:
         return resolve_series(spark.createDataFrame([], SERIES))
-    return resolve_series(_read(spark, SERIES_TABLE, root, day).select(*SERIES.fieldNames()))
+    return resolve_series(_read(spark, SERIES_TABLE, root, [day]).select(*SERIES.fieldNames()))
 
 
 def read_series(spark: SparkSession, root: str) -> DataFrame:
@@ -211,8 +268,7 @@ def upsert_archive(rows: DataFrame, root: str, batch_id: int | None = None) -> N
     Writing the same batch again replaces its own partitions.
     """
     rows = _with_batch(rows, batch_id)
-    _upsert(rows.select("timestamp", "id", "keyword", "text", "day", F.col("batch_id").cast("long")),
-            table_path(root, ARCHIVE_TABLE), ["day", "batch_id"])
+    _upsert(rows.withColumn("batch_id", F.col("batch_id").cast("long")), root, ARCHIVE_TABLE)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -222,14 +278,22 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def write_rejects(rejects: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Store rejected records under their batch_id partition."""
-    rows = _with_batch(rejects, batch_id).select(*REJECTS.fieldNames())
-    _upsert(rows, table_path(root, REJECTS_TABLE), ["batch_id"])
+    _upsert(_with_batch(rejects, batch_id), root, REJECTS_TABLE)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records, each once: key, value, topic, partition, offset, arrival."""
-    raw = _read(spark, REJECTS_TABLE, root)
-    return raw.dropDuplicates(KEYS).select("key", "value", "topic", "partition", "offset", "arrival")
+    return _read(spark, REJECTS_TABLE, root).select("key", "value", "topic", "partition", "offset", "arrival").distinct()
+
+
+def write_records(records: DataFrame, root: str, batch_id: int) -> None:
+    """Store decoded records under (day, batch_id), for minutes to be worked out again when more arrive."""
+    _upsert(_with_batch(records, batch_id), root, RECORDS_TABLE)
+
+
+def read_records(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
+    """The decoded records of some days, repeated deliveries included."""
+    return _read(spark, RECORDS_TABLE, root, days)
 
 
 def restate_day(day_rows: DataFrame, root: str, day: str, batch_id: int) -> None:
@@ -239,68 +303,120 @@ def restate_day(day_rows: DataFrame, root: str, day: str, batch_id: int) -> None
     in ``day_rows`` are ignored.
     """
     rows = day_rows.filter(F.col("day") == F.lit(day))
-    rows = series_rows(rows, F.lit(batch_id).cast("long").alias("batch_id")).drop("day")
+    rows = series_rows(rows, F.lit(batch_id).cast("long").alias("batch_id")).drop("day").withColumn("written", F.lit(None).cast("long"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(f"{table_path(root, SERIES_TABLE)}/day={day}"))
 
 
-def _rewrite_day(rows: DataFrame, root: str, table: str, day: str) -> None:
-    """Replace one day by ``rows``, which are read from it."""
-    spark, copy = rows.sparkSession, _copy_path(root, table)
-    rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("day", "batch_id").parquet(copy)
-    written = spark.read.schema(rows.schema).parquet(copy)
-    (written.drop("day").hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("batch_id").parquet(f"{table_path(root, table)}/day={day}"))
-    spark.createDataFrame([], rows.schema).write.mode("overwrite").partitionBy("day", "batch_id").parquet(copy)
-
-
 def stored_days(spark: SparkSession, root: str, table: str = SERIES_TABLE) -> list[str]:
     """The ``day`` partitions of a stored table, from the folder listing."""
-    days = set()
-    for path in (table_path(root, table), _copy_path(root, table)):
-        if _exists(spark, path):
-            fs, hpath = _fs(spark, path)
-            days |= {st.getPath().getName()[4:] for st in fs.listStatus(hpath)
-                     if st.isDirectory() and st.getPath().getName().startswith("day=")}
-    return sorted(days)
-
-
-def _finish_compaction(spark: SparkSession, root: str, table: str) -> None:
-    """Put back the day that an interrupted compaction left beside the table."""
-    copy, schema = _copy_path(root, table), _LAYOUT[table][0]
-    if _exists(spark, copy):
-        left = spark.read.schema(schema).parquet(copy)
-        for row in left.select("day").distinct().collect():
-            ensure_checkpoint_dir(spark)
-            _rewrite_day(_resolved(table, _read(spark, table, root, row["day"])).checkpoint(), root, table, row["day"])
+    path = table_path(root, table)
+    if not _exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted({name[4:] for name in names if name.startswith("day=")} - {_NO_DAY})
 
 
 def _resolved(table: str, rows: DataFrame) -> DataFrame:
     """Stored rows, each key once, under the batch that wrote the row."""
     if table == SERIES_TABLE:
         return resolve_series(rows, keep_batch=True)
-    latest = F.max(F.struct("timestamp", "keyword", "text", "batch_id")).alias("_w")
-    return rows.groupBy("day", "id").agg(latest).select("_w.timestamp", "id", "_w.keyword", "_w.text", "day", "_w.batch_id")
+    if table == ARCHIVE_TABLE:
+        latest = F.max(F.struct("timestamp", "keyword", "text", "batch_id")).alias("_w")
+        return rows.groupBy("day", "id").agg(latest).select("_w.timestamp", "id", "_w.keyword", "_w.text", "day", "_w.batch_id")
+    return rows.dropDuplicates(KEYS)
+
+
+def _replace(spark: SparkSession, root: str, table: str, change: Callable[[DataFrame], DataFrame], days: list[str] | None = None,
+             least: int = 1) -> None:
+    """Let what ``change`` makes of a table's rows, or of some days', take the place of the files that hold
+    them, if there are at least so many files."""
+    stored = _files(spark, table, root, days)
+    if stored is None:
+        return
+    files = _live(table, stored, "_file").select("_file").distinct()
+    names = [r["_file"] for r in files.collect()]  # Spark's driver lists these files in any case
+    if len(names) < least:
+        return
+    run = -(uuid.uuid4().int >> 66)  # a partition of its own, below all batches
+    rows = change(_live(table, stored))
+    _upsert(rows.withColumns({"written": F.col("batch_id"), "batch_id": F.lit(run).cast("long")}), root, table, "append")
+    spark.createDataFrame([(name,) for name in names], _REPLACED).coalesce(1).write.mode("append").parquet(_replaced_path(root, table))
+
+
+def _empty_replaced(spark: SparkSession, root: str, table: str) -> None:
+    """Overwrite the partitions that hold replaced files only with a row of nulls each."""
+    gone = _replaced(spark, root, table)
+    if not gone:
+        return
+    (schema, parts, _), held = _LAYOUT[table], {}
+    for file in _files(spark, table, root, all_files=True).inputFiles():
+        inner = _inner_path(table, file)
+        held.setdefault(tuple(folder.split("=", 1)[1] for folder in inner.split("/")[:-1]), set()).add(inner)
+    emptied = [part for part, names in held.items() if names <= gone]
+    if emptied:
+        values = spark.createDataFrame(emptied, ", ".join(f"{part} string" for part in parts))
+        _upsert(values.select(*((F.col(f.name) if f.name in parts else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)), root, table)
 
 
 def _compact(spark: SparkSession, root: str, table: str, days: list[str] | None) -> None:
-    _finish_compaction(spark, root, table)
-    for day in stored_days(spark, root, table) if days is None else days:
-        _rewrite_day(_resolved(table, _read(spark, table, root, day)), root, table, day)
+    _empty_replaced(spark, root, table)
+    days = stored_days(spark, root, table) if days is None else days
+    _replace(spark, root, table, lambda rows: _resolved(table, rows), days, len(days) + 1)
 
 
 def compact_series(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
     """Rewrite the series so each (keyword, day, timestamp) is stored once,
     under the batch that last wrote it. Compacting again changes nothing.
 
-    Days are rewritten one by one: those given, else all. Give only closed days
-    while a stream writes: a batch added to a day during its rewrite is lost.
+    The days given, else all. Batches may be written and queries run meanwhile: queries
+    started before this compaction should have ended when the next one begins.
     """
     _compact(spark, root, SERIES_TABLE, days)
 
 
 def compact_archive(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
     """Rewrite the archive so each post is stored once per day, under the batch
-    that wrote the row kept, so running a batch again still replaces only its own
-    rows. Readers see the same rows before and after. Days as in ``compact_series``."""
+    that wrote the row kept. Readers see the same rows before and after. Days and
+    running jobs as in ``compact_series``."""
     _compact(spark, root, ARCHIVE_TABLE, days)
+
+
+def compact_records(spark: SparkSession, root: str, days: list[str] | None = None) -> None:
+    """Rewrite the decoded records of the continuous job so each is stored once. Days and
+    running jobs as in ``compact_series``."""
+    _compact(spark, root, RECORDS_TABLE, days)
+
+
+def read_deleted(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ids (long) of deleted posts; None if there never were any."""
+    path = table_path(root, DELETED_TABLE)
+    return spark.read.schema("id long").parquet(path).distinct() if _exists(spark, path) else None
+
+
+def without_deleted(rows: DataFrame, root: str, post_id: Column) -> DataFrame:
+    """``rows`` without those of deleted posts. Rows without a numeric id always stay."""
+    deleted = read_deleted(rows.sparkSession, root)
+    return rows if deleted is None else rows.join(deleted.withColumnRenamed("id", "_deleted"), post_id == F.col("_deleted"), "left_anti")
+
+
+def delete_posts(spark: SparkSession, root: str, ids: DataFrame, touched: DataFrame, restated: DataFrame) -> None:
+    """Record the deletion of posts (``ids``: id), erase them from all tables, and let the minutes
+    ``restated`` take the place of the ``touched`` ones (day, timestamp) in the series.
+
+    No text of a deleted post stays in the stored files. Stop jobs that write to ``root`` first. If this
+    is interrupted, run it again.
+    """
+    ids.select(F.col("id").cast("long")).dropna().distinct().write.mode("append").parquet(table_path(root, DELETED_TABLE))
+    for table, post_id in ((ARCHIVE_TABLE, F.col("id")), (REJECTS_TABLE, numeric_id(F.col("key"))), (RECORDS_TABLE, numeric_id(F.col("key")))):
+        _replace(spark, root, table, lambda rows, post_id=post_id: without_deleted(rows, root, post_id))
+        _empty_replaced(spark, root, table)
+
+    def restate(rows: DataFrame) -> DataFrame:
+        newest = rows.agg(F.max("batch_id")).first()[0] or 0
+        kept = rows.join(touched.select("timestamp").distinct(), "timestamp", "left_anti")
+        return kept.unionByName(series_rows(restated, F.lit(newest).cast("long").alias("batch_id")))
+
+    _replace(spark, root, SERIES_TABLE, restate, [r["day"] for r in touched.select("day").distinct().collect()])
+    _empty_replaced(spark, root, SERIES_TABLE)

@@ -1,19 +1,14 @@
 """The continuous aggregation job.
 
-Two streaming queries over the log, each with its own checkpoint:
-
-* ``series``: records are deduplicated by (topic, partition, offset) and
-  aggregated per (keyword, day, minute) in update mode. Each micro-batch
-  upserts the changed minutes under its own batch id, so a minute split
-  across micro-batches ends as one row with its full mean and count, and a
-  retried micro-batch replaces its own write. The snapshot is then rebuilt
-  from the stored series.
-* ``archive``: stateless; each micro-batch upserts archive rows and writes
-  rejected records under its batch id.
-
-Without a watermark every minute and every record key stays in state, as
-exactness requires; with one, state older than the watermark is dropped and
-so are records arriving later than it.
+Each micro-batch is decoded once. Its texts and rejected records go to their tables, and
+its narrow decoded records to a table by day. The minutes that it touches are then worked out from
+that table, as the batch job does, and written under the batch's id. So a minute split across
+micro-batches ends as one row with its full mean and count, a record delivered again counts once however
+late it comes, and a retried micro-batch replaces its own writes. Spark keeps no state
+between micro-batches, however long the log is.
+
+With a watermark, the minute series can also be kept by a streaming aggregation, whose state
+is bounded and which drops records arriving later than the watermark.
 """
 
 from __future__ import annotations
@@ -28,10 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions import json as J
 from moodwire.functions.scores import rounded_mean
-from moodwire.functions.time import batch_time, day_key
+from moodwire.functions.time import day_key
 from moodwire.operators.aggregate import current_sentiment
-from moodwire.operators.log import DEFAULT_TOPIC, KEYS, of_topic
-from moodwire.plans.jobs import archive_rows, decoded_log, rejected
+from moodwire.operators.log import DEFAULT_TOPIC, KEYS, numeric_id, of_topic
+from moodwire.plans.jobs import archive_rows, decoded_log, minute_series, rejected
 from moodwire.sources import tables
 
 
@@ -47,31 +42,34 @@ def _aggregates(n_col):
             F.count(n_col).cast("int").alias("count")]
 
 
-def minute_aggregate_stream(log: DataFrame, topic: str = DEFAULT_TOPIC, watermark: str | None = None,
-                            dedupe: bool = True) -> DataFrame:
+def minute_aggregate_stream(log: DataFrame, watermark: str, topic: str = DEFAULT_TOPIC, dedupe: bool = True) -> DataFrame:
     """Streaming minute aggregates (keyword, day, timestamp, sentiment, weighted, count).
 
-    Without ``watermark``: exact over the whole log. With it (e.g. '1 hour'):
-    minutes are event-time windows on arrival, deduplication and aggregation
-    state is bounded, and records later than the watermark are dropped.
-    ``dedupe=False`` skips dropping repeated deliveries, for sources that read
-    each offset once (Kafka under a checkpoint); state is then only one row
-    per keyword and minute.
+    Minutes are event-time windows on arrival. Records later than ``watermark`` (e.g. '1 hour') are
+    dropped, which bounds the state. ``dedupe=False`` skips dropping repeated deliveries, for sources that read
+    each offset once (Kafka under a checkpoint); state is then only one row per keyword and minute.
     """
-    scores = _scores(log, topic)
-    if watermark is None:
-        rows = scores.dropDuplicates(KEYS) if dedupe else scores
-        rows = rows.filter(F.col("keyword").isNotNull()).withColumn("timestamp", batch_time(F.col("arrival")))
-        agg = rows.groupBy("keyword", "timestamp").agg(*_aggregates("key"))
-    else:
-        rows = scores.withWatermark("arrival", watermark)
-        rows = rows.dropDuplicatesWithinWatermark(KEYS) if dedupe else rows
-        agg = (rows.filter(F.col("keyword").isNotNull()).groupBy("keyword", F.window("arrival", "60 seconds").alias("w")).agg(*_aggregates("key"))
-               .withColumn("timestamp", F.unix_seconds(F.col("w.end"))).drop("w"))
+    rows = _scores(log, topic).withWatermark("arrival", watermark)
+    rows = rows.dropDuplicatesWithinWatermark(KEYS) if dedupe else rows
+    agg = (rows.filter(F.col("keyword").isNotNull()).groupBy("keyword", F.window("arrival", "60 seconds").alias("w")).agg(*_aggregates("key"))
+           .withColumn("timestamp", F.unix_seconds(F.col("w.end"))).drop("w"))
     return agg.select("keyword", day_key(F.col("timestamp")).alias("day"), "timestamp", "sentiment", "weighted",
                       "count")
 
 
+def update_minutes(decoded: DataFrame, root: str, batch_id: int) -> None:
+    """Store the decoded records of a micro-batch, and work out anew each minute that they belong to."""
+    spark = decoded.sparkSession
+    records = decoded.filter(F.col("keyword").isNotNull())
+    tables.write_records(records, root, batch_id)
+    minutes = [(r["day"], r["timestamp"]) for r in records.select("day", "timestamp").distinct().collect()]  # at most 1440 a day
+    if minutes:
+        touched = spark.createDataFrame(minutes, "day string, timestamp long")
+        stored = tables.read_records(spark, root, sorted({day for day, _ in minutes}))
+        between = F.col("timestamp").between(min(t for _, t in minutes), max(t for _, t in minutes))  # reaches the scan
+        tables.upsert_series(minute_series(stored.filter(between).join(F.broadcast(touched), ["day", "timestamp"], "left_semi")), root, batch_id)
+
+
 def _unknown(offset) -> bool:
     return offset is None or offset == "None"
 
@@ -127,21 +125,17 @@ def wait_until_caught_up(query: StreamingQuery, timeout: float = 3600.0, poll: f
 
 @dataclass
 class AggregationJob:
-    series: StreamingQuery
-    archive: StreamingQuery
+    query: StreamingQuery
     limited: bool = False
 
     def process_all_available(self) -> None:
-        wait_until_caught_up(self.series, limited=self.limited)
-        wait_until_caught_up(self.archive, limited=self.limited)
+        wait_until_caught_up(self.query, limited=self.limited)
 
-    def await_termination(self) -> None:
-        self.series.awaitTermination()
-        self.archive.awaitTermination()
+    def await_termination(self, timeout: float | None = None) -> None:
+        self.query.awaitTermination(timeout)
 
     def stop(self) -> None:
-        self.series.stop()
-        self.archive.stop()
+        self.query.stop()
 
 
 @contextmanager
@@ -172,42 +166,39 @@ def _trigger(writer, trigger: str | None):
 
 def run_aggregation(spark: SparkSession, log: DataFrame, root: str, checkpoint: str,
                     topic: str = DEFAULT_TOPIC, trigger: str | None = "60 seconds",
-                    watermark: str | None = None, dedupe: bool = True,
                     partitions: int | None = None) -> AggregationJob:
     """Start the aggregation job over a streaming log; tables live under ``root``.
 
     ``trigger`` is a processing-time interval, or 'availableNow' to process
     the backlog and stop. Tie one ``root`` to one ``checkpoint``: batch ids
-    restart with a new checkpoint.
+    restart with a new checkpoint. Records of posts deleted from ``root`` are left out.
     """
-    def write_series(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_series(batch, root, batch_id)
-        tables.replace_current(current_sentiment(tables.read_latest_day(spark, root)), root)
-
-    def write_archive(batch: DataFrame, batch_id: int) -> None:
-        decoded = decoded_log(batch, topic).persist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = tables.without_deleted(decoded_log(batch, topic), root, numeric_id(F.col("key"))).persist()
         try:
             tables.upsert_archive(archive_rows(decoded), root, batch_id)
             tables.write_rejects(rejected(decoded), root, batch_id)
+            update_minutes(decoded, root, batch_id)
         finally:
             decoded.unpersist()
+        tables.replace_current(current_sentiment(tables.read_latest_day(spark, root)), root)
 
-    series = _trigger(minute_aggregate_stream(log, topic, watermark, dedupe).writeStream.outputMode("update")
-                      .option("checkpointLocation", f"{checkpoint}/series").foreachBatch(write_series), trigger)
-    archive = _trigger(of_topic(log, topic).writeStream.option("checkpointLocation", f"{checkpoint}/archive")
-                       .foreachBatch(write_archive), trigger)
+    writer = _trigger(of_topic(log, topic).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
     with state_partitions(spark, partitions):
-        return AggregationJob(series.start(), archive.start(), takes_limited_files(log))
+        return AggregationJob(writer.start(), takes_limited_files(log))
 
 
 def run_minute_series(spark: SparkSession, log: DataFrame, root: str, checkpoint: str,
                       topic: str = DEFAULT_TOPIC, trigger: str | None = "availableNow",
                       watermark: str | None = None, dedupe: bool = True,
                       partitions: int | None = None) -> StreamingQuery:
-    """Only the series part of the job: the minute aggregate kept in ``root``."""
-    writer = _trigger(minute_aggregate_stream(log, topic, watermark, dedupe).writeStream.outputMode("update")
-                      .option("checkpointLocation", checkpoint)
-                      .foreachBatch(lambda b, i: tables.upsert_series(b, root, i)), trigger)
+    """Only the series part of the job: the minute aggregate kept in ``root``. With ``watermark``, later
+    records are dropped and only then does ``dedupe`` matter (see ``minute_aggregate_stream``)."""
+    if watermark is None:
+        stream, write = of_topic(log, topic), lambda batch, i: update_minutes(decoded_log(batch, topic, with_text=False), root, i)
+    else:
+        stream, write = minute_aggregate_stream(log, watermark, topic, dedupe), lambda batch, i: tables.upsert_series(batch, root, i)
+    writer = _trigger(stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
     with state_partitions(spark, partitions):
         return writer.start()
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,8 +170,11 @@ def test_per_day_compaction_of_series_and_archive(spark, root):
     assert sorted(map(tuple, tables.read_archive(spark, root).collect())) == archive_before
     raw = tables.read_series_batches(spark, root)
     assert raw.filter("day = '20240101'").count() == 2 and raw.filter("day = '20240102'").count() == 4
-    raw_archive = spark.read.parquet(tables.table_path(root, tables.ARCHIVE_TABLE))
-    assert raw_archive.count() == 6
+    assert tables._read(spark, tables.ARCHIVE_TABLE, root).count() == 6
+    # The next compaction empties the files that this one replaced.
+    tables.compact_archive(spark, root)
+    assert spark.read.parquet(tables.table_path(root, tables.ARCHIVE_TABLE)).filter("id is not null").count() == 6
+    assert sorted(map(tuple, tables.read_archive(spark, root).collect())) == archive_before
 
 
 def test_a_batch_can_run_again_after_compaction(spark, root):
@@ -184,19 +188,61 @@ def test_a_batch_can_run_again_after_compaction(spark, root):
     assert sorted(r.id for r in tables.read_archive(spark, root).collect()) == [1, 2]
 
 
-def test_an_interrupted_compaction_loses_nothing(spark, root, monkeypatch):
+def test_a_stopped_compaction_changes_no_answer(spark, root, monkeypatch):
     tables.upsert_series(batches(spark), root)
-    day = "20240101"
-    rows = tables._resolved(tables.SERIES_TABLE, tables._read(spark, tables.SERIES_TABLE, root, day))
-    # Stopped after the copy is complete and the day's folder is emptied.
-    rows.write.partitionBy("day", "batch_id").parquet(tables._copy_path(root, tables.SERIES_TABLE))
-    rows.limit(0).drop("day").write.mode("overwrite").partitionBy("batch_id").parquet(f"{tables.table_path(root, tables.SERIES_TABLE)}/day={day}")
+    with monkeypatch.context() as stopped:
+        # Stopped after the new files are written and before they replace the others.
+        stopped.setattr(tables, "_replaced_path", lambda root, table: "file:///dev/null/none")
+        with pytest.raises(Exception):
+            tables.compact_series(spark, root)
     assert as_dict(tables.read_series(spark, root)) == RESOLVED
     tables.compact_series(spark, root)
     assert as_dict(tables.read_series(spark, root)) == RESOLVED
     assert tables.read_series_batches(spark, root).count() == 3
 
 
+def test_batches_written_during_a_compaction_stay(spark, root, monkeypatch):
+    tables.upsert_series(batches(spark).filter("batch_id < 3"), root)
+    resolved = tables._resolved
+
+    def meanwhile(table, rows):
+        tables.upsert_series(batches(spark).filter("batch_id = 3"), root)
+        return resolved(table, rows)
+
+    monkeypatch.setattr(tables, "_resolved", meanwhile)
+    tables.compact_series(spark, root)
+    assert as_dict(tables.read_series(spark, root)) == RESOLVED
+    monkeypatch.setattr(tables, "_resolved", resolved)
+    tables.compact_series(spark, root)
+    assert as_dict(tables.read_series(spark, root)) == RESOLVED and tables.read_series_batches(spark, root).count() == 3
+
+
+def stored_text(root):
+    return b"".join(p.read_bytes() for p in Path(root).rglob("*.parquet"))
+
+
+def test_deleted_posts_leave_all_tables(spark, root):
+    log = midnight_log(spark).withColumn("value", F.regexp_replace("value", '"text": "t"', F.concat(F.lit('"text": "words of '), "key", F.lit('."'))))
+    log = log.unionByName(log.filter("key = 7").withColumns({"value": F.lit("broken words of 7"), "offset": F.lit(90).cast("long")}))
+    spark.conf.set("spark.sql.parquet.compression.codec", "none")
+    try:
+        jobs.aggregate_log(spark, log, root)
+        assert b"words of 5." in stored_text(root) and b"broken words of 7" in stored_text(root)
+        notices = spark.createDataFrame([(i,) for i in (2, 3, 5, 7, 99)], "id long")
+        want = tempfile.mkdtemp(prefix="moodwire-test-")
+        jobs.aggregate_log(spark, log.filter("key not in ('2', '3', '5', '7')"), want)
+        read = (tables.read_series, tables.read_current, tables.read_archive, tables.read_rejects)
+        rest = [sorted(map(tuple, f(spark, want).collect())) for f in read]
+        for again in (lambda: jobs.apply_deletions(spark, log, root, notices), lambda: jobs.apply_deletions(spark, log, root, notices),
+                      lambda: jobs.aggregate_log(spark, log, root), lambda: jobs.aggregate_log(spark, log, root, batch_id=4)):
+            again()
+            assert [sorted(map(tuple, f(spark, root).collect())) for f in read] == rest
+            assert not any(words in stored_text(root) for words in (b"words of 5.", b"words of 2.", b"words of 7"))
+        assert b"words of 4." in stored_text(root)
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+
+
 def test_an_empty_newest_day_keeps_the_snapshot(spark, root):
     tables.upsert_series(batches(spark), root)
     tables.restate_day(batches(spark).limit(0), root, "20240109", batch_id=9)

@@ -69,6 +69,19 @@ def test_registered_tables_are_listed(spark):
         assert named.exceptAll(stored).count() == 0 and stored.exceptAll(named).count() == 0
 
 
+def test_names_follow_the_tables_from_the_first_write(spark):
+    root, log = tempfile.mkdtemp(prefix="moodwire-root-"), runs.messages_table(spark, data_dir("sf0.001"))
+    tables.register_tables(spark, root, "moodwire_follow")
+    named = {"keyword_sentiment": tables.read_series, "tweet_text": tables.read_archive, "current_keyword_sentiment": tables.read_current}
+    assert all(spark.table(f"moodwire_follow.{table}").count() == 0 for table in named)
+    for step in (lambda: jobs.aggregate_log(spark, log, root), lambda: tables.compact_series(spark, root), lambda: tables.compact_archive(spark, root),
+                 lambda: jobs.aggregate_log(spark, log, root, batch_id=1), lambda: tables.compact_series(spark, root)):
+        step()
+        for table, read in named.items():
+            assert sorted(map(repr, spark.table(f"moodwire_follow.{table}").collect())) == sorted(map(repr, read(spark, root).collect()))
+    assert spark.table("moodwire_follow.keyword_sentiment").count() > 0
+
+
 def test_foreign_tables_keep_their_data(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS moodwire_foreign")
     spark.range(3).write.mode("overwrite").saveAsTable("moodwire_foreign.tweet_text")
