@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
 
-from moodwire.llm.tables import row_key, saved
+from moodwire.llm.tables import broadcast_small, row_key, saved
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 WORD = re.compile(r"\S+\s*")
@@ -100,10 +100,20 @@ def runs(text: str, min_words: int) -> Iterator[tuple[int, int, int]]:
         yield xxhash.xxh64_intdigest(b" ".join(joined[first:last])), parts[first][0], parts[last - 1][1]
 
 
+def with_ties(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` as structs (row), with doc_id, text, and `tie`, which tells documents with the
+    same doc_id apart: a hash of the text for those, else 0, which costs nothing where it is stored."""
+    keys = docs.select(row_key(docs).alias("key")).select("key.*")
+    shared = keys.groupBy("doc_id").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low < high")
+    rows = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key"), docs["text"]).select("row", "key.*", "text")
+    again = broadcast_small(saved(shared.select(F.struct("doc_id").alias("same"), F.lit(1).alias("again"))))
+    return rows.withColumn("same", F.struct("doc_id")).join(again, "same", "left").select(
+        "row", "doc_id", F.when(F.col("again").isNotNull(), F.col("text_hash")).otherwise(0).alias("tie"), "text")
+
+
 def sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """All runs of all texts: doc_id, text_hash, run, start, end (character positions)."""
-    keyed = docs.select(row_key(docs).alias("key"), docs["text"]).select("key.*", "text")
-    kind = dict(keyed.dtypes)["doc_id"]
+    """All runs of the texts of `docs` (doc_id, tie, text): doc_id, tie, run, start, end (character positions)."""
+    kind = dict(docs.dtypes)["doc_id"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,11 +127,11 @@ def sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
                 at = pa.array(rows, pa.int64())
                 hashes, starts, ends = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(at), batch.column("text_hash").take(at),
+                    [batch.column("doc_id").take(at), batch.column("tie").take(at),
                      pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                    ["doc_id", "text_hash", "run", "start", "end"])
+                    ["doc_id", "tie", "run", "start", "end"])
 
-    return keyed.mapInArrow(compute, f"doc_id {kind}, text_hash long, run long, start int, end int")
+    return docs.select("doc_id", "tie", "text").mapInArrow(compute, f"doc_id {kind}, tie long, run long, start int, end int")
 
 
 @F.pandas_udf(StringType())
@@ -148,14 +158,15 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     is repeated as a whole becomes empty. Null texts stay null. Rows equal in doc_id and text are
     one document and get the same result; a null doc_id comes before all others.
     """
-    found = sentence_runs(docs, min_words)
+    rows = with_ties(docs)
+    found = sentence_runs(rows, min_words)
     # Hashes alone are counted first: few occur twice, and only those move with their places.
     again = saved(found.join(found.groupBy("run").count().where("count > 1").select("run"), "run"))
-    place = F.struct("doc_id", "text_hash", "start")
+    place = F.struct("doc_id", "tie", "start")
     first = again.groupBy("run").agg(F.min(place).alias("first"))
     repeated = again.join(first, "run").where(~place.eqNullSafe(F.col("first")))
-    covered = repeated.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
-    joined = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(covered, "key", "left")
+    covered = repeated.groupBy(F.struct("doc_id", "tie").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+    joined = rows.select("row", F.struct("doc_id", "tie").alias("key")).join(covered, "key", "left")
     cut = joined.withColumn("cut", without(F.when(F.col("covered").isNotNull(), F.col("row.text")), F.col("covered")))
     changed = {"text": F.coalesce("cut", "row.text"), "removed_chars": F.coalesce(F.length("row.text") - F.length("cut"), F.lit(0))}
     kept = {name: F.col("row")[name] for name in docs.columns}
