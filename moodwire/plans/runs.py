@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.scores import predicted_class as predicted_class_col
 from moodwire.functions.text import clean_text as clean_text_col
 from moodwire.functions.text import hashtags, split_sentences as split_col, tokenize as tokenize_col
 from moodwire.functions.time import batch_time, day_key
@@ -23,6 +24,8 @@ from moodwire.operators import log as L
 from moodwire.operators import reports as R
 from moodwire.operators import scoring as S
 from moodwire.operators import tracking as TR
+from moodwire.operators.sentence_model import SharedModel, load_sentence_model, share_model
+from moodwire.operators.sentence_model import train_sentence_model as fit_sentence_model
 from moodwire.plans import jobs
 from moodwire.schemas import LEXICON, MESSAGES, SERIES, SERIES_COLUMNS, TRACKERS
 from moodwire.session import work_dir
@@ -148,11 +151,23 @@ def classify_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.classify_sentences(posts_table(spark, tables_dir), scorer)
 
 
-def lexicon_model(spark: SparkSession, tables_dir: str) -> S.LexiconModel:
-    """A sentence model that answers like the lexicon scorer. It travels with each
-    task, as any model does, so the lexicon must fit an executor's memory."""
+def lexicon_model(spark: SparkSession, tables_dir: str) -> SharedModel:
+    """A sentence model that answers like the lexicon scorer. Each executor process holds the
+    lexicon once, so it must fit an executor's memory."""
     rows = lexicon_table(spark, tables_dir).dropna().toLocalIterator()
-    return S.LexiconModel({r["token"]: int(r["polarity"]) for r in rows})
+    return share_model(spark, S.LexiconModel({r["token"]: int(r["polarity"]) for r in rows}))
+
+
+def train_sentence_model(spark: SparkSession, tables_dir: str, path: str | None = None, topic: str = L.DEFAULT_TOPIC) -> DataFrame:
+    """Learn a sentence model from the classes published in the log, store it under ``path``, and apply
+    the stored model to each distinct text: text, matrix, class."""
+    path = path or work_dir(spark, "sentence-model")
+    examples = L.explode_sentences(messages_table(spark, tables_dir), topic).filter(
+        F.col("index").between(0, 4) & F.col("text").rlike(r"(?U)\S")).select("text", "index")
+    fit_sentence_model(examples, path)
+    scorer = S.ModelScorer(load_sentence_model(spark, path))
+    scored = examples.select("text").distinct().withColumn("matrix", scorer.matrix(F.col("text")))
+    return scored.select("text", "matrix", predicted_class_col(F.col("matrix")).cast("int").alias("class"))
 
 
 def classify_sentences_model(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
