@@ -130,3 +130,17 @@ def series_gaps(resolved: DataFrame, seconds: int = 60) -> DataFrame:
     return pairs.filter(gap > seconds).select(
         "keyword", (F.col("timestamp") + seconds).alias("first_missing"), (F.col("_next") - seconds).alias("last_missing"),
         F.floor(gap / seconds - 1).alias("minutes"))
+
+
+def account_sentiment(scores: DataFrame) -> DataFrame:
+    """Per keyword and day, the sentiment of its accounts, each weighing the same: keyword, day,
+    posts, accounts, sentiment, weighted, loudest_share (the share of posts by the most active account).
+
+    ``scores`` has keyword, day, author_id, sentiment and weighted, one row per post. An account without
+    scores doesn't count in the means. Posts without an author count as those of one account.
+    """
+    accounts = scores.groupBy("keyword", "day", "author_id").agg(
+        F.count("*").alias("_posts"), F.avg("sentiment").alias("sentiment"), F.avg("weighted").alias("weighted"))
+    return accounts.groupBy("keyword", "day").agg(
+        F.sum("_posts").alias("posts"), F.count("*").alias("accounts"), F.avg("sentiment").alias("sentiment"),
+        F.avg("weighted").alias("weighted"), (F.max("_posts") / F.sum("_posts")).alias("loudest_share"))

@@ -209,7 +209,7 @@ def _record(df: DataFrame, sentences: Column) -> DataFrame:
     return df.select(
         "id", "keyword", "text", hashtags(F.col("hashtags"), F.col("text")).alias("tags"),
         post_sentiment(sentences).alias("sentiment"), post_weighted(sentences).alias("weighted"),
-        sentences.alias("sentences"), *[c for c in ("arrival", "topic") if c in df.columns])
+        sentences.alias("sentences"), *[c for c in ("arrival", "author_id", "topic") if c in df.columns])
 
 
 def _lexicon_record(df: DataFrame, scorer: LexiconScorer) -> DataFrame:
@@ -234,7 +234,7 @@ def _lexicon_record(df: DataFrame, scorer: LexiconScorer) -> DataFrame:
     return xs.select(
         "id", "keyword", "text", hashtags(F.col("hashtags"), F.col("text")).alias("tags"),
         mean(sent).alias("sentiment"), mean(weighted).alias("weighted"), sentences.alias("sentences"),
-        *[c for c in ("arrival", "topic") if c in df.columns])
+        *[c for c in ("arrival", "author_id", "topic") if c in df.columns])
 
 
 def with_scored_sentences(df: DataFrame, scorer) -> DataFrame:
@@ -261,16 +261,16 @@ def with_scored_sentences(df: DataFrame, scorer) -> DataFrame:
 
 
 def score_posts(posts: DataFrame, trackers: DataFrame, scorer, lang: str = "en",
-                keep_arrival: bool = False, with_topic: bool = False) -> DataFrame:
+                keep_arrival: bool = False, with_topic: bool = False, keep_author: bool = False) -> DataFrame:
     """The scored record per kept post row and matching tracker.
 
     Columns: id, keyword, text (original), tags, sentiment, weighted,
-    sentences (text, index, matrix); plus arrival when ``keep_arrival`` and
-    the tracker's topic when ``with_topic``. Filters run first, so only
+    sentences (text, index, matrix); plus arrival when ``keep_arrival``, author_id
+    when ``keep_author`` and the tracker's topic when ``with_topic``. Filters run first, so only
     tracked original posts are scored.
     """
     cols = (["id", "keyword", "text", "hashtags"] + (["arrival"] if keep_arrival else [])
-            + (["topic"] if with_topic else []))
+            + (["author_id"] if keep_author else []) + (["topic"] if with_topic else []))
     tracked = track_keywords(filter_originals(posts, lang), trackers, with_topic=with_topic).select(*cols)
     tracked = tracked.withColumn("_sents", split_sentences(clean_text(F.col("text"))))
     if isinstance(scorer, LexiconScorer) and scorer.entries is not None:

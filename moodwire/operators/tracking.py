@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,3 +130,35 @@ def merge_feeds(*feeds: DataFrame, topics: list[str] | None = None) -> DataFrame
         merged = merged.filter(F.col("topic").isin(list(topics)))
     return merged.dropDuplicates(_KEYS)
 
+
+
+def suggest_terms(posts: DataFrame, trackers: DataFrame, k: int = 20, lang: str = "en") -> DataFrame:
+    """Words to add to each tracker, the ``k`` most typical of its posts first: tracker, rank, word, posts, score.
+
+    A post is an id with its original rows in ``lang``. The score is the log-likelihood ratio of a word and a
+    tracker occurring in the same posts. Words of the tracker's own terms, words that a single author uses, and words
+    that are no more common there than elsewhere are left out.
+    """
+    kept = filter_originals(posts, lang).select("id", "author_id", "text")
+    words = F.regexp_extract_all(F.regexp_replace("text", r"(?U)https?://\S*", ""), F.lit(r"[\p{L}\p{Nd}_]+"), F.lit(0))
+    # One row per post and word, however often the post is repeated.
+    uses = kept.select("id", "author_id", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word")).groupBy("id", "word").agg(
+        F.min("author_id").alias("_first"), F.max("author_id").alias("_last"))
+    members = track_keywords(kept, trackers).select("id", F.col("keyword").alias("tracker")).distinct()
+    inside = uses.join(members, "id").groupBy("tracker", "word").agg(
+        F.count("*").alias("posts"), F.min("_first").alias("_first"), F.max("_last").alias("_last")).filter("_first < _last")
+    own = tracker_terms(trackers).select("tracker", F.explode(term_words(F.col("term"))).alias("word"))
+    counted = (inside.join(own, ["tracker", "word"], "left_anti")
+               .join(uses.groupBy("word").agg(F.count("*").alias("_with_word")), "word")
+               .join(members.groupBy("tracker").agg(F.count("*").alias("_in_tracker")), "tracker")
+               .withColumn("_all", kept.select(F.count_distinct("id")).scalar()))
+    both, word, tracker, every = (F.col(c).cast("double") for c in ("posts", "_with_word", "_in_tracker", "_all"))
+
+    def part(seen: Column, rows: Column, columns: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * every / (rows * columns))).otherwise(0.0)
+
+    score = 2 * (part(both, word, tracker) + part(word - both, word, every - tracker) + part(tracker - both, every - word, tracker)
+                 + part(every - word - tracker + both, every - word, every - tracker))
+    scored = counted.filter(both / tracker > word / every).withColumn("score", F.round(score, 6))
+    best = Window.partitionBy("tracker").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("tracker", "rank", "word", "posts", "score")

@@ -3,8 +3,11 @@ stored tables, and restating one day of the series from the log."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions import json as J
@@ -14,9 +17,11 @@ from moodwire.functions.time import batch_time, datetime_key, day_key
 from moodwire.operators.aggregate import current_sentiment, keyword_sentiment, rollup
 from moodwire.operators.log import DEFAULT_TOPIC, KEYS, decode, numeric_id, of_topic
 from moodwire.operators.scoring import LexiconScorer, encode_messages, score_posts, with_scored_sentences
+from moodwire.operators.tracking import filter_originals, track_keywords
 from moodwire.session import ensure_checkpoint_dir
 from moodwire.sources import tables
-from moodwire.sources.log import write_messages
+from moodwire.schemas import SERIES_COLUMNS
+from moodwire.sources.log import read_published, write_messages
 
 _DAY = 86400
 
@@ -116,8 +121,6 @@ def hourly_from_log(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
 
 def day_filter(day: str) -> F.Column:
     """Arrivals whose batch time falls in ``day``: a range on arrival that reaches the scan."""
-    import datetime as dt
-
     start = int(dt.datetime.strptime(day, "%Y%m%d").replace(tzinfo=dt.timezone.utc).timestamp())
     low = F.timestamp_seconds(F.lit(start - 60))
     high = F.timestamp_seconds(F.lit(start + _DAY - 60))
@@ -145,6 +148,85 @@ def score_feed(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, target
     write_messages(encode_messages(scored), target, fmt)
 
 
+def feed_series(posts: DataFrame, trackers: DataFrame, scorer) -> DataFrame:
+    """Minute aggregates straight from posts: score, stamp by arrival, aggregate."""
+    stamped = score_posts(posts, trackers, scorer, keep_arrival=True).select(
+        "keyword", "id", "sentiment", "weighted", batch_time(F.col("arrival")).alias("timestamp"))
+    return keyword_sentiment(stamped.withColumn("day", day_key(F.col("timestamp")))).select(*SERIES_COLUMNS)
+
+
+def change_trackers(spark: SparkSession, posts: DataFrame, trackers: DataFrame, scorer, root: str) -> None:
+    """Make the stored series of ``root`` that of the configuration ``trackers``.
+
+    Minutes of trackers that are no longer listed go, and those that have no minutes yet get their whole history
+    from ``posts``. All others keep their stored minutes, so only posts of new trackers are scored. The series
+    changes in one step. Stop jobs that write to ``root`` first.
+    """
+    stored = tables.read_series(spark, root).select(F.col("keyword").alias("tracker")).distinct()
+    history = feed_series(posts, trackers.join(stored, "tracker", "left_anti"), scorer)
+    tables.change_keywords(spark, root, trackers.select(F.col("tracker").alias("keyword")).distinct(), history)
+    tables.replace_current(current_sentiment(tables.read_latest_day(spark, root)), root)
+
+
+_COPIES = 1 << 16
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, made in pieces so that no array is long."""
+    pieces = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / _COPIES))))
+    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(F.lit(_COPIES), F.col(times) - F.col("_piece") * _COPIES))))
+
+
+def repair_log(spark: SparkSession, posts: DataFrame, trackers: DataFrame, scorer, target: str) -> DataFrame:
+    """Compare a folder log with the posts it was published from, and publish what is missing.
+
+    Returns, as found before the repair, each post id and keyword whose number of records differs from what the scoring
+    job gives: id, keyword, expected, found. Surplus records stay. Only posts with missing records are scored. Stop the scoring job first.
+    """
+    ensure_checkpoint_dir(spark)
+    pair = ["id", "keyword"]
+
+    def addressed(messages: DataFrame) -> DataFrame:
+        return messages.withColumn("_r", F.from_json("value", "id long, keyword string")).select("key", "value", "topic", "_r.*")
+
+    log = addressed(read_published(spark, target))
+    expected = track_keywords(filter_originals(posts), trackers).groupBy(*pair).agg(F.count("*").alias("expected"))
+    found = log.groupBy(*pair).agg(F.count("*").alias("found"))
+    report = expected.join(found, pair, "left").withColumn("found", F.coalesce("found", F.lit(0).cast("long"))).filter(
+        "expected <> found").checkpoint()
+    short = report.filter("found < expected").select(*pair, (F.col("expected") - F.col("found")).alias("_short"))
+    if short.isEmpty():
+        return report
+    scored = score_posts(posts.join(short.select("id").distinct(), "id", "left_semi"), trackers, scorer, with_topic=True)
+    due = addressed(encode_messages(scored)).groupBy(*pair, "key", "value", "topic").agg(F.count("*").alias("_due"))
+    held = log.join(short, pair, "left_semi").groupBy(*pair, "value").agg(F.count("*").alias("_held"))
+    absent = due.join(short, pair).join(held, [*pair, "value"], "left").withColumn(
+        "_absent", F.col("_due") - F.coalesce("_held", F.lit(0))).filter("_absent > 0")
+    # Rows of one id may differ. Absent ones are taken in order until the number is right.
+    before = F.coalesce(F.sum("_absent").over(Window.partitionBy(*pair).orderBy("value", "topic").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    missing = absent.withColumn("_times", F.least("_absent", F.col("_short") - before)).filter("_times > 0")
+    # A log written by a stream has a folder for each batch; its own batches count from 0.
+    streamed = "batch_id" in spark.read.parquet(target).columns
+    write_messages(_repeated(missing, "_times"), f"{target}/batch_id={-(uuid.uuid4().int >> 66)}" if streamed else target)
+    return report
+
+
+def expire_history(spark: SparkSession, root: str, keep_days: int = 7) -> None:
+    """Keep minutes and texts of the newest day and the ``keep_days`` days before it only.
+
+    Older minutes are replaced by hours; older texts are erased from the archive and the rejects. Later
+    runs over the same log don't bring them back. Stop jobs that write to ``root`` first. If this is interrupted, run it again.
+    """
+    newest = tables.latest_day(spark, root)
+    if newest is None:
+        return
+    first = (dt.datetime.strptime(newest, "%Y%m%d") - dt.timedelta(days=keep_days)).strftime("%Y%m%d")
+    old = rollup(tables.read_series(spark, root).filter(F.col("day") < first), "hour")
+    hours = old.select("keyword", F.substring("datetime", 1, 8).alias("day"),
+                       F.unix_timestamp("datetime", "yyyyMMddHH").alias("timestamp"), "sentiment", "weighted", "count")
+    tables.expire(spark, root, first, hours)
+
+
 def rescore_log(messages: DataFrame, scorer, target: str, topic: str = DEFAULT_TOPIC, fmt: str = "parquet") -> DataFrame:
     """Score the texts of the log's accepted records anew and publish the records to
     ``target``. Returns the minute series of the new scores next to the published

@@ -35,6 +35,7 @@ from moodwire.sources.log import read_messages as read_log_topic
 from moodwire.sources.log import write_messages as publish
 from moodwire.sources.posts import read_posts as read_post_files
 from moodwire.streaming import aggregation as stream_agg
+from moodwire.streaming.accounts import read_accounts, run_account_tracking
 from moodwire.streaming.scoring import run_scoring
 
 DEFAULT_DAY = "20250308"
@@ -251,12 +252,31 @@ def score_feed_stream(spark: SparkSession, tables_dir: str, target: str | None =
 def series_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed posts straight to the minute series: score, stamp by arrival, aggregate."""
     scorer = S.LexiconScorer(lexicon_table(spark, tables_dir))
-    scored = S.score_posts(posts_table(spark, tables_dir), trackers_table(spark, tables_dir), scorer,
-                           keep_arrival=True)
-    stamped = scored.select("keyword", "id", "sentiment", "weighted",
-                            batch_time(F.col("arrival")).alias("timestamp"))
-    minute = agg.keyword_sentiment(stamped.withColumn("day", day_key(F.col("timestamp"))))
-    return minute.select(*SERIES_COLUMNS)
+    return jobs.feed_series(posts_table(spark, tables_dir), trackers_table(spark, tables_dir), scorer)
+
+
+def account_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword's daily sentiment by account, so that a few loud accounts don't decide it."""
+    scored = S.score_posts(posts_table(spark, tables_dir), trackers_table(spark, tables_dir),
+                           S.LexiconScorer(lexicon_table(spark, tables_dir)), keep_arrival=True, keep_author=True)
+    return agg.account_sentiment(scored.withColumn("day", day_key(batch_time(F.col("arrival")))))
+
+
+def suggest_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Words to add to each tracker, most typical of its posts first."""
+    return TR.suggest_terms(posts_table(spark, tables_dir), trackers_table(spark, tables_dir), k)
+
+
+def score_feed_accounts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Posts streamed and scored for every account that the feed mentions; the published records decoded.
+
+    One stream collects the accounts, the next scores the posts for all of them."""
+    target, accounts = target or work_dir(spark, "log"), work_dir(spark, "accounts")
+    run_account_tracking(read_posts_stream(spark, tables_dir), accounts, work_dir(spark, "accounts-checkpoint")).awaitTermination()
+    run_scoring(read_posts_stream(spark, tables_dir), lambda: read_accounts(spark, accounts), lexicon_table(spark, tables_dir), target,
+                work_dir(spark, "scoring-checkpoint")).awaitTermination()
+    record = F.from_json("value", S.RECORD).alias("r")
+    return read_published(spark, target).select(record).select("r.id", "r.keyword", "r.text", "r.sentiment", "r.weighted")
 
 
 # ---- the message log -------------------------------------------------------------------------
@@ -504,6 +524,15 @@ def delete_posts(spark: SparkSession, tables_dir: str, ids: DataFrame, root: str
     return tables.read_series(spark, root)
 
 
+def expire_history(spark: SparkSession, tables_dir: str, keep_days: int = 7, root: str | None = None) -> DataFrame:
+    """Build the stored tables from the log, then keep only hours of days that are more than ``keep_days``
+    before the newest; the whole history read back."""
+    root = root or work_dir(spark, "tables")
+    jobs.aggregate_log(spark, messages_table(spark, tables_dir), root)
+    jobs.expire_history(spark, root, keep_days)
+    return tables.read_history(spark, root)
+
+
 def aggregate_by_day(spark: SparkSession, tables_dir: str, root: str | None = None, topic: str = L.DEFAULT_TOPIC,
                      namespace: str = "sentiment_daily") -> DataFrame:
     """Name the stored tables before their first row, then aggregate the log day by day while the tables

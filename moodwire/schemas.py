@@ -62,6 +62,16 @@ SERIES = T.StructType([
 ])
 SERIES_COLUMNS = ["keyword", "day", "timestamp", "sentiment", "weighted", "count"]
 
+# What is left of the minute series of expired days: one row per keyword and hour.
+HOURS = T.StructType([
+    T.StructField("keyword", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("sentiment", T.DoubleType()),
+    T.StructField("weighted", T.DoubleType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("day", T.StringType()),
+])
+
 CURRENT = T.StructType([
     T.StructField("keyword", T.StringType()),
     T.StructField("sentiment", SCORE),

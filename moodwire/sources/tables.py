@@ -9,6 +9,8 @@ tweet_text                 partitioned by day, batch_id     upsert per batch
 rejects                    partitioned by batch_id          per batch
 log_records                partitioned by day, batch_id     per batch, continuous job only
 deleted_posts              one folder                       appended
+keyword_hours              partitioned by day               once per expired day
+expired                    one folder                       appended
 =========================  ===============================  =====================
 
 Parquet has no MERGE, so an upsert writes the batch's rows under their own
@@ -34,9 +36,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from moodwire.functions.time import batch_time, day_key
 from moodwire.operators.aggregate import resolve_archive, resolve_series, series_rows
 from moodwire.operators.log import KEYS, numeric_id
-from moodwire.schemas import ARCHIVE, ARCHIVE_COLUMNS, CURRENT, RECORDS, REJECTS, SERIES
+from moodwire.schemas import ARCHIVE, ARCHIVE_COLUMNS, CURRENT, HOURS, RECORDS, REJECTS, SERIES
 
 SERIES_TABLE = "keyword_sentiment"
 CURRENT_TABLE = "current_keyword_sentiment"
@@ -44,6 +47,8 @@ ARCHIVE_TABLE = "tweet_text"
 REJECTS_TABLE = "rejects"
 RECORDS_TABLE = "log_records"
 DELETED_TABLE = "deleted_posts"
+HOURS_TABLE = "keyword_hours"
+EXPIRED_TABLE = "expired"
 # Schema, partition columns, and a column that every row has: emptied partitions keep one row of nulls.
 _LAYOUT = {
     SERIES_TABLE: (SERIES, ["day", "batch_id"], "timestamp"),
@@ -220,6 +225,19 @@ def _with_batch(rows: DataFrame, batch_id: int | None) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
+def _arrival_day() -> Column:
+    return day_key(batch_time(F.col("arrival")))
+
+
+def _unexpired(rows: DataFrame, root: str, day: Column | None = None) -> DataFrame:
+    """``rows`` without those of expired days."""
+    spark, path = rows.sparkSession, table_path(root, EXPIRED_TABLE)
+    if not _exists(spark, path):
+        return rows
+    first = spark.read.schema("first_kept string").parquet(path).agg(F.max("first_kept")).first()[0]
+    return rows.filter((F.col("day") if day is None else day) >= F.lit(first))
+
+
 def upsert_series(agg: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Store minute aggregates under their (day, batch_id) partitions.
 
@@ -227,7 +245,7 @@ def upsert_series(agg: DataFrame, root: str, batch_id: int | None = None) -> Non
     the largest batch_id per (keyword, day, timestamp).
     """
     rows = _with_batch(agg, batch_id)
-    stored = series_rows(rows, F.col("batch_id").cast("long").alias("batch_id"))
+    stored = _unexpired(series_rows(rows, F.col("batch_id").cast("long").alias("batch_id")), root)
     _upsert(stored.dropDuplicates(["keyword", "timestamp", "batch_id"]), root, SERIES_TABLE)
 
 
@@ -267,7 +285,7 @@ def upsert_archive(rows: DataFrame, root: str, batch_id: int | None = None) -> N
     and ``compact_archive`` stores each post once per day.
     Writing the same batch again replaces its own partitions.
     """
-    rows = _with_batch(rows, batch_id)
+    rows = _unexpired(_with_batch(rows, batch_id), root)
     _upsert(rows.withColumn("batch_id", F.col("batch_id").cast("long")), root, ARCHIVE_TABLE)
 
 
@@ -278,7 +296,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def write_rejects(rejects: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Store rejected records under their batch_id partition."""
-    _upsert(_with_batch(rejects, batch_id), root, REJECTS_TABLE)
+    _upsert(_unexpired(_with_batch(rejects, batch_id), root, _arrival_day()), root, REJECTS_TABLE)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +306,7 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def write_records(records: DataFrame, root: str, batch_id: int) -> None:
     """Store decoded records under (day, batch_id), for minutes to be worked out again when more arrive."""
-    _upsert(_with_batch(records, batch_id), root, RECORDS_TABLE)
+    _upsert(_unexpired(_with_batch(records, batch_id), root), root, RECORDS_TABLE)
 
 
 def read_records(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
@@ -302,7 +320,7 @@ def restate_day(day_rows: DataFrame, root: str, day: str, batch_id: int) -> None
     The day's partition folder is overwritten as a whole; rows of other days
     in ``day_rows`` are ignored.
     """
-    rows = day_rows.filter(F.col("day") == F.lit(day))
+    rows = _unexpired(day_rows.filter(F.col("day") == F.lit(day)), root)
     rows = series_rows(rows, F.lit(batch_id).cast("long").alias("batch_id")).drop("day").withColumn("written", F.lit(None).cast("long"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(f"{table_path(root, SERIES_TABLE)}/day={day}"))
@@ -405,7 +423,7 @@ def delete_posts(spark: SparkSession, root: str, ids: DataFrame, touched: DataFr
     """Record the deletion of posts (``ids``: id), erase them from all tables, and let the minutes
     ``restated`` take the place of the ``touched`` ones (day, timestamp) in the series.
 
-    No text of a deleted post stays in the stored files. Stop jobs that write to ``root`` first. If this
+    No text of a deleted post stays in the stored files. Hours of expired days still count them. Stop jobs that write to ``root`` first. If this
     is interrupted, run it again.
     """
     ids.select(F.col("id").cast("long")).dropna().distinct().write.mode("append").parquet(table_path(root, DELETED_TABLE))
@@ -416,7 +434,43 @@ def delete_posts(spark: SparkSession, root: str, ids: DataFrame, touched: DataFr
     def restate(rows: DataFrame) -> DataFrame:
         newest = rows.agg(F.max("batch_id")).first()[0] or 0
         kept = rows.join(touched.select("timestamp").distinct(), "timestamp", "left_anti")
-        return kept.unionByName(series_rows(restated, F.lit(newest).cast("long").alias("batch_id")))
+        return kept.unionByName(series_rows(_unexpired(restated, root), F.lit(newest).cast("long").alias("batch_id")))
 
     _replace(spark, root, SERIES_TABLE, restate, [r["day"] for r in touched.select("day").distinct().collect()])
     _empty_replaced(spark, root, SERIES_TABLE)
+
+
+def change_keywords(spark: SparkSession, root: str, kept: DataFrame, added: DataFrame) -> None:
+    """Keep the series' minutes of the keywords in ``kept`` only, and add the minutes ``added``, in one step."""
+    ensure_tables(spark, root)
+
+    def change(rows: DataFrame) -> DataFrame:
+        newest = rows.agg(F.max("batch_id")).first()[0] or 0
+        return rows.join(kept, "keyword", "left_semi").select(*SERIES.fieldNames()).unionByName(
+            series_rows(_unexpired(added, root), F.lit(newest).cast("long").alias("batch_id")))
+
+    _replace(spark, root, SERIES_TABLE, change, least=0)
+
+
+def expire(spark: SparkSession, root: str, first: str, hours: DataFrame) -> None:
+    """Let ``hours`` take the place of the minutes before the day ``first``, and erase all other rows of those days.
+
+    The day is recorded, and rows of earlier days are left out of all later writes.
+    """
+    (hours.select(*HOURS.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table_path(root, HOURS_TABLE)))
+    spark.createDataFrame([(first,)], "first_kept string").coalesce(1).write.mode("append").parquet(table_path(root, EXPIRED_TABLE))
+    for table in (SERIES_TABLE, ARCHIVE_TABLE, RECORDS_TABLE):
+        _replace(spark, root, table, lambda rows: rows.filter(F.lit(False)), [day for day in stored_days(spark, root, table) if day < first])
+        _empty_replaced(spark, root, table)
+    _replace(spark, root, REJECTS_TABLE, lambda rows: _unexpired(rows, root, _arrival_day()))
+    _empty_replaced(spark, root, REJECTS_TABLE)
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The whole stored history: keyword, span ('hour' for expired days, else 'minute'), timestamp, sentiment, weighted, count."""
+    path = table_path(root, HOURS_TABLE)
+    hours = spark.read.schema(HOURS).parquet(path) if _exists(spark, path) else spark.createDataFrame([], HOURS)
+    both = hours.withColumn("span", F.lit("hour")).unionByName(read_series(spark, root).withColumn("span", F.lit("minute")))
+    return both.select("keyword", "span", "timestamp", F.col("sentiment").cast("double").alias("sentiment"),
+                       F.col("weighted").cast("double").alias("weighted"), F.col("count").cast("long").alias("count"))

@@ -3,6 +3,8 @@ tracker out, each exactly once across restarts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from moodwire.operators.scoring import LexiconScorer, encode_messages, score_pos
 from moodwire.sources.log import require_kafka, write_messages
 
 
-def run_scoring(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, target: str, checkpoint: str,
+def run_scoring(posts: DataFrame, trackers: DataFrame | Callable[[], DataFrame], lexicon: DataFrame, target: str, checkpoint: str,
                 fmt: str = "parquet", trigger: str | None = "availableNow", scorer=None,
                 servers: str | None = None) -> StreamingQuery:
     """Start scoring a stream of posts into the log ``target``.
@@ -19,15 +21,17 @@ def run_scoring(posts: DataFrame, trackers: DataFrame, lexicon: DataFrame, targe
     have any size. In a folder target a batch has a folder of its own and
     replaces it when it runs again, so each record is visible once; Kafka is
     at-least-once, as Kafka sinks are. Trackers and lexicon are read when the job
-    starts; restart it to pick up a new configuration. Tie one ``target`` to one
-    ``checkpoint``: batch ids restart with a new checkpoint.
+    starts; restart it to pick up a new configuration, or give ``trackers`` as a function,
+    which each micro-batch calls. Tie one ``target`` to one ``checkpoint``: batch ids
+    restart with a new checkpoint.
     """
     scorer = scorer or LexiconScorer(lexicon)
     if fmt == "kafka":
         require_kafka(posts.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        messages = encode_messages(score_posts(batch, trackers, scorer, with_topic=True))
+        current = trackers() if callable(trackers) else trackers
+        messages = encode_messages(score_posts(batch, current, scorer, with_topic=True))
         if fmt == "kafka":
             write_messages(messages, target, fmt, servers)
         else:
