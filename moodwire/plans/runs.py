@@ -34,6 +34,8 @@ from moodwire.sources.log import read_log, read_published
 from moodwire.sources.log import read_messages as read_log_topic
 from moodwire.sources.log import write_messages as publish
 from moodwire.sources.posts import read_posts as read_post_files
+from moodwire.sources.search import search_archive as find_in_archive
+from moodwire.sources.search import update_search_index
 from moodwire.streaming import aggregation as stream_agg
 from moodwire.streaming.accounts import read_accounts, run_account_tracking
 from moodwire.streaming.scoring import run_scoring
@@ -381,6 +383,18 @@ def upsert_archive(spark: SparkSession, tables_dir: str, root: str | None = None
     return tables.read_archive(spark, root)
 
 
+def search_archive(spark: SparkSession, tables_dir: str, searches: Sequence[str] | None = None, k: int = 10,
+                   root: str | None = None) -> DataFrame:
+    """Archive the log's post texts, index them, and find the best posts for each of ``searches``
+    (default: every tracker)."""
+    root = root or work_dir(spark, "tables")
+    tables.upsert_archive(jobs.archive_rows(jobs.decoded_log(messages_table(spark, tables_dir))), root, 0)
+    update_search_index(spark, root)
+    asked = (trackers_table(spark, tables_dir).select(F.col("tracker").alias("search")) if searches is None
+             else spark.createDataFrame([(s,) for s in searches], "search string"))
+    return find_in_archive(spark, root, asked, k)
+
+
 def archive_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Archived post texts of one day, archived from that day's arrivals."""
     root = work_dir(spark, "tables")

@@ -294,6 +294,21 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return resolve_archive(_read(spark, ARCHIVE_TABLE, root)).select(*ARCHIVE_COLUMNS)
 
 
+def read_archive_rows(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
+    """Some days of the archive as stored, repeated posts included."""
+    return _read(spark, ARCHIVE_TABLE, root, days)
+
+
+def archive_files(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The archive's files by day, as paths inside the table, without those that others have replaced."""
+    stored, found = _files(spark, ARCHIVE_TABLE, root), {}
+    for file in stored.inputFiles() if stored is not None else []:
+        inner = _inner_path(ARCHIVE_TABLE, file)
+        found.setdefault(inner.split("/")[0].removeprefix("day="), []).append(inner)
+    found.pop(_NO_DAY, None)
+    return found
+
+
 def write_rejects(rejects: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Store rejected records under their batch_id partition."""
     _upsert(_unexpired(_with_batch(rejects, batch_id), root, _arrival_day()), root, REJECTS_TABLE)
