@@ -62,7 +62,7 @@ def update_search_index(spark: SparkSession, root: str) -> list[str]:
     # A row without a word for every part replaces what a day no longer has.
     blank = days.select("day", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
     (postings.unionByName(blank, allowMissingColumns=True).select("word", "id", "uses", "length", "day", "part")
-     .repartitionByRange("day", "part", "word", "id").sortWithinPartitions("day", "part", "word").write.mode("overwrite")
+     .hint("rebalance", "day", "part").sortWithinPartitions("day", "part", "word").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "part").parquet(tables.table_path(root, INDEX_TABLE)))
     sizes = texts.groupBy("day").agg(F.count("*").alias("posts"), F.sum(F.col("length").cast("long")).alias("words"))
     (days.join(sizes, "day", "left").select("posts", "words", "files", "day").write.mode("overwrite")
