@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 from xxhash import xxh64_intdigest
 
-from moodwire.llm.tables import broadcast_small, saved
+from moodwire.llm.tables import saved
 
 UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "textarea", "select", "button", "datalist"}
 """Elements without text of the page."""
@@ -43,6 +43,8 @@ SPACE = re.compile(r"\s+")
 NUMBER = re.compile(r"\d+")
 COPY = 0.1
 """A page that leaves no more than this share of another's text is a copy of it, not a neighbour."""
+BROADCAST_BYTES = 64 << 20
+"""Most bytes of neighbours' lines that are sent to every executor; more are joined by shuffling."""
 
 
 class PageLines(HTMLParser):
@@ -214,8 +216,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     page = F.struct("path", "page_id", "keys")
     directories = keyed.groupBy("host", "directory").agg(F.min(page).alias("first"), F.max(page).alias("last"))
     hosts = directories.groupBy("host").agg(F.min("first").alias("host_first"), F.max("last").alias("host_last"))
-    near = directories.where("host <> ''").join(hosts, "host").select(
-        F.struct("host", "directory").alias("place"), F.array("first", "last", "host_first", "host_last").alias("neighbours"))
+    near = saved(directories.where("host <> ''").join(hosts, "host").select(
+        F.struct("host", "directory").alias("place"), F.array("first", "last", "host_first", "host_last").alias("neighbours")))
+    row_bytes = F.aggregate("neighbours", F.lit(100).cast("long"), lambda n, page: n + 8 * F.size(page["keys"]) + 4 * F.length(page["path"]) + 50)
+    if near.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0] <= BROADCAST_BYTES:
+        near = F.broadcast(near)
     place = _place(pages["url"])
     placed = pages.select("page_id", "url", "html", F.struct(place["host"].alias("host"), place["directory"].alias("directory")).alias("place"))
-    return placed.join(broadcast_small(saved(near)), "place", "left").select("page_id", "url", page_text("html", "page_id", "neighbours").alias("text"))
+    return placed.join(near, "place", "left").select("page_id", "url", page_text("html", "page_id", "neighbours").alias("text"))

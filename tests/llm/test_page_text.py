@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from moodwire.llm.page_text import extract_text, main_text, shared
 
 MENU = "<nav><ul><li><a href='/a'>{}</a></li><li>Two</li></ul></nav>"
@@ -15,7 +17,10 @@ def texts(spark, rows):
     return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
 
 
-def test_template_without_markup_is_found_by_comparison(spark):
+@pytest.mark.parametrize("most_bytes", [None, 0])
+def test_template_without_markup_is_found_by_comparison(spark, monkeypatch, most_bytes):
+    if most_bytes is not None:  # as for very many hosts
+        monkeypatch.setattr("moodwire.llm.page_text.BROADCAST_BYTES", most_bytes)
     page = "<body><div>Welcome to our site</div><div><p>{}</p><p>{}</p></div><div>All rights reserved</div></body>"
     rows = [(f"http://h.example/news/{i}", page.format(f"First {i}", f"Second {i}")) for i in range(4)]
     assert texts(spark, rows) == [f"First {i}\nSecond {i}" for i in range(4)]

@@ -64,3 +64,39 @@ def test_odd_rows(spark):
     assert {r["text"] for r in cut.where("doc_id = 4").collect()} == {"an id that is there twice", "but not with this text", ODD[4]}
     assert cut.where("text is null").count() == 1
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_removes_what_comparing_all_words_finds(spark):
+    """No word is removed outside a run of 20 words that an earlier document has. Of every run of over 50
+    such words, all are removed but those before the first and after the last possible cut."""
+    rng = random.Random(15)
+    names = iter(rng.sample(range(10 ** 5, 10 ** 6), 20_000))
+
+    def fresh(n):
+        return [f"w{next(names)}" + ("." if rng.random() < rng.choice([0, 0.1]) else "") for _ in range(n)]
+
+    shared = [fresh(rng.randint(10, 90)) for _ in range(12)]
+    texts = []
+    for _ in range(40):
+        parts = [fresh(rng.randint(0, 60)) for _ in range(3)]
+        for passage in rng.sample(shared, 2):
+            low = rng.randint(0, len(passage) // 3)
+            parts.insert(rng.randint(0, len(parts)), passage[low:])
+        texts.append([word for part in parts for word in part])
+    docs = documents(spark, ["".join(w + rng.choice([" "] * 15 + ["\n"]) for w in words) for words in texts])
+    left = {r["doc_id"]: set(r["text"].split()) for r in drop_repeated_passages(docs).collect()}
+    seen, checked = set(), 0
+    for number, words in enumerate(texts):
+        windows = [tuple(words[i:i + 20]) for i in range(len(words) - 19)]
+        covered = {i + k for i, window in enumerate(windows) if window in seen for k in range(20)}
+        seen.update(windows)
+        removed = {i for i, word in enumerate(words) if word not in left[number]}
+        assert removed <= covered
+        for start in (i for i in covered if i - 1 not in covered):
+            end = next(i for i in range(start, len(words) + 1) if i not in covered)
+            # Two passages may touch, so a run counts only if one earlier document has it as a whole.
+            whole = any(" ".join(words[start:end]) in " ".join(other) for other in texts[:number])
+            if whole and end - start > 50:
+                assert set(range(start + 16, end - 16)) <= removed
+                checked += 1
+    assert checked >= 5

@@ -1,8 +1,11 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
-from moodwire.llm.quality import drop_low_quality, quality_verdicts
+import numpy as np
+
+from moodwire.llm.quality import SHARES, drop_low_quality, quality_verdicts, robust_estimates
 from tests.llm.helpers import ODD, documents, prose
 
 
@@ -55,3 +58,23 @@ def test_empty_table_and_unknown_groups(spark):
     assert quality_verdicts(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(i, prose(random.Random(i), 80), None, None) for i in range(5)], "doc_id long, text string, lang string, source string")
     assert quality_verdicts(rows).where("kept").count() == 5
+
+
+def test_estimates_equal_trying_every_subset(spark):
+    """Of twelve rows, the nine with the smallest determinant give the centre and the spread."""
+    rng, least = np.random.default_rng(12), np.diag([x ** 2 for _, x in SHARES.values()])
+    groups = {}
+    for cell in "abc":
+        near, far = rng.normal(1, 0.1, (9, 4)), rng.normal(3, 0.5, (3, 4))
+        groups[cell] = np.concatenate([near, far])
+    rows = spark.createDataFrame([(cell, *map(float, x)) for cell, points in groups.items() for x in points], ["cell", *SHARES])
+    found = {r["cell"]: r for r in robust_estimates(rows, lambda cells: cells).collect()}
+    assert set(found) == set(groups)
+    for cell, points in groups.items():
+        def spread(subset):
+            return np.cov(points[list(subset)].T, bias=True) + least
+
+        best = min(combinations(range(12), 9), key=lambda subset: np.linalg.det(spread(subset)))
+        lower = np.linalg.cholesky(spread(best))
+        assert np.allclose([found[cell][f"m_{i}"] for i in range(4)], points[list(best)].mean(axis=0))
+        assert np.allclose([[found[cell][f"l_{i}_{j}"] if j <= i else 0 for j in range(4)] for i in range(4)], lower)
