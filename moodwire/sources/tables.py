@@ -18,6 +18,11 @@ Parquet has no MERGE, so an upsert writes the batch's rows under their own
 batch replaces exactly its own earlier write. Readers resolve the latest row
 per key.
 
+Series rows of many batches written at once share one partition a day, since a
+folder for each batch takes far longer to write than its few rows. Such partitions
+are listed in ``<table>_mixed``. A batch written again takes the place of its rows
+there too.
+
 Compaction and deletion never touch files that others may be reading. They add
 files with the rows that remain, and then list the files that these replace in
 ``<table>_replaced``, in one write of one file; readers leave listed files out.
@@ -60,6 +65,7 @@ _LAYOUT = {
 _NAMED = [SERIES_TABLE, CURRENT_TABLE, ARCHIVE_TABLE, REJECTS_TABLE]
 _NO_DAY = "0"
 _REPLACED = "file string"
+_MIXED = "run long"
 # A file's path inside its table: partition folders and name.
 _FILE = "substring_index(_metadata.file_path, '/', -{})"
 
@@ -95,6 +101,16 @@ def _replaced(spark: SparkSession, root: str, table: str) -> set[str]:
     return {r["file"] for r in spark.read.schema(_REPLACED).parquet(path).toLocalIterator()} if _exists(spark, path) else set()
 
 
+def _mixed_path(root: str, table: str) -> str:
+    return table_path(root, f"{table}_mixed")
+
+
+def _mixed(spark: SparkSession, root: str, table: str) -> set[str]:
+    """The partition folders in which rows of many batches are stored as they were written."""
+    path = _mixed_path(root, table)
+    return {f"batch_id={r['run']}" for r in spark.read.schema(_MIXED).parquet(path).toLocalIterator()} if _exists(spark, path) else set()
+
+
 def _inner_path(table: str, file: str) -> str:
     return "/".join(file.split("/")[-len(_LAYOUT[table][1]) - 1:])
 
@@ -217,6 +233,35 @@ def _upsert(rows: DataFrame, root: str, table: str, mode: str = "overwrite") ->
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table_path(root, table)))
 
 
+def _append(rows: DataFrame, root: str, table: str, mixed: bool = False) -> int:
+    """Add rows of any batches in a partition of their own, and return its number. ``mixed``: not compacted yet."""
+    run = -(uuid.uuid4().int >> 66)  # below all batches
+    if mixed:
+        rows.sparkSession.createDataFrame([(run,)], _MIXED).coalesce(1).write.mode("append").parquet(_mixed_path(root, table))
+    _upsert(rows.withColumns({"written": F.col("batch_id"), "batch_id": F.lit(run).cast("long")}), root, table, "append")
+    return run
+
+
+def _list_replaced(spark: SparkSession, root: str, table: str, names: list[str]) -> None:
+    spark.createDataFrame([(name,) for name in names], _REPLACED).coalesce(1).write.mode("append").parquet(_replaced_path(root, table))
+
+
+def _drop_earlier(spark: SparkSession, root: str, table: str, partition: int) -> None:
+    """Let the rows just written to ``partition`` take the place of all that their batches wrote before on the same days."""
+    folder, parts = f"batch_id={partition}", ["day", "batch_id"]
+    days = [day for day in stored_days(spark, root, table) if _exists(spark, f"{table_path(root, table)}/day={day}/{folder}")]
+    stored = _files(spark, table, root, days)
+    if stored is None or all(f"/{folder}/" in file for file in stored.inputFiles()):
+        return
+    rows, new = _live(table, stored, "_file"), F.col("_file").contains(f"/{folder}/")
+    batches, earlier = rows.filter(new).select(*parts).distinct(), rows.filter(~new)
+    names = [r["_file"] for r in earlier.join(batches, parts, "left_semi").select("_file").distinct().collect()]
+    if names:
+        held = spark.createDataFrame([(name,) for name in names], "_file string")
+        _append(earlier.join(held, "_file", "left_semi").join(batches, parts, "left_anti"), root, table, mixed=True)
+        _list_replaced(spark, root, table, names)
+
+
 def _with_batch(rows: DataFrame, batch_id: int | None) -> DataFrame:
     if batch_id is None:
         if "batch_id" not in rows.columns:
@@ -239,14 +284,21 @@ def _unexpired(rows: DataFrame, root: str, day: Column | None = None) -> DataFra
 
 
 def upsert_series(agg: DataFrame, root: str, batch_id: int | None = None) -> None:
-    """Store minute aggregates under their (day, batch_id) partitions.
+    """Store minute aggregates by day: those of one batch, ``batch_id``, or of all that the column batch_id names.
 
     Rows repeated within one batch are stored once. Readers see the row of
-    the largest batch_id per (keyword, day, timestamp).
+    the largest batch_id per (keyword, day, timestamp). A batch written again replaces its
+    earlier rows; if that is interrupted, write it once more.
     """
-    rows = _with_batch(agg, batch_id)
+    spark, rows = agg.sparkSession, _with_batch(agg, batch_id)
     stored = _unexpired(series_rows(rows, F.col("batch_id").cast("long").alias("batch_id")), root)
-    _upsert(stored.dropDuplicates(["keyword", "timestamp", "batch_id"]), root, SERIES_TABLE)
+    stored = stored.dropDuplicates(["keyword", "timestamp", "batch_id"])
+    if batch_id is None:
+        _drop_earlier(spark, root, SERIES_TABLE, _append(stored, root, SERIES_TABLE, mixed=True))
+        return
+    _upsert(stored, root, SERIES_TABLE)
+    if _exists(spark, _mixed_path(root, SERIES_TABLE)):
+        _drop_earlier(spark, root, SERIES_TABLE, batch_id)
 
 
 def read_series_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -364,18 +416,16 @@ def _resolved(table: str, rows: DataFrame) -> DataFrame:
 def _replace(spark: SparkSession, root: str, table: str, change: Callable[[DataFrame], DataFrame], days: list[str] | None = None,
              least: int = 1) -> None:
     """Let what ``change`` makes of a table's rows, or of some days', take the place of the files that hold
-    them, if there are at least so many files."""
+    them, if there are at least so many files or some are mixed."""
     stored = _files(spark, table, root, days)
     if stored is None:
         return
     files = _live(table, stored, "_file").select("_file").distinct()
     names = [r["_file"] for r in files.collect()]  # Spark's driver lists these files in any case
-    if len(names) < least:
+    if len(names) < least and _mixed(spark, root, table).isdisjoint(name.split("/")[-2] for name in names):
         return
-    run = -(uuid.uuid4().int >> 66)  # a partition of its own, below all batches
-    rows = change(_live(table, stored))
-    _upsert(rows.withColumns({"written": F.col("batch_id"), "batch_id": F.lit(run).cast("long")}), root, table, "append")
-    spark.createDataFrame([(name,) for name in names], _REPLACED).coalesce(1).write.mode("append").parquet(_replaced_path(root, table))
+    _append(change(_live(table, stored)), root, table)
+    _list_replaced(spark, root, table, names)
 
 
 def _empty_replaced(spark: SparkSession, root: str, table: str) -> None:

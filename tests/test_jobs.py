@@ -123,6 +123,26 @@ def test_upsert_resolves_latest_and_retries_change_nothing(spark, root):
     assert tables.read_series_batches(spark, root).count() == 5
 
 
+def test_many_batches_share_files_and_each_can_run_again(spark, root):
+    # Made-up minute rows for the test: 60 batches of two keywords on one day.
+    rows = spark.range(120).select(
+        F.format_string("k%d", F.col("id") % 2).alias("keyword"), F.lit("20240101").alias("day"), F.expr("60 * (id div 2)").alias("timestamp"),
+        F.lit(0.1).alias("sentiment"), F.lit(0.1).alias("weighted"), F.lit(1).alias("count"), F.expr("id div 2").alias("batch_id"))
+    tables.upsert_series(rows, root)
+    assert len(list(Path(root, tables.SERIES_TABLE).rglob("*.parquet"))) < 10
+    # Run again, a batch lacks a keyword and counts more of the other: by itself, then with others, then by itself.
+    want = {(f"k{k}", "20240101", 60 * b): (0.1, 0.1, 1) for k in range(2) for b in range(60)}
+    for count, again, batch_id in ((5, [7], 7), (6, [7, 8], None), (7, [8], 8)):
+        tables.upsert_series(rows.filter(F.col("batch_id").isin(again) & (F.col("keyword") == "k0")).withColumn("count", F.lit(count)), root, batch_id)
+        for b in again:
+            want.pop(("k1", "20240101", 60 * b), None)
+            want["k0", "20240101", 60 * b] = (0.1, 0.1, count)
+        assert as_dict(tables.read_series(spark, root)) == want
+        assert tables.read_series_batches(spark, root).count() == len(want)
+    tables.compact_series(spark, root)
+    assert as_dict(tables.read_series(spark, root)) == want
+
+
 def test_compaction_stores_each_minute_once_and_is_idempotent(spark, root):
     tables.upsert_series(batches(spark), root)
     tables.compact_series(spark, root)
